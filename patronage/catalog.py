@@ -1,0 +1,20 @@
+"""The named queries: every public function of a ``queries`` module, called as ``(spark, folder)``."""
+
+from collections.abc import Callable
+from importlib import import_module
+from inspect import isfunction
+
+from pyspark.sql import DataFrame
+
+AREAS = ("silver", "gold", "dashboard", "quality", "analytics", "plans")
+
+
+def named_queries() -> dict[str, Callable[..., DataFrame]]:
+    """All named queries, area by area."""
+    modules = (import_module(f"patronage.{area}.queries") for area in AREAS)
+    return {
+        name: member
+        for module in modules
+        for name, member in vars(module).items()
+        if isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
+    }
