@@ -71,7 +71,7 @@ def rfm_month_end_backfill(
     spark: SparkSession, folder: str, start: date = FIRST_MONTH_END, as_of: date = AS_OF
 ) -> DataFrame:
     """Customer segments as they stood at each past month end, stored one partition per date."""
-    history = segments.month_end_segments(Dataset.open(spark, folder).lines, start, as_of)
+    history = segments.month_end_segments(Dataset.open(spark, folder).lines, (start, as_of))
     return stored(segments.SEGMENT_HISTORY, history)
 
 
@@ -80,7 +80,7 @@ def rfm_segment_migration(
 ) -> DataFrame:
     """How many customers moved between any two segments in each month."""
     lines = Dataset.open(spark, folder).lines
-    history = segments.month_end_segments(lines, start, as_of)
+    history = segments.month_end_segments(lines, (start, as_of))
     return segments.segment_moves(lines, history, start, as_of)
 
 

@@ -1,5 +1,7 @@
 """Sales over weeks and months. Windows here see one row per restaurant and day or month."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,27 +64,38 @@ def monthly_ranks(lines: DataFrame) -> DataFrame:
     return compared.withColumn("growth_pct", growth).drop("month_number")
 
 
-def moving_revenue(lines: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
-    """Each restaurant's revenue on every day of its life, with trailing totals over ``spans``."""
+def daily_series(lines: DataFrame, until: date | None = None) -> DataFrame:
+    """Each restaurant's revenue on every day from its first sale to its last, or to ``until``.
+
+    ``traded`` is false, and revenue 0, on the days without lines.
+    """
     trading_days = (
         lines.where(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id", "order_date")
         .agg(total("line_revenue").alias("sold"))
     )
-    restaurant = Window.partitionBy("restaurant_id")
-    next_trading_day = F.lead("order_date").over(restaurant.orderBy("order_date"))
-    revenue = F.when(F.col("sales_date") == F.col("order_date"), F.col("sold")).otherwise(0)
-    days = (
-        trading_days.withColumn("until", F.coalesce(F.date_sub(next_trading_day, 1), "order_date"))
-        .withColumn("sales_date", each_day(F.col("order_date"), F.col("until")))
-        .select("restaurant_id", "sales_date", revenue.alias("revenue"))
-    )
-    by_day = restaurant.orderBy("sales_date")
-    return days.withColumns(
-        {f"revenue_{n}d": F.sum("revenue").over(by_day.rowsBetween(1 - n, 0)) for n in spans}
+    next_sale = F.lead("order_date").over(Window.partitionBy("restaurant_id").orderBy("order_date"))
+    quiet_until = F.coalesce(F.date_sub(next_sale, 1), F.lit(until), "order_date")
+    traded = F.col("sales_date") == F.col("order_date")
+    return (
+        trading_days.withColumn("quiet_until", quiet_until)
+        .withColumn("sales_date", each_day(F.col("order_date"), F.col("quiet_until")))
+        .select(
+            "restaurant_id",
+            "sales_date",
+            F.when(traded, F.col("sold")).otherwise(0).alias("revenue"),
+            traded.alias("traded"),
+        )
     )
 
 
+def moving_revenue(lines: DataFrame, spans: tuple[int, ...] = (7, 28)) -> DataFrame:
+    """Each restaurant's daily revenue with its trailing totals over ``spans`` calendar days."""
+    by_day = Window.partitionBy("restaurant_id").orderBy("sales_date")
+    totals = {f"revenue_{n}d": F.sum("revenue").over(by_day.rowsBetween(1 - n, 0)) for n in spans}
+    return daily_series(lines).drop("traded").withColumns(totals)
+
+
 def holiday_lift(sales: DataFrame, weeks: int = 4) -> DataFrame:
     """Each restaurant's holidays against its ordinary same weekdays within ``weeks`` of them."""
     days = (

@@ -32,21 +32,25 @@ SEGMENT_HISTORY = Table(
 
 
 def month_end_segments(
-    lines: DataFrame, first: date, last: date, rules: RfmRules = STANDARD_RULES
+    lines: DataFrame, period: tuple[date, date] | None = None, rules: RfmRules = STANDARD_RULES
 ) -> DataFrame:
-    """Segments at every month end from ``first`` through ``last``, each blind to later orders.
+    """Segments at every month end, or at those in a period, each blind to later orders.
 
     All dates come from one pass. A day of activity is copied to the few month ends whose look-back
     holds it only after the last shuffle, so the copies never cross the network.
     """
     day, as_of = F.col("order_date"), F.col("as_of_date")
-    relevant = lines.where(day.between(rules.window_start(F.lit(first)), last))
+    counts = day >= rules.window_start(as_of)
+    if period:
+        first, last = period
+        lines = lines.where(day.between(rules.window_start(F.lit(first)), last))
+        counts &= as_of.between(first, last)
     month_ends = [F.last_day(F.add_months(day, n)) for n in range(rules.lookback_months + 1)]
     measures = (
-        customer_activity(relevant)
+        customer_activity(lines)
         .repartition("user_id")
         .withColumn("as_of_date", F.explode(F.array(*month_ends)))
-        .where(as_of.between(first, last) & (day >= rules.window_start(as_of)))
+        .where(counts)
         .groupBy("user_id", "as_of_date")
         .agg(
             F.datediff(as_of, F.max(day)).alias("recency_days"),

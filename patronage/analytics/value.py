@@ -16,11 +16,11 @@ _VALUE = CLV.columns["clv_to_date"]
 
 def latest_tiers(values: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     """Each customer's current value and tier, next to the cut-offs that decided it."""
-    return values.select(
+    return cutoffs.tag(values).select(
         "user_id",
         F.col("last_order_date").alias("snapshot_date"),
         "clv_to_date",
-        cutoffs.tier(F.col("clv_to_date")).alias("clv_tier"),
+        "clv_tier",
         F.lit(cutoffs.low).cast(_VALUE).alias("low_cutoff"),
         F.lit(cutoffs.high).cast(_VALUE).alias("high_cutoff"),
     )

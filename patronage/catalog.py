@@ -6,7 +6,7 @@ from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
-AREAS = ("silver", "gold", "dashboard", "quality", "analytics", "plans")
+AREAS = ("silver", "gold", "dashboard", "quality", "analytics", "models", "plans")
 
 
 def named_queries() -> dict[str, Callable[..., DataFrame]]:

@@ -1,11 +1,20 @@
 """Date arithmetic that does not depend on the session's time zone."""
 
+from collections.abc import Iterable
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _SECONDS_PER_DAY = 86_400
 
 
+def is_among(day: str, days: Iterable[date]) -> Column:
+    """Like ``isin``, but also for the year 1 that an unset till clock reports."""
+    listed = ", ".join(f"DATE '{each.isoformat()}'" for each in days)
+    return F.expr(f"`{day}` IN ({listed})") if listed else F.lit(False)
+
+
 def utc_date(time: Column) -> Column:
     """The UTC calendar day of an instant."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / _SECONDS_PER_DAY).cast("int"))

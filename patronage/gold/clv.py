@@ -8,7 +8,7 @@ from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import each_day
@@ -28,13 +28,11 @@ class Cutoffs(NamedTuple):
     low: Decimal | None
     high: Decimal | None
 
-    def tier(self, value: Column) -> Column:
-        """High, Low or Medium. High wins if the cut-offs are equal; no value is Medium."""
-        return (
-            F.when(value >= F.lit(self.high), "High")
-            .when(value <= F.lit(self.low), "Low")
-            .otherwise("Medium")
-        )
+    def tag(self, rows: DataFrame) -> DataFrame:
+        """Add ``clv_tier``. High wins if the cut-offs are equal; a row without value is Medium."""
+        value = F.col("clv_to_date").try_cast(CLV.columns["clv_to_date"])
+        tier = F.when(value >= F.lit(self.high), "High").when(value <= F.lit(self.low), "Low")
+        return rows.withColumn("clv_tier", tier.otherwise("Medium"))
 
 
 def clv_daily(
@@ -47,8 +45,7 @@ def clv_daily(
     history = daily_history(priced_lines(lines, options))
     history = materialize(CLV.conform(history, history.columns))
     cutoffs = tier_cutoffs(latest_snapshots(history), quantiles, relative_error)
-    tiered = history.withColumn("clv_tier", cutoffs.tier(F.col("clv_to_date")))
-    return tiered.select(*(name for name in CLV.columns if name != "insert_date"))
+    return cutoffs.tag(history).select(*(name for name in CLV.columns if name != "insert_date"))
 
 
 def option_revenue(options: DataFrame) -> DataFrame:

@@ -24,8 +24,10 @@ def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
     is read only where the keys lie. ``keys`` is evaluated twice and should be cheap to read.
     """
     lead = F.col(keys.columns[0])
-    low, high, has_null = keys.agg(F.min(lead), F.max(lead), F.bool_or(lead.isNull())).first()
-    in_range = lead.between(low, high)
+    # The bounds travel as text, which no time zone or calendar of the Python side can shift.
+    bounds = (bound(lead).cast("string") for bound in (F.min, F.max))
+    low, high, has_null = keys.agg(*bounds, F.bool_or(lead.isNull())).first()
+    in_range = lead.between(*(F.lit(bound).cast(keys.schema[0].dataType) for bound in (low, high)))
     candidates = rows.where(in_range | lead.isNull() if has_null else in_range)
     return join_on_key(candidates, keys.distinct(), keys.columns, "left_semi")
 

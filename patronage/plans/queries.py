@@ -26,7 +26,7 @@ from patronage.plans.load import CONTROL_COLUMNS, load_report, load_table
 from patronage.plans.nightly import run_night
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
 from patronage.session import concurrently
-from patronage.silver.cleaning import FEEDS, LINES, clean_lines
+from patronage.silver.cleaning import LINES, clean_lines
 from patronage.silver.jobs import merge_source, rebuild_silver
 from patronage.sources.bronze import read_bronze, read_mark, sandbox
 from patronage.sources.database import FileSource
@@ -131,7 +131,7 @@ def clv_incremental_update(
     lake = sandbox(spark, folder)
     rebuild_silver(lake)
     build_gold_table(lake, CLV, AS_OF)
-    changed = restate_values(lake, merge_source(lake, FileSource(folder), pulled_at, FEEDS))
+    changed = restate_values(lake, merge_source(lake, FileSource(folder), pulled_at), pulled_at)
     amounts = ["daily_spend", "cumulative_spend", "order_count_to_date", "days_since_first_order"]
     return changed.where(differs(amounts)).select(
         *CLV.key, "change", *(f"after.{name}" for name in amounts)

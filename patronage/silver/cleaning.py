@@ -125,15 +125,6 @@ class Feed:
     rejected: Callable[[DataFrame], DataFrame]
     precedence: tuple[str, ...]
 
-    @property
-    def change_log(self) -> Table:
-        """What each merge did to the Silver table: every key with its row before and after."""
-        columns, key = self.silver.columns, self.silver.key
-        values = ", ".join(f"{name}: {kind}" for name, kind in columns.items() if name not in key)
-        sides = {"change": "string", "before": f"struct<{values}>", "after": f"struct<{values}>"}
-        keys = {name: columns[name] for name in key}
-        return Table("silver", f"{self.silver.name}_changes", keys | sides)
-
 
 LINES = Feed(BRONZE_LINES, SILVER_LINES, clean_lines, rejected_lines, LINE_PRECEDENCE)
 OPTIONS = Feed(BRONZE_OPTIONS, SILVER_OPTIONS, clean_options, rejected_options, OPTION_PRECEDENCE)

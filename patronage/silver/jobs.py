@@ -65,10 +65,10 @@ def merge_batch(
         incoming = table.conform(feed.clean(raw))
         changes = compare_versions(stored, incoming, table.key, ignore=["pulled_at"])
         accepted = changes if in_order else changes.where(outranks(feed.precedence))
-        lake.append(feed.change_log, accepted, batch)
+        lake.append(table.change_log(), accepted, batch)
 
     quarantine = partial(lake.append, feed.bronze.quarantine(), feed.rejected(raw), batch)
     concurrently(lake.spark, [log_changes, quarantine])
-    logged = lake.read_batch(feed.change_log, batch)
+    logged = lake.read_batch(table.change_log(), batch)
     lake.replace_keys(table, logged.select(*table.key), logged.select(*table.key, "after.*"))
     return logged

@@ -52,6 +52,16 @@ def read_bronze(lake: Lake, table: Table) -> DataFrame:
     return pulls
 
 
+def stream_bronze(lake: Lake, table: Table) -> DataFrame:
+    """A stream of a table's archived pulls and of every pull that is added to the lake."""
+    pulls = lake.stream(table)
+    if path := archive_path(lake, table.name):
+        # As a pattern, the path may be one file as well as a folder.
+        archived = lake.spark.readStream.schema(table.schema).parquet(f"{path}*")
+        return pulls.unionByName(archived)
+    return pulls
+
+
 def latest_pull(pulls: DataFrame) -> DataFrame:
     """The newest pull of a table that is copied in full every time."""
     return pulls.where(F.col("pulled_at") == pulls.select(F.max("pulled_at")).scalar())

@@ -22,6 +22,14 @@ class Folder:
     def exists(self) -> bool:
         return self._system.exists(self._root)
 
+    def create(self) -> None:
+        self._system.mkdirs(self._root)
+
+    def parents_of(self, pattern: str) -> list[str]:
+        """The folders below this one that hold a match of a glob pattern."""
+        matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
+        return [match.getPath().getParent().toString() for match in matches]
+
     def names(self) -> list[str]:
         """The sorted names of the folder's children; none if it does not exist."""
         children = self._system.listStatus(self._root) if self.exists() else []

@@ -71,6 +71,16 @@ class Lake:
         paths = [path for path in _paths(self._manifest(table)) if path.startswith(prefix)]
         return self._scan(table, paths) if paths else None
 
+    def stream(self, table: Table) -> DataFrame:
+        """A stream of the files that are written to an append-only table.
+
+        It does not wait for the manifest, so rows come twice if a job died between writing and
+        publishing them. Use it for consumers that absorb repeats.
+        """
+        Folder(self.spark, self.folder(table)).create()
+        reader = self.spark.readStream.schema(f"{table.schema}, write string")
+        return reader.parquet(self.folder(table)).select(*table.columns)
+
     def replace(self, table: Table, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
         manifest = self._manifest(table)
@@ -103,12 +113,15 @@ class Lake:
             staying=lambda stored: rows_without_keys(stored, keys),
         )
 
-    def superseded(self, table: Table) -> list[str]:
-        """Folders that the table no longer uses. Ask while no job is writing to it."""
-        in_use = {path.partition("/")[0] for path in _paths(self._manifest(table))}
-        root = self.folder(table)
-        writes = (name for name in Folder(self.spark, root).names() if name.startswith(_WRITE))
-        return [f"{root}/{name}" for name in writes if name not in in_use]
+    def superseded(self) -> list[str]:
+        """The folders that no table uses any more. Ask while no job is writing."""
+        unused = []
+        for root in Folder(self.spark, self.base).parents_of("*/*/_manifest"):
+            paths = _paths(Journal(self.spark, f"{root}/_manifest"))
+            in_use = {path.partition("/")[0] for path in paths}
+            writes = (name for name in Folder(self.spark, root).names() if name.startswith(_WRITE))
+            unused += [f"{root}/{name}" for name in writes if name not in in_use]
+        return unused
 
     def _swap(
         self, table: Table, rows: DataFrame, outgoing: _RowFilter, staying: _RowFilter

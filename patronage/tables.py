@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 
 @dataclass(frozen=True)
@@ -43,11 +44,25 @@ class Table:
         nulls = (f"cast(NULL AS {kind}) AS `{name}`" for name, kind in self.columns.items())
         return spark.range(1).selectExpr(*nulls).limit(0)
 
+    def literal(self, spark: SparkSession, rows: Iterable[Iterable]) -> DataFrame:
+        """A handful of given rows, such as a model's coefficients, in one partition."""
+        structs = (F.struct(*map(F.lit, row)) for row in rows)
+        values = spark.range(0, 1, numPartitions=1).select(F.inline(F.array(*structs)))
+        return self.conform(values.toDF(*self.columns))
+
     def quarantine(self) -> "Table":
         """The table that holds this one's rejected rows, each with its reason."""
         columns = {**self.columns, "reason": "string"}
         return Table("quarantine", f"{self.layer}_{self.name}", columns)
 
+    def change_log(self) -> "Table":
+        """The table that records each update of this one: every key's row before and after."""
+        keys = {name: self.columns[name] for name in self.key}
+        fields = (f"{name}: {kind}" for name, kind in self.columns.items() if name not in keys)
+        row = f"struct<{', '.join(fields)}>"
+        columns = {**keys, "change": "string", "before": row, "after": row}
+        return Table(self.layer, f"{self.name}_changes", columns)
+
 
 LINE_KEY = ("order_id", "lineitem_id")
 OPTION_KEY = (*LINE_KEY, "option_group_name", "option_name")
