@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import utc_date
 from patronage.functions.money import mean, ratio, total
+from patronage.operators.keys import join_large, join_on_key
 from patronage.silver.cleaning import is_discount, option_amount
 from patronage.tables import LINE_KEY
 
@@ -31,7 +32,7 @@ def order_totals(lines: DataFrame, options: DataFrame) -> DataFrame:
         "restaurant_id",
     )
     orders = (
-        lines.join(extras, list(LINE_KEY), "left")
+        join_large(lines, extras, LINE_KEY, "left")
         .groupBy("order_id")
         .agg(
             F.min(header).alias("header"),
@@ -64,7 +65,7 @@ def discounted_lines(lines: DataFrame, options: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("discount_count"), total(-option_amount()).alias("discount_amount"))
     )
     sold = lines.select(*LINE_KEY, "restaurant_id", "order_date", "line_revenue")
-    return sold.join(discounts, list(LINE_KEY))
+    return join_large(sold, discounts, LINE_KEY, "inner")
 
 
 def depth_by_location(orders: DataFrame) -> DataFrame:
@@ -88,15 +89,13 @@ def depth_by_location(orders: DataFrame) -> DataFrame:
 
 def offer_performance(lines: DataFrame, options: DataFrame) -> DataFrame:
     """Reach, cost and order revenue of each discount offer. An order counts once per offer."""
-    uses = (
-        options.where(is_discount())
-        .join(lines, list(LINE_KEY), "left_semi")
-        .groupBy(*_OFFER, F.col("order_id").cast("string").alias("order_id"))
-        .agg(F.count("*").alias("times"), F.sum(-option_amount()).alias("cost"))
+    redeemed = join_on_key(options.where(is_discount()), lines, LINE_KEY, "left_semi")
+    uses = redeemed.groupBy(*_OFFER, F.col("order_id").cast("string").alias("order_id")).agg(
+        F.count("*").alias("times"), F.sum(-option_amount()).alias("cost")
     )
     orders = order_totals(lines, options).where(F.col("discount_amount") > 0)
     return (
-        uses.join(orders, "order_id")
+        join_on_key(uses, orders, ["order_id"], "inner")
         .groupBy(*_OFFER)
         .agg(
             F.sum("times").alias("redemptions"),

@@ -11,7 +11,6 @@ from pathlib import Path
 
 from pyspark.sql import DataFrame
 
-from patronage.catalog import named_queries
 from patronage.dataset import Dataset
 from patronage.gold.jobs import build_gold_table
 from patronage.models.jobs import PREDICTORS, score_model, train_model
@@ -19,6 +18,7 @@ from patronage.plans.extract import STANDARD_EXTRACTS, Extract, extract_tables
 from patronage.plans.load import load_report, load_table
 from patronage.plans.nightly import run_night
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
+from patronage.registry import named_queries
 from patronage.session import build_session
 from patronage.silver.cleaning import FEEDS
 from patronage.silver.jobs import rebuild_silver
@@ -30,7 +30,7 @@ from patronage.streaming.alerts import follow_lapses, raised_alerts
 from patronage.streaming.ingest import ingest_available
 from patronage.streaming.orders import follow_orders
 from patronage.streaming.runner import arriving_files
-from patronage.streaming.views import VIEWS
+from patronage.streaming.views import REFRESHES
 from patronage.tables import BRONZE_LINES, BRONZE_TABLES, GOLD_TABLES
 
 _BRONZE = {table.name: table for table in BRONZE_TABLES}
@@ -102,11 +102,9 @@ def gold(args: Namespace) -> None:
 def load(args: Namespace) -> None:
     """Load the Gold tables into the warehouse."""
     lake = _lake(args)
-    if missing := [table.name for table in GOLD_TABLES if not lake.exists(table)]:
-        raise SystemExit(f"not built yet: {', '.join(missing)}")
     warehouse = _warehouse(args, lake)
     for table in GOLD_TABLES:
-        load_table(lake, warehouse, table, lake.read(table))
+        load_table(lake, warehouse, table)
     load_report(lake, warehouse).show(truncate=False)
 
 
@@ -125,10 +123,10 @@ def ingest(args: Namespace) -> None:
 
 
 def follow(args: Namespace) -> None:
-    """Keep Silver and the live tables current as pulls are added to Bronze."""
+    """Keep live tables current, in a lake of their own, as pulls are added to Bronze."""
     lake = _lake(args)
     streams = {feed: stream_bronze(lake, feed.bronze) for feed in FEEDS}
-    follow_orders(lake, streams, VIEWS, args.every).awaitTermination()
+    follow_orders(Lake(lake.spark, args.live), streams, REFRESHES, args.every).awaitTermination()
 
 
 def alerts(args: Namespace) -> None:
@@ -165,6 +163,7 @@ def _parser() -> ArgumentParser:
         "table": {"choices": list(_BRONZE)},
         "--lake": {"required": True, "help": "the lake's base folder"},
         "--data": {"required": True, "help": "the folder to read"},
+        "--live": {"required": True, "help": "the base folder of the live tables' lake"},
         "--inbox": {"required": True, "help": "the folder where files arrive"},
         "--source": {"required": True, "help": "a JDBC URL, or a folder of exported tables"},
         "--source-options": {**json_file, "help": "JSON with JDBC options such as the password"},
@@ -192,7 +191,7 @@ def _parser() -> ArgumentParser:
         "load": (load, "--lake", *target),
         "snapshot": (snapshot, "--lake", "--as-of"),
         "ingest": (ingest, "table", "--lake", "--inbox", "--pulled-at"),
-        "follow": (follow, "--lake", "--every"),
+        "follow": (follow, "--lake", "--live", "--every"),
         "alerts": (alerts, "--lake", "--as-of", "--every", "--output"),
         "train": (train, "model", "--lake", "--as-of"),
         "score": (score, "model", "--lake", "--as-of", "--output"),

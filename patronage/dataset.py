@@ -16,6 +16,8 @@ from patronage.sources.scratch import materialize, stored
 from patronage.tables import Table
 
 _LAKE_FOLDERS = {"control", "bronze", "silver", "gold"}
+# Silver columns that serve only to choose between versions and to work out ``line_revenue``.
+_CLEANING_COLUMNS = ("pulled_at", "item_price", "item_quantity")
 
 
 class Dataset:
@@ -98,6 +100,6 @@ class Dataset:
 
     def _silver(self, feed: Feed) -> DataFrame:
         if self.lake.exists(feed.silver):
-            return self.lake.read(feed.silver)
-        cleaned = feed.clean(self.bronze(feed.bronze))
+            return self.lake.read(feed.silver).drop(*_CLEANING_COLUMNS)
+        cleaned = feed.clean(self.bronze(feed.bronze)).drop(*_CLEANING_COLUMNS)
         return materialize(cleaned) if self._rescanned else cleaned

@@ -1,7 +1,5 @@
 """Exact arithmetic on amounts of money."""
 
-from decimal import Decimal
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -18,12 +16,10 @@ def total(amount: Column | str, where: Column | None = None) -> Column:
 def rounded_ratio(numerator: Column, denominator: Column) -> Column:
     """Divide and round half away from zero to cents; null unless the denominator is above 0.
 
-    Spark rounds a wide decimal quotient to six places, so rounding it again would turn
-    0.0049999 into 0.01. Taking off the remainder first cuts the quotient to three places instead,
-    which keeps it on the right side of the half cent.
+    Spark keeps only six places when it divides its widest decimals, and rounding those again would
+    turn 0.0049999 into 0.01. A narrower numerator leaves the quotient at least fourteen places.
     """
-    remainder = numerator % (denominator * F.lit(Decimal("0.001")))
-    return F.when(denominator > 0, F.round((numerator - remainder) / denominator, 2))
+    return F.when(denominator > 0, F.round(numerator.try_cast("decimal(24,2)") / denominator, 2))
 
 
 def ratio(numerator: Column, denominator: Column) -> Column:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import each_day
 from patronage.functions.money import rounded_ratio
+from patronage.operators.keys import join_large
 from patronage.operators.ranking import exact_quantiles
 from patronage.silver.cleaning import option_amount
 from patronage.sources.scratch import materialize
@@ -60,10 +61,9 @@ def option_revenue(options: DataFrame) -> DataFrame:
 def priced_lines(lines: DataFrame, options: DataFrame) -> DataFrame:
     """The lines of known customers with their ``line_total``, which is null for unpriced items."""
     line_total = F.col("line_revenue") + F.coalesce("option_revenue", F.lit(0))
-    return (
-        lines.where(F.col("user_id").isNotNull())
-        .join(option_revenue(options), list(LINE_KEY), "left")
-        .select("user_id", "order_id", "order_date", line_total.alias("line_total"))
+    known = lines.where(F.col("user_id").isNotNull())
+    return join_large(known, option_revenue(options), LINE_KEY, "left").select(
+        "user_id", "order_id", "order_date", line_total.alias("line_total")
     )
 
 

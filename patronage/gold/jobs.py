@@ -24,7 +24,7 @@ ATTRIBUTED_BY = {
 
 def build_gold_table(lake: Lake, table: Table, as_of: date) -> None:
     """Replace one Gold table. Rows get the time of this load if the table has ``insert_date``."""
-    data = Dataset(lake, as_of)
+    data = Dataset(lake, as_of, rescanned=table in ATTRIBUTED_BY)
     writes = [lambda: lake.replace(table, with_load_time(data.derive(table)))]
     if table in ATTRIBUTED_BY:
         left_out = unattributed_lines(data.lines, ATTRIBUTED_BY[table])

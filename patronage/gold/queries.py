@@ -1,63 +1,57 @@
 """Named queries that run the Gold jobs on an archive, in a sandbox, and show what they stored."""
 
-from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.defaults import AS_OF
 from patronage.gold.jobs import build_gold_table
-from patronage.silver.cleaning import FEEDS, LINES, Feed
 from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import sandbox
+from patronage.sources.lake import Lake
 from patronage.tables import CHURN, CLV, DISCOUNTS, LOCATIONS, LOYALTY, RFM, SALES, Table
 
 
 def customer_clv_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Each customer's lifetime value and tier on every day on which they ordered."""
-    return _built(spark, folder, FEEDS, [CLV]).drop("insert_date")
+    lake = sandbox(spark, folder)
+    rebuild_silver(lake)
+    return _built(lake, CLV).drop("insert_date")
 
 
 def customer_rfm_segments(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Recency, frequency and spend over six months, scored and turned into a segment."""
-    return _built(spark, folder, [LINES], [RFM], as_of)
+    return _built(sandbox(spark, folder), RFM, as_of)
 
 
 def customer_churn_indicators(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
     """Each customer's days without an order, usual gap, change in spend and at-risk flag."""
-    return _built(spark, folder, [LINES], [CHURN], as_of)
+    return _built(sandbox(spark, folder), CHURN, as_of)
 
 
 def sales_trends_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Revenue and orders per day, restaurant and menu category, with calendar attributes."""
-    return _built(spark, folder, [LINES], [SALES])
+    return _built(sandbox(spark, folder), SALES)
 
 
 def loyalty_program_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, repeat orders and lifetime value inside and outside the loyalty programme."""
-    return _built(spark, folder, FEEDS, [CLV, LOYALTY])
+    lake = sandbox(spark, folder)
+    rebuild_silver(lake)
+    build_gold_table(lake, CLV, AS_OF)
+    return _built(lake, LOYALTY)
 
 
 def location_performance(spark: SparkSession, folder: str) -> DataFrame:
     """Restaurants ranked by revenue, with their order value and orders per trading day."""
-    return _built(spark, folder, [LINES], [LOCATIONS])
+    return _built(sandbox(spark, folder), LOCATIONS)
 
 
 def discount_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
     """Number and revenue of discounted orders next to those of full-price orders."""
-    return _built(spark, folder, FEEDS, [DISCOUNTS])
+    return _built(sandbox(spark, folder), DISCOUNTS)
 
 
-def _built(
-    spark: SparkSession,
-    folder: str,
-    feeds: Sequence[Feed],
-    gold: Sequence[Table],
-    as_of: date = AS_OF,
-) -> DataFrame:
-    """Store the Silver tables, then the Gold tables in turn, and read the last one back."""
-    lake = sandbox(spark, folder)
-    rebuild_silver(lake, feeds)
-    for table in gold:
-        build_gold_table(lake, table, as_of)
-    return lake.read(gold[-1])
+def _built(lake: Lake, table: Table, as_of: date = AS_OF) -> DataFrame:
+    build_gold_table(lake, table, as_of)
+    return lake.read(table)

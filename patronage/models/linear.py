@@ -1,4 +1,4 @@
-"""Generalised linear models: fitted by Spark ML, stored as a table, scored as a column expression."""
+"""Generalised linear models: fitted by Spark ML, stored as a table, scored as an expression."""
 
 import math
 from collections.abc import Mapping, Sequence
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.sources.lake import Lake
+from patronage.sources.scratch import cached
 from patronage.tables import Table
 
 # Just enough shrinkage to keep overlapping features from making the fit singular.
@@ -63,16 +64,13 @@ def _fit(
     examples: DataFrame, features: Sequence[str], label: Column, weight: Column, family: str
 ) -> LinearModel:
     rows = examples.select(*features, label.cast("double").alias("label"), weight.alias("weight"))
-    rows.persist()
-    try:
+    with cached(rows):
         count, least, greatest = rows.agg(F.count("*"), F.min("label"), F.max("label")).first()
         if least == greatest:
             return _constant(least or 0.0, count, family)
         vectors = VectorAssembler(inputCols=list(features), outputCol="features").transform(rows)
         solver = GeneralizedLinearRegression(family=family, weightCol="weight", regParam=_RIDGE)
         fitted = solver.fit(vectors)
-    finally:
-        rows.unpersist()
     weights = (round(float(value), _DIGITS) for value in fitted.coefficients)
     return LinearModel(round(fitted.intercept, _DIGITS), dict(zip(features, weights)))
 

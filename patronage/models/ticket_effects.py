@@ -4,11 +4,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.money import total
+from patronage.operators.keys import fits_broadcast, join_on_key
 from patronage.sources.scratch import materialize
 
-# Up to this many restaurants, their effects are broadcast; beyond it they are joined by shuffle.
-_BROADCAST_RESTAURANTS = 100_000
-
 
 def ticket_effects(lines: DataFrame, iterations: int = 10) -> DataFrame:
     """Each restaurant's mean ticket as observed, and as the chain's average customer would pay.
@@ -27,7 +25,10 @@ def ticket_effects(lines: DataFrame, iterations: int = 10) -> DataFrame:
         )
     )
     mean_ticket = F.sum(spend) / F.sum(tickets)
-    restaurants, chain_mean = visits.agg(F.count_distinct("restaurant_id"), mean_ticket).first()
+    restaurants, widest_id, chain_mean = visits.agg(
+        F.count_distinct("restaurant_id"), F.max(F.octet_length("restaurant_id")), mean_ticket
+    ).first()
+    is_small = fits_broadcast(lines.sparkSession, restaurants, restaurants * (widest_id or 0))
 
     by_customer, customer = visits.repartition("user_id"), Window.partitionBy("user_id")
     habit = F.sum(spend - tickets * F.col("effect")).over(customer) / F.sum(tickets).over(customer)
@@ -35,9 +36,8 @@ def ticket_effects(lines: DataFrame, iterations: int = 10) -> DataFrame:
     fitted = by_customer.withColumn("effect", F.lit(0.0))
     for _ in range(iterations):
         effects = fitted.withColumn("habit", habit).groupBy("restaurant_id").agg(effect)
-        if restaurants <= _BROADCAST_RESTAURANTS:
-            effects = F.broadcast(effects)
-        fitted = by_customer.join(effects, "restaurant_id", "left")
+        effects = F.broadcast(effects) if is_small else effects
+        fitted = join_on_key(by_customer, effects, ["restaurant_id"], "left")
 
     return fitted.groupBy("restaurant_id").agg(
         F.sum(tickets).alias("ticket_count"),

@@ -1,40 +1,81 @@
-"""Joins on keys whose parts may be null, and unions."""
+"""Joins and filters on keys whose parts may be null, and unions."""
 
+import re
 from collections.abc import Iterable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# What a row costs in a broadcast hash table beyond the bytes of its values.
+_ROW_OVERHEAD_BYTES = 64
+
+
+class KeySet:
+    """Keys to filter tables by, measured once so that each filter reads and shuffles little.
+
+    The range of the first key column is pushed into the scan, so a table that is clustered by that
+    column is read only where the keys lie. The keys are broadcast if their measured size allows,
+    and joined by shuffle if not. They are evaluated for every use and should be cheap to read.
+    """
+
+    def __init__(self, keys: DataFrame):
+        lead, kind = F.col(keys.columns[0]), keys.schema[0].dataType
+        low, high, has_null, rows, text_bytes = keys.agg(
+            # As text, which no time zone or calendar of the Python side can shift.
+            F.min(lead).cast("string"),
+            F.max(lead).cast("string"),
+            F.bool_or(lead.isNull()),
+            F.count("*"),
+            F.sum(F.octet_length(F.concat_ws("", *keys.columns))),
+        ).first()
+        in_range = lead.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
+        self._in_range = in_range | lead.isNull() if has_null else in_range
+        self._is_small = fits_broadcast(keys.sparkSession, rows, text_bytes or 0)
+        self._keys = F.broadcast(keys) if self._is_small else keys
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        """The rows that equal one of the keys in all key columns."""
+        return join_on_key(rows.where(self._in_range), self._keys, self._keys.columns, "left_semi")
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        """The rows that match no key."""
+        return join_on_key(rows, self._keys, self._keys.columns, "left_anti")
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """The matching rows and perhaps more: what can be left out without a shuffle is."""
+        return self.matching(rows) if self._is_small else rows.where(self._in_range)
+
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
-    """Like ``left.join(right, key, how)``, except that null matches null."""
+    """Like ``join_large``, except that null matches null and ``right`` may ask for a broadcast.
+
+    Such a join never inherits the partitioning of an aggregation before it. Each side gets a
+    shuffle of its own, which is what adaptive execution needs to split a hot key over many tasks.
+    """
     twins = {name: f"right_{name}" for name in key}
     same_key = [F.col(name).eqNullSafe(F.col(twin)) for name, twin in twins.items()]
-    joined = left.join(right.withColumnsRenamed(twins), same_key, how)
+    joined = left.hint("merge").join(right.withColumnsRenamed(twins), same_key, how)
     if how == "full":
         joined = joined.withColumns({name: F.coalesce(name, twin) for name, twin in twins.items()})
     return joined.drop(*twins.values())
 
 
-def rows_with_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match a row of ``keys`` in all of its columns.
+def join_large(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """Join two tables that both grow with sales, by sorting and merging.
 
-    The range of the first key column is pushed into the scan, so a table clustered by that column
-    is read only where the keys lie. ``keys`` is evaluated twice and should be cheap to read.
+    Left to itself Spark judges a table by its compressed files, and would broadcast millions of
+    rows as if they were a few megabytes.
     """
-    lead = F.col(keys.columns[0])
-    # The bounds travel as text, which no time zone or calendar of the Python side can shift.
-    bounds = (bound(lead).cast("string") for bound in (F.min, F.max))
-    low, high, has_null = keys.agg(*bounds, F.bool_or(lead.isNull())).first()
-    in_range = lead.between(*(F.lit(bound).cast(keys.schema[0].dataType) for bound in (low, high)))
-    candidates = rows.where(in_range | lead.isNull() if has_null else in_range)
-    return join_on_key(candidates, keys.distinct(), keys.columns, "left_semi")
-
-
-def rows_without_keys(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """The rows that match no row of ``keys``."""
-    return join_on_key(rows, keys.distinct(), keys.columns, "left_anti")
+    return left.hint("merge").join(right, list(key), how)
+
+
+def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int) -> bool:
+    """Whether a table of a measured size stays within the session's limit for broadcasts."""
+    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
+    limit = int(number) * 1024 ** ["", "k", "m", "g", "t", "p"].index(unit)
+    return rows * _ROW_OVERHEAD_BYTES + text_bytes <= limit
 
 
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:

@@ -67,14 +67,14 @@ def outranks(order: Sequence[str]) -> Column:
 
 
 def affected(changes: DataFrame, *columns: str) -> DataFrame:
-    """The distinct values that changed rows had before or have after their change.
+    """The values that changed rows had before and have after their change.
 
     A row that moves, say to another day, affects both the group it left and the one it joined.
     """
     versions = changes.where(F.col("change") != "unchanged").select(
         "*", F.inline(F.array_compact(F.array("before", "after")))
     )
-    return versions.select(*columns).distinct()
+    return versions.select(*columns)
 
 
 def _side(side: str, columns: Sequence[str]) -> Column:

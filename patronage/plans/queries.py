@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from patronage.dataset import Dataset
 from patronage.defaults import AS_OF, FIRST_PULL, FIRST_PULL_AS_OF, SECOND_PULL
 from patronage.gold.jobs import build_gold_table
-from patronage.operators.keys import rows_with_keys, union_all
+from patronage.operators.keys import union_all
 from patronage.operators.versions import compare_versions, differs
 from patronage.plans.catalog import CATALOG, catalog_bronze
 from patronage.plans.extract import LINES_EXTRACT, STANDARD_EXTRACTS, extract_tables, stored_pull
@@ -26,7 +26,7 @@ from patronage.plans.load import CONTROL_COLUMNS, load_report, load_table
 from patronage.plans.nightly import run_night
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
 from patronage.session import concurrently
-from patronage.silver.cleaning import LINES, clean_lines
+from patronage.silver.cleaning import LINES, clean_lines, narrow_to_lines
 from patronage.silver.jobs import merge_source, rebuild_silver
 from patronage.sources.bronze import read_bronze, read_mark, sandbox
 from patronage.sources.database import FileSource
@@ -89,7 +89,7 @@ def extract_with_overlap(
     extract = replace(LINES_EXTRACT, overlap=timedelta(hours=overlap_hours))
     extract_tables(lake, FileSource(folder), pulled_at, [extract])
     pull = stored_pull(lake, BRONZE_LINES, pulled_at)
-    known = clean_lines(rows_with_keys(earlier_pulls, pull.select(*LINE_KEY).dropna()))
+    known = clean_lines(narrow_to_lines(earlier_pulls, pull))
     change = F.col("change")
     status = (
         F.when(change == "unchanged", "repeat")
@@ -157,7 +157,7 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF
     def refresh_twice(table: Table) -> None:
         build_gold_table(lake, table, as_of)
         for _ in range(2):
-            load_table(lake, warehouse, table, lake.read(table))
+            load_table(lake, warehouse, table)
 
     concurrently(spark, [partial(refresh_twice, table) for table in SUMMARY_TABLES])
     controls = {table: CONTROL_COLUMNS[table] for table in SUMMARY_TABLES}

@@ -8,10 +8,9 @@ from pyspark.sql import functions as F
 from patronage.functions.money import WIDE_MONEY, total
 from patronage.gold.clv import option_revenue
 from patronage.gold.sales import with_calendar
-from patronage.operators.keys import union_all
+from patronage.operators.keys import join_large, join_on_key, union_all
 from patronage.quality.constraints import any_null
 from patronage.silver.cleaning import option_amount
-from patronage.sources.scratch import materialize
 from patronage.tables import (
     CALENDAR_ATTRIBUTES,
     CLV,
@@ -42,7 +41,7 @@ def reconciliation(
     """
     is_guest, nothing = F.col("user_id").isNull(), F.lit(0).cast(WIDE_MONEY)
     counts_options = ~is_guest & F.col("line_revenue").isNotNull()
-    silver = lines.join(option_revenue(options), list(LINE_KEY), "left").agg(
+    silver = join_large(lines, option_revenue(options), LINE_KEY, "left").agg(
         total("line_revenue").alias("silver_total"),
         total("line_revenue", is_guest).alias("of_guests"),
         total("line_revenue", F.col("restaurant_id").isNull()).alias("unlocated"),
@@ -73,22 +72,14 @@ def reconciliation(
 
 
 def orphan_options(lines: DataFrame, options: DataFrame) -> DataFrame:
-    """The options that match no line, and whether their whole order is missing too.
-
-    The keys are stored before the joins. Both sides then have a shuffle of their own, which is
-    what adaptive execution needs to split an order or line with very many options.
-    """
-    line_keys = materialize(lines.select(*LINE_KEY))
-    orders = materialize(line_keys.select("order_id", F.lit(True).alias("has_lines")).distinct())
+    """The options that match no line, and whether their whole order is missing too."""
+    orphans = join_on_key(options, lines, LINE_KEY, "left_anti")
+    orders = lines.select("order_id", F.lit(True).alias("has_lines")).distinct()
     reason = F.when(F.col("has_lines"), "line_missing").otherwise("order_missing")
-    return (
-        options.join(line_keys, list(LINE_KEY), "left_anti")
-        .join(orders, "order_id", "left")
-        .select(
-            *(F.col(name).cast("string") for name in OPTION_KEY),
-            option_amount().alias("option_revenue"),
-            reason.alias("reason"),
-        )
+    return join_on_key(orphans, orders, ["order_id"], "left").select(
+        *(F.col(name).cast("string") for name in OPTION_KEY),
+        option_amount().alias("option_revenue"),
+        reason.alias("reason"),
     )
 
 

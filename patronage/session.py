@@ -9,10 +9,19 @@ from pyspark.sql import SparkSession
 
 T = TypeVar("T")
 
+# Read when the session starts. A night, or one batch of a stream, generates more classes than
+# Spark's code cache holds by default, and would compile all of them again and again.
+_STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
 # Applied only where neither the cluster nor the caller has chosen a value.
 _PREFERRED_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
@@ -23,12 +32,8 @@ def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = (
-        SparkSession.builder.appName("patronage")
-        .config("spark.ui.enabled", "false")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
-        .config(map=dict(settings or {}))
-    )
+    chosen = _STARTUP_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName("patronage").config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
     for key, value in _PREFERRED_SETTINGS.items():
         set_if_unset(spark, key, value)

@@ -6,10 +6,11 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.keys import rows_with_keys
+from patronage.operators.keys import KeySet
 from patronage.operators.versions import compare_versions, outranks
 from patronage.session import concurrently
-from patronage.silver.cleaning import FEEDS, Feed
+from patronage.silver.changes import Changes
+from patronage.silver.cleaning import FEEDS, Feed, narrow_to_lines
 from patronage.sources.bronze import checked_stamp, read_bronze
 from patronage.sources.database import Source, read_source
 from patronage.sources.lake import Lake
@@ -28,7 +29,7 @@ def rebuild_silver(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> None:
 
 def merge_source(
     lake: Lake, source: Source, pulled_at: str, feeds: Iterable[Feed] = FEEDS
-) -> dict[Feed, DataFrame]:
+) -> Changes:
     """Merge everything that the source holds now into Silver; return the changes per feed."""
     stamp = F.lit(checked_stamp(pulled_at))
     copies = {
@@ -40,7 +41,7 @@ def merge_source(
 
 def merge_batches(
     lake: Lake, raw: Mapping[Feed, DataFrame], batch: str, in_order: bool = True
-) -> dict[Feed, DataFrame]:
+) -> Changes:
     """Run ``merge_batch`` for several feeds at once."""
     merges = [partial(merge_batch, lake, feed, raw[feed], batch, in_order) for feed in raw]
     return dict(zip(raw, concurrently(lake.spark, merges)))
@@ -61,14 +62,15 @@ def merge_batch(
     table = feed.silver
 
     def log_changes() -> None:
-        stored = rows_with_keys(lake.read(table), table.conform(raw, LINE_KEY).dropna())
+        stored = narrow_to_lines(lake.read(table), table.conform(raw, LINE_KEY))
         incoming = table.conform(feed.clean(raw))
         changes = compare_versions(stored, incoming, table.key, ignore=["pulled_at"])
         accepted = changes if in_order else changes.where(outranks(feed.precedence))
-        lake.append(table.change_log(), accepted, batch)
+        lake.replace(table.change_log(), accepted, batch)
 
     quarantine = partial(lake.append, feed.bronze.quarantine(), feed.rejected(raw), batch)
     concurrently(lake.spark, [log_changes, quarantine])
     logged = lake.read_batch(table.change_log(), batch)
-    lake.replace_keys(table, logged.select(*table.key), logged.select(*table.key, "after.*"))
+    keys = KeySet(logged.select(*table.key))
+    lake.replace_keys(table, keys, logged.select(*table.key, "after.*"))
     return logged

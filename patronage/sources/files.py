@@ -25,6 +25,11 @@ class Folder:
     def create(self) -> None:
         self._system.mkdirs(self._root)
 
+    def last_name(self, pattern: str) -> str | None:
+        """The greatest name among the children that match a glob pattern, if any does."""
+        matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
+        return matches[-1].getPath().getName() if matches else None
+
     def parents_of(self, pattern: str) -> list[str]:
         """The folders below this one that hold a match of a glob pattern."""
         matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
@@ -68,18 +73,20 @@ class Journal:
 
     def __init__(self, spark: SparkSession, path: str):
         self._folder = Folder(spark, path)
-        self._names = [name for name in self._folder.names() if name.endswith(".json")]
+        self._last = self._folder.last_name("[0-9]*.json")
 
     def entries(self) -> list[dict]:
-        return [json.loads(self._folder.read_text(name)) for name in self._names]
+        """All entries, oldest first."""
+        names = (name for name in self._folder.names() if name.endswith(".json"))
+        return [json.loads(self._folder.read_text(name)) for name in names]
 
     def latest(self) -> dict:
         """The last entry, or an empty one."""
-        return json.loads(self._folder.read_text(self._names[-1])) if self._names else {}
+        return json.loads(self._folder.read_text(self._last)) if self._last else {}
 
     def add(self, entry: dict) -> None:
         """Add an entry; fail if someone else added one since this journal was opened."""
-        number = int(self._names[-1].removesuffix(".json")) + 1 if self._names else 1
+        number = int(self._last.removesuffix(".json")) + 1 if self._last else 1
         name = f"{number:010d}.json"
         self._folder.create_text(name, json.dumps(entry))
-        self._names.append(name)
+        self._last = name

@@ -12,14 +12,15 @@ the rows it had. Nothing is deleted; ``Lake.superseded`` lists what a retention
 """
 
 import re
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
+from functools import lru_cache
 from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.operators.keys import rows_with_keys, rows_without_keys
+from patronage.operators.keys import KeySet
 from patronage.session import set_if_unset
 from patronage.sources.files import Folder, Journal
 from patronage.tables import Table
@@ -27,7 +28,9 @@ from patronage.tables import Table
 _WRITE = "write="
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 _ROWS_PER_FILE = 5_000_000
+_REMEMBERED_SCANS = 32
 
+_Paths = tuple[str, ...]
 _RowFilter = Callable[[DataFrame], DataFrame]
 
 
@@ -37,6 +40,8 @@ class Lake:
     def __init__(self, spark: SparkSession, base: str):
         self.spark = spark
         self.base = str(base).rstrip("/")
+        # Published files never change, so a scan of the same paths need not list them again.
+        self._scan = lru_cache(_REMEMBERED_SCANS)(self._open)
         # Spark would start one listing task per partition folder, however few cores there are.
         set_if_unset(
             spark,
@@ -66,9 +71,8 @@ class Lake:
         return self._scan(table, _paths(self._manifest(table)))
 
     def read_batch(self, table: Table, batch: str) -> DataFrame | None:
-        """The rows that were appended under a batch name, if that has happened."""
-        prefix = f"{_WRITE}{batch}."
-        paths = [path for path in _paths(self._manifest(table)) if path.startswith(prefix)]
+        """The rows that were stored under a batch name, if that has happened."""
+        paths = _paths_of_batch(self._manifest(table), batch)
         return self._scan(table, paths) if paths else None
 
     def stream(self, table: Table) -> DataFrame:
@@ -81,22 +85,20 @@ class Lake:
         reader = self.spark.readStream.schema(f"{table.schema}, write string")
         return reader.parquet(self.folder(table)).select(*table.columns)
 
-    def replace(self, table: Table, rows: DataFrame) -> None:
-        """Make ``rows`` the whole table."""
+    def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
+        """Make ``rows`` the whole table, unless it already holds a batch of the given name."""
         manifest = self._manifest(table)
-        self._publish(table, manifest, [self._write(table, rows, "full")])
+        if batch is None or not _paths_of_batch(manifest, batch):
+            self._publish(table, manifest, [self._write(table, rows, batch or "full")])
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Add rows once: a batch name that the table already holds adds nothing."""
-        if not _BATCH_NAME.fullmatch(batch):
-            raise ValueError(f"a batch name has only letters, digits, '_' and '-', not {batch!r}")
         manifest = self._manifest(table)
-        paths = _paths(manifest)
-        if not any(path.startswith(f"{_WRITE}{batch}.") for path in paths):
-            self._publish(table, manifest, [*paths, self._write(table, rows, batch)])
+        if not _paths_of_batch(manifest, batch):
+            self._publish(table, manifest, [*_paths(manifest), self._write(table, rows, batch)])
 
     def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> None:
-        """Swap the stored rows that meet a condition, usually on partition columns, for ``rows``."""
+        """Swap the stored rows that meet a condition, best on partition columns, for ``rows``."""
         self._swap(
             table,
             rows,
@@ -104,21 +106,16 @@ class Lake:
             staying=lambda stored: stored.where(~condition.eqNullSafe(True)),
         )
 
-    def replace_keys(self, table: Table, keys: DataFrame, rows: DataFrame) -> None:
-        """Swap the stored rows that match a row of ``keys`` for ``rows``."""
-        self._swap(
-            table,
-            rows,
-            outgoing=lambda stored: rows_with_keys(stored, keys),
-            staying=lambda stored: rows_without_keys(stored, keys),
-        )
+    def replace_keys(self, table: Table, keys: KeySet, rows: DataFrame) -> None:
+        """Swap the stored rows that match one of the keys for ``rows``."""
+        self._swap(table, rows, outgoing=keys.matching, staying=keys.others)
 
     def superseded(self) -> list[str]:
         """The folders that no table uses any more. Ask while no job is writing."""
         unused = []
         for root in Folder(self.spark, self.base).parents_of("*/*/_manifest"):
             paths = _paths(Journal(self.spark, f"{root}/_manifest"))
-            in_use = {path.partition("/")[0] for path in paths}
+            in_use = set(map(_write_folder, paths))
             writes = (name for name in Folder(self.spark, root).names() if name.startswith(_WRITE))
             unused += [f"{root}/{name}" for name in writes if name not in in_use]
         return unused
@@ -128,16 +125,24 @@ class Lake:
     ) -> None:
         """Rewrite just the files that hold outgoing rows; all others stay as they are stored."""
         manifest = self._manifest(table)
-        untouched = []
-        if paths := _paths(manifest):
-            stored = self._scan(table, paths).withColumn("file", F.col("_metadata.file_path"))
-            files = outgoing(stored).select("file").distinct().collect()
-            touched = {_relative(row.file) for row in files}
-            untouched = sorted(set(map(_relative, stored.inputFiles())) - touched)
-            rows = staying(self._scan(table, sorted(touched))).unionByName(table.conform(rows))
-        self._publish(table, manifest, [*untouched, self._write(table, rows, "part")])
-
-    def _scan(self, table: Table, paths: Sequence[str]) -> DataFrame:
+        paths = _paths(manifest)
+        if touched := self._files_holding(table, paths, outgoing):
+            rows = staying(self._open(table, touched)).unionByName(table.conform(rows))
+            # A folder that loses some of its files is listed file by file from now on.
+            split = set(map(_write_folder, touched))
+            files = map(_relative, self._scan(table, paths).inputFiles())
+            paths = {*paths, *(file for file in files if _write_folder(file) in split)}
+            paths = sorted(paths - split - set(touched))
+        self._publish(table, manifest, [*paths, self._write(table, rows, "part")])
+
+    def _files_holding(self, table: Table, paths: _Paths, wanted: _RowFilter) -> _Paths:
+        if not paths:
+            return ()
+        stored = self._scan(table, paths).withColumn("file", F.col("_metadata.file_path"))
+        files = wanted(stored).select("file").distinct().collect()
+        return tuple(sorted(_relative(row.file) for row in files))
+
+    def _open(self, table: Table, paths: _Paths) -> DataFrame:
         if not paths:
             return table.empty(self.spark)
         root = self.folder(table)
@@ -145,13 +150,10 @@ class Lake:
         return reader.parquet(*(f"{root}/{path}" for path in paths)).select(*table.columns)
 
     def _write(self, table: Table, rows: DataFrame, name: str) -> str:
-        rows = table.conform(rows)
-        if table.cluster_by:
-            # Ranges give evenly filled tasks even if one partition holds a third of the rows.
-            rows = rows.repartitionByRange(*table.cluster_by)
-            rows = rows.sortWithinPartitions(*table.cluster_by)
+        if not _BATCH_NAME.fullmatch(name):
+            raise ValueError(f"a batch name has only letters, digits, '_' and '-', not {name!r}")
         path = f"{_WRITE}{name}.w{uuid4().hex[:12]}"
-        writer = rows.write.option("maxRecordsPerFile", _ROWS_PER_FILE)
+        writer = _laid_out(table, rows).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
         writer.partitionBy(*table.partition_by).parquet(f"{self.folder(table)}/{path}")
         return path
 
@@ -159,12 +161,34 @@ class Lake:
         return Journal(self.spark, f"{self.folder(table)}/_manifest")
 
     @staticmethod
-    def _publish(table: Table, manifest: Journal, paths: list[str]) -> None:
-        manifest.add({"schema": table.schema, "paths": paths})
+    def _publish(table: Table, manifest: Journal, paths: Iterable[str]) -> None:
+        manifest.add({"schema": table.schema, "paths": list(paths)})
+
+
+def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
+    """Cluster rows by ranges, which fill tasks evenly even if one partition dwarfs the others."""
+    rows = table.conform(rows)
+    if not table.cluster_by:
+        return rows
+    if any(table.columns[name] == "date" for name in table.partition_by):
+        # Going by bytes alone, Spark may leave one task to open the files of hundreds of days.
+        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartitionByRange(tasks, *table.cluster_by)
+    else:
+        rows = rows.repartitionByRange(*table.cluster_by)
+    return rows.sortWithinPartitions(*table.cluster_by)
+
+
+def _paths(manifest: Journal) -> _Paths:
+    return tuple(manifest.latest().get("paths", ()))
+
+
+def _paths_of_batch(manifest: Journal, batch: str) -> _Paths:
+    return tuple(path for path in _paths(manifest) if path.startswith(f"{_WRITE}{batch}."))
 
 
-def _paths(manifest: Journal) -> list[str]:
-    return manifest.latest().get("paths", [])
+def _write_folder(path: str) -> str:
+    return path.partition("/")[0]
 
 
 def _relative(file_uri: str) -> str:

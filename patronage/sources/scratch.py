@@ -1,6 +1,8 @@
 """Working space that every executor can reach and that survives the loss of any of them."""
 
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -26,6 +28,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Keep rows on the executors during a block. Lost ones are recomputed from their lineage."""
+    rows.persist()
+    try:
+        yield rows
+    finally:
+        rows.unpersist()
+
+
 def stored(table: Table, rows: DataFrame) -> DataFrame:
     """Write rows to scratch space with a table's declared schema and layout, and read them back."""
     lake = Lake(rows.sparkSession, scratch_folder(rows.sparkSession, "lake"))

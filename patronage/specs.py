@@ -1,22 +1,23 @@
 """Plain SQL statements of what the named queries return, for DuckDB.
 
-Each lies in a ``sql`` folder beside the query's code and shares none of its logic; the tests compare
-the two. A statement reads the archive's tables and other statements by name. To read another
-statement over different inputs it says ``{statement: input=substitute, ...}``.
+Each lies in a ``sql`` folder beside the query's code and shares none of its logic; the tests
+compare the two. A statement reads the archive's tables and other statements by name. To read
+another statement over different inputs it says ``{statement: input=substitute, ...}``.
 """
 
 import re
 from collections.abc import Mapping
 from pathlib import Path
 
-_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+STATEMENT_FILES = {path.stem: path for path in Path(__file__).parent.glob("*/sql/*.sql")}
+
 _TABLE = re.compile(r"\b(?:FROM|JOIN) (\w+)")
 _VARIANT = re.compile(r"\{(\w+):([^{}]*=[^{}]*)\}")
 
 
 def specification(name: str) -> str:
     """The named statement with everything it reads, ready to run over the archive's tables."""
-    return standalone(_FILES[name].read_text())
+    return standalone(STATEMENT_FILES[name].read_text())
 
 
 def standalone(statement: str, substitutes: Mapping[str, str] | None = None) -> str:
@@ -25,8 +26,8 @@ def standalone(statement: str, substitutes: Mapping[str, str] | None = None) ->
 
     def resolve(text: str) -> str:
         for name in _TABLE.findall(text):
-            if name in _FILES and name not in defined:
-                defined[name] = resolve(_FILES[name].read_text())
+            if name in STATEMENT_FILES and name not in defined:
+                defined[name] = resolve(STATEMENT_FILES[name].read_text())
         return _VARIANT.sub(_variant, text)
 
     body = resolve(statement)
@@ -36,4 +37,4 @@ def standalone(statement: str, substitutes: Mapping[str, str] | None = None) ->
 
 def _variant(match: re.Match) -> str:
     substitutes = dict(re.findall(r"(\w+)=(\w+)", match[2]))
-    return f"({standalone(_FILES[match[1]].read_text(), substitutes)})"
+    return f"({standalone(STATEMENT_FILES[match[1]].read_text(), substitutes)})"

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import StreamingQuery
 from patronage.functions.dates import utc_date
 from patronage.functions.parsing import parse_time
 from patronage.gold.churn import AT_RISK_DAYS
+from patronage.operators.keys import KeySet
 from patronage.sources.lake import Lake
 from patronage.streaming.runner import start_stream
 from patronage.tables import Table
@@ -44,7 +45,8 @@ def follow_lapses(
     )
 
     def update(customers: DataFrame, _batch: str) -> None:
-        lake.replace_keys(ALERTS, customers.select("user_id"), lapses(customers, at_risk_days))
+        touched = KeySet(customers.select("user_id"))
+        lake.replace_keys(ALERTS, touched, lapses(customers, at_risk_days))
 
     return start_stream(lake, "lapses", calendars, update, every)
 

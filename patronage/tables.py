@@ -56,7 +56,7 @@ class Table:
         return Table("quarantine", f"{self.layer}_{self.name}", columns)
 
     def change_log(self) -> "Table":
-        """The table that records each update of this one: every key's row before and after."""
+        """The table that records this one's latest update: every key's row before and after."""
         keys = {name: self.columns[name] for name in self.key}
         fields = (f"{name}: {kind}" for name, kind in self.columns.items() if name not in keys)
         row = f"struct<{', '.join(fields)}>"
