@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.silver.cleaning import clean_lines, clean_options
-from patronage.tables import BRONZE_CALENDAR, BRONZE_LINES, BRONZE_OPTIONS, Table
+from patronage.tables import BRONZE_LINES, BRONZE_OPTIONS, BRONZE_TABLES, Table
 
 STAMP = "20240701T030000"
 
@@ -89,7 +89,7 @@ def options_of(spark: SparkSession, *rows: Mapping) -> DataFrame:
 def write_source(folder: Path, lines=(), options=(), calendar=()) -> str:
     """Write an export of the source database."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table, rows in ((BRONZE_LINES, lines), (BRONZE_OPTIONS, options), (BRONZE_CALENDAR, calendar)):
+    for table, rows in zip(BRONZE_TABLES, (lines, options, calendar)):
         exported = arrow(table, rows).drop_columns("pulled_at")
         pq.write_table(exported, folder / f"source_{table.name}.parquet")
     return str(folder)
@@ -98,7 +98,7 @@ def write_source(folder: Path, lines=(), options=(), calendar=()) -> str:
 def write_archive(folder: Path, lines=(), options=(), calendar=(), marks=None) -> str:
     """Write an archive of pulls. ``marks`` maps table names to the JSON text of their marks."""
     folder.mkdir(parents=True, exist_ok=True)
-    for table, rows in ((BRONZE_LINES, lines), (BRONZE_OPTIONS, options), (BRONZE_CALENDAR, calendar)):
+    for table, rows in zip(BRONZE_TABLES, (lines, options, calendar)):
         pq.write_table(arrow(table, rows), folder / f"{table.name}.parquet")
     marks = marks or {}
     manifest = {"table_name": list(marks), "body": list(marks.values())}
@@ -114,6 +114,7 @@ def write_awkward_tables(folder: Path, seed: int = 1, orders: int = 700) -> str:
     days += [date(2024, 4, 28) + timedelta(n) for n in range(76) if chance.random() < 0.5]
     days += map(date.fromisoformat, ["2023-02-28", "2023-08-29", "2023-12-30", "2024-06-30"])
     users = [f"user{n}" for n in range(120)] + ["counter"] * 60
+    categories = ["Bowls", "Soups"]
     stamps = ["20230201T030000", "20240601T030000", "20240615T235959", STAMP]
 
     def mostly(usual, *rare):
@@ -139,7 +140,7 @@ def write_awkward_tables(folder: Path, seed: int = 1, orders: int = 700) -> str:
                 user_id=mostly(user, None, "", "USER1", "é" * 33, chance.choice(users)),
                 restaurant_id=mostly(restaurant, None, "", "1", "a/b=%2F *", "9" * 65),
                 creation_time_utc=time(mostly(day, day + timedelta(7), chance.choice(days))),
-                item_category=mostly(chance.choice(["Bowls", "Soups"]), None, "", "bowls", "季" * 22),
+                item_category=mostly(chance.choice(categories), None, "", "bowls", "季" * 22),
                 item_price=price(),
                 item_quantity=mostly(1, None, 0, -3, 500, 2**31),
                 is_loyalty=mostly(day > date(2023, 9, 1), True, False, None),

@@ -1,5 +1,7 @@
-"""Comparing a DataFrame with the result of a SQL statement in DuckDB."""
+"""Comparing results with each other, and with the result of a SQL statement in DuckDB."""
 
+from datetime import date
+from decimal import Decimal
 from pathlib import Path
 
 import duckdb
@@ -16,9 +18,20 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def assert_same_table(actual: DataFrame, expected: pa.Table) -> None:
+def values(rows: DataFrame, *columns: str) -> list:
+    """Some columns of all rows, sorted. Dates and decimals come as text, one column as such."""
+
+    def plain(value):
+        return str(value) if isinstance(value, date | Decimal) else value
+
+    table = _sorted(rows.select(*columns or "*"))
+    tuples = [tuple(map(plain, row.values())) for row in table.to_pylist()]
+    return [row[0] for row in tuples] if len(columns) == 1 else tuples
+
+
+def assert_same_table(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
     """Same column names, types and rows, in any order. Only doubles may differ, by rounding."""
-    got, wanted = _sorted(actual.toArrow()), _sorted(expected)
+    got, wanted = _sorted(actual), _sorted(expected)
     assert got.schema == wanted.schema, f"{got.schema}\nis not\n{wanted.schema}"
     assert got.num_rows == wanted.num_rows, f"{got.num_rows} rows, not {wanted.num_rows}"
     for name in got.column_names:
@@ -35,10 +48,11 @@ def _same_column(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> bool:
     return close and got.is_null().equals(wanted.is_null())
 
 
-def _sorted(table: pa.Table) -> pa.Table:
+def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
+    table = rows if isinstance(rows, pa.Table) else rows.toArrow()
     plain = pa.schema(
         (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
         for field in table.schema
     )
-    exact = [(field.name, "ascending") for field in plain if not pa.types.is_floating(field.type)]
-    return table.cast(plain).sort_by(exact)
+    exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
+    return table.cast(plain).sort_by([(field.name, "ascending") for field in exact_first])
