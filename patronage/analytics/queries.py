@@ -9,9 +9,25 @@ from pyspark.sql import functions as F
 from patronage.analytics import discounts, profiles, retention, sales, segments, sketches, value
 from patronage.dataset import Dataset
 from patronage.defaults import AS_OF, FIRST_MONTH_END, PERIOD_START
+from patronage.functions.money import WIDE_MONEY
 from patronage.gold import clv
 from patronage.sources.scratch import materialize, stored
-from patronage.tables import CHURN, RFM, SALES
+from patronage.tables import CHURN, CLV, LINE_KEY, RFM, SALES
+
+
+def line_option_revenue(spark: SparkSession, folder: str) -> DataFrame:
+    """What paid options and discounts together add to each line that has any."""
+    amounts = clv.option_revenue(Dataset.open(spark, folder).options)
+    return amounts.select(
+        *(F.col(name).cast("string") for name in LINE_KEY), F.col("option_revenue").cast(WIDE_MONEY)
+    )
+
+
+def customer_daily_spend(spark: SparkSession, folder: str) -> DataFrame:
+    """Each customer's spend, options included, and distinct orders on every day they ordered."""
+    data = Dataset.open(spark, folder)
+    days = clv.daily_spend(clv.priced_lines(data.lines, data.options))
+    return CLV.conform(days, days.columns)
 
 
 def clv_daily_dense(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:

@@ -101,24 +101,24 @@ def project_segments(moves: DataFrame, start: date, months: int = 12) -> DataFra
     origin, target = F.col("from_state"), F.col("to_state")
 
     def customers(condition: Column) -> Column:
-        return F.coalesce(F.sum(F.when(condition, F.col("customer_count"))), F.lit(0)).cast("double")
+        return F.coalesce(F.sum(F.when(condition, F.col("customer_count"))), F.lit(0.0))
 
     def chance(old: str, new: str) -> Column:
-        observed = F.try_divide(customers((origin == old) & (target == new)), customers(origin == old))
-        return F.coalesce(observed, F.lit(float(old == new)))
+        moved, all_from = customers((origin == old) & (target == new)), customers(origin == old)
+        return F.coalesce(F.try_divide(moved, all_from), F.lit(float(old == new)))
 
     def dot(left: Column, right: Column) -> Column:
-        return F.aggregate(F.zip_with(left, right, lambda a, b: a * b), F.lit(0.0), lambda a, b: a + b)
+        products = F.zip_with(left, right, lambda a, b: a * b)
+        return F.aggregate(products, F.lit(0.0), lambda a, b: a + b)
 
     def add_month(path: Column, _: Column) -> Column:
         latest = F.element_at(path, -1)
         return F.concat(path, F.array(F.transform("inflows", lambda row: dot(row, latest))))
 
     at_start = F.col("as_of_date") == start
-    chain = moves.agg(
-        F.array(*(customers(at_start & (target == state)) for state in STATES)).alias("today"),
-        F.array(*(F.array(*(chance(old, new) for old in STATES)) for new in STATES)).alias("inflows"),
-    )
+    today = F.array(*(customers(at_start & (target == state)) for state in STATES))
+    inflows = F.array(*(F.array(*(chance(old, new) for old in STATES)) for new in STATES))
+    chain = moves.agg(today.alias("today"), inflows.alias("inflows"))
     beginning = F.array("today").cast("array<array<double>>")
     path = F.aggregate(F.array_repeat(F.lit(0), months), beginning, add_month)
     by_state = F.map_from_arrays(F.lit(list(STATES)), "amounts")

@@ -79,7 +79,7 @@ def deciles(values: DataFrame) -> DataFrame:
 
 
 def cohort_curves(history: DataFrame, as_of: date) -> DataFrame:
-    """For each month's first-time customers: how many order, and what they spend, month by month."""
+    """For each month's first-time customers: how many order and what they spend, month by month."""
     cohort = month_start(F.date_sub("snapshot_date", "days_since_first_order"))
     offset = month_number("snapshot_date") - month_number(cohort)
     active = (

@@ -12,10 +12,10 @@ from pathlib import Path
 from pyspark.sql import DataFrame
 
 from patronage.dataset import Dataset
-from patronage.gold.jobs import build_gold_table
+from patronage.gold.jobs import build_gold
 from patronage.models.jobs import PREDICTORS, score_model, train_model
 from patronage.plans.extract import STANDARD_EXTRACTS, Extract, extract_tables
-from patronage.plans.load import load_report, load_table
+from patronage.plans.load import load_report, load_tables
 from patronage.plans.nightly import run_night
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
 from patronage.registry import named_queries
@@ -60,6 +60,13 @@ def query(args: Namespace) -> None:
     _emit(args, function(build_session(), args.data, **options))
 
 
+def sql(args: Namespace) -> None:
+    """Run a Spark SQL statement over the stored tables of a lake."""
+    lake = _lake(args)
+    Dataset(lake).register_views()
+    _emit(args, lake.spark.sql(args.statement))
+
+
 def adopt(args: Namespace) -> None:
     """Start a lake from an archive of earlier pulls."""
     adopt_archive(_lake(args), args.data)
@@ -93,18 +100,15 @@ def silver(args: Namespace) -> None:
 
 def gold(args: Namespace) -> None:
     """Rebuild Gold tables from Silver."""
-    lake = _lake(args)
-    for table in GOLD_TABLES:
-        if not args.only or table.name in args.only:
-            build_gold_table(lake, table, args.as_of)
+    tables = [table for table in GOLD_TABLES if not args.only or table.name in args.only]
+    build_gold(_lake(args), args.as_of, tables)
 
 
 def load(args: Namespace) -> None:
     """Load the Gold tables into the warehouse."""
     lake = _lake(args)
     warehouse = _warehouse(args, lake)
-    for table in GOLD_TABLES:
-        load_table(lake, warehouse, table)
+    load_tables(lake, warehouse)
     load_report(lake, warehouse).show(truncate=False)
 
 
@@ -159,6 +163,7 @@ def _parser() -> ArgumentParser:
     json_file = {"type": _read_json, "default": {}, "metavar": "FILE"}
     options = {
         "name": {"choices": list(named_queries()), "metavar": "NAME"},
+        "statement": {"help": "such as 'SELECT * FROM location_performance'"},
         "model": {"choices": list(PREDICTORS)},
         "table": {"choices": list(_BRONZE)},
         "--lake": {"required": True, "help": "the lake's base folder"},
@@ -183,6 +188,7 @@ def _parser() -> ArgumentParser:
     commands = {
         "list": (list_queries,),
         "query": (query, "name", "--data", "--date", "--output"),
+        "sql": (sql, "statement", "--lake", "--output"),
         "adopt": (adopt, "--lake", "--data"),
         "nightly": (nightly, "--lake", *pull, "--as-of", *target, "--incremental"),
         "extract": (extract, "--lake", *pull),

@@ -23,8 +23,8 @@ _CLEANING_COLUMNS = ("pulled_at", "item_price", "item_quantity")
 class Dataset:
     """Read access to a lake. A table that no job has stored is derived from the layer below.
 
-    With ``rescanned``, derived Silver tables are written to scratch space first, which pays off
-    for a caller that runs several actions on them.
+    With ``rescanned``, derived Silver lines are written to scratch space first, which pays off for
+    a caller that runs several actions on them.
     """
 
     def __init__(self, lake: Lake, as_of: date = AS_OF, rescanned: bool = False):
@@ -45,7 +45,9 @@ class Dataset:
 
     @cached_property
     def lines(self) -> DataFrame:
-        return self._silver(LINES)
+        lines = self._silver(LINES)
+        is_derived = not self.lake.exists(LINES.silver)
+        return materialize(lines) if self._rescanned and is_derived else lines
 
     @cached_property
     def options(self) -> DataFrame:
@@ -98,8 +100,21 @@ class Dataset:
                 return comparisons.discount_effectiveness(self.lines, self.options)
         raise ValueError(f"{table.name} is not a Gold table")
 
+    def register_views(self) -> list[str]:
+        """Make Bronze and the stored Silver and Gold tables available to ``spark.sql``.
+
+        Gold tables go by their own names, the others by names such as ``silver_order_items``.
+        """
+        views = {f"bronze_{table.name}": self.bronze(table) for table in tables.BRONZE_TABLES}
+        for table in (LINES.silver, OPTIONS.silver, *tables.GOLD_TABLES):
+            if self.lake.exists(table):
+                name = f"{table.layer}_{table.name}".removeprefix("gold_")
+                views[name] = self.lake.read(table)
+        for name, rows in views.items():
+            rows.createOrReplaceTempView(name)
+        return list(views)
+
     def _silver(self, feed: Feed) -> DataFrame:
-        if self.lake.exists(feed.silver):
-            return self.lake.read(feed.silver).drop(*_CLEANING_COLUMNS)
-        cleaned = feed.clean(self.bronze(feed.bronze)).drop(*_CLEANING_COLUMNS)
-        return materialize(cleaned) if self._rescanned else cleaned
+        is_stored = self.lake.exists(feed.silver)
+        rows = self.lake.read(feed.silver) if is_stored else feed.clean(self.bronze(feed.bronze))
+        return rows.drop(*_CLEANING_COLUMNS)

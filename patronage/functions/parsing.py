@@ -6,11 +6,13 @@ from pyspark.sql import functions as F
 # Spark's own casts also accept "2024", "1e3" or a zone offset; these patterns do not.
 _TIME = r"^ *(?!0000)\d{4}-\d\d-\d\d[T ]\d\d:\d\d:\d\d(?:\.\d{1,6})?Z? *\z"
 _PRICE = r"^ *[+-]?\d+(?:\.\d+)? *\z"
+# Looking a zone up costs more than the rest of the cast, so a session in UTC is spared it.
+_UTC_SUFFIX = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
 
 
 def parse_time(text: Column) -> Column:
     """Read ``yyyy-MM-dd HH:mm:ss`` as UTC, with an optional ``T``, fraction and ``Z``."""
-    zoned = F.when(text.contains("Z"), text).otherwise(F.concat(F.rtrim(text), F.lit("Z")))
+    zoned = F.concat(F.rtrim(text, F.lit("Z ")), F.expr(_UTC_SUFFIX))
     return F.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
 
 

@@ -22,7 +22,8 @@ def loyalty_members(lines: DataFrame) -> DataFrame:
 
 def loyalty_comparison(lines: DataFrame, values: DataFrame) -> DataFrame:
     """Mean spend, repeat orders and mean lifetime value in and outside the loyalty programme."""
-    members = loyalty_members(lines).join(values.select("user_id", "clv_to_date"), "user_id", "left")
+    current = values.select("user_id", "clv_to_date")
+    members = loyalty_members(lines).join(current, "user_id", "left")
     groups = members.groupBy("is_loyalty").agg(
         rounded_mean("spend").alias("avg_spend"),
         (F.sum("orders") - F.count("*")).alias("repeat_orders"),

@@ -1,51 +1,75 @@
-"""The job that writes a Gold table, and accounts for the lines that the table cannot hold."""
+"""Jobs that write the Gold tables, and account for the lines that those cannot hold."""
 
+from collections.abc import Collection
 from datetime import UTC, date, datetime
-from functools import partial, reduce
-from operator import or_
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.dataset import Dataset
+from patronage.quality.constraints import any_null
 from patronage.session import concurrently
 from patronage.sources.lake import Lake
-from patronage.tables import CHURN, CLV, LINE_KEY, LOCATIONS, LOYALTY, RFM, SILVER_LINES, Table
-
-# The columns without which a line cannot be attributed to any row of a table.
-ATTRIBUTED_BY = {
-    CLV: ("user_id",),
-    RFM: ("user_id",),
-    CHURN: ("user_id",),
-    LOYALTY: ("user_id", "is_loyalty"),
-    LOCATIONS: ("restaurant_id",),
+from patronage.tables import CHURN, CLV, GOLD_TABLES, LOCATIONS, LOYALTY, RFM, Table
+
+# For each column, the tables in which a line without it cannot be attributed to any row.
+NEEDED_BY = {
+    "user_id": (CLV, RFM, CHURN, LOYALTY),
+    "is_loyalty": (LOYALTY,),
+    "restaurant_id": (LOCATIONS,),
 }
 
+SET_ASIDE = Table(
+    "quarantine",
+    "unattributed_lines",
+    {
+        "order_id": "string",
+        "lineitem_id": "string",
+        "missing": "string",
+        "order_date": "date",
+        "line_revenue": "decimal(21,2)",
+    },
+    key=("order_id", "lineitem_id", "missing"),
+)
 
-def build_gold_table(lake: Lake, table: Table, as_of: date) -> None:
-    """Replace one Gold table. Rows get the time of this load if the table has ``insert_date``."""
-    data = Dataset(lake, as_of, rescanned=table in ATTRIBUTED_BY)
-    writes = [lambda: lake.replace(table, with_load_time(data.derive(table)))]
-    if table in ATTRIBUTED_BY:
-        left_out = unattributed_lines(data.lines, ATTRIBUTED_BY[table])
-        writes.append(partial(lake.replace, set_aside(table), left_out))
+
+def build_gold(lake: Lake, as_of: date, tables: Collection[Table] = GOLD_TABLES) -> None:
+    """Replace Gold tables side by side, and list the lines that they leave out."""
+    leaves_out_lines = any(table in tables for needing in NEEDED_BY.values() for table in needing)
+    data = Dataset(lake, as_of, rescanned=leaves_out_lines or len(tables) > 1)
+    # Opened before the writes start, so that lines which have to be derived are derived once.
+    lines = data.lines
+
+    def store_in_order(chain: Collection[Table]) -> None:
+        for table in chain:
+            if table in tables:
+                store_gold_table(data, table)
+
+    # The loyalty comparison reads the lifetime value table; the others depend on Silver alone.
+    chains = [(CLV, LOYALTY), *((table,) for table in tables if table not in (CLV, LOYALTY))]
+    writes = [partial(store_in_order, chain) for chain in chains]
+    if leaves_out_lines:
+        writes.append(partial(set_aside_lines, lake, lines))
     concurrently(lake.spark, writes)
 
 
+def store_gold_table(data: Dataset, table: Table) -> None:
+    """Replace one Gold table. Rows get the time of this load if the table has ``insert_date``."""
+    data.lake.replace(table, with_load_time(data.derive(table)))
+
+
+def set_aside_lines(lake: Lake, lines: DataFrame) -> None:
+    """Replace the list of the lines that some Gold table has to leave out."""
+    lake.replace(SET_ASIDE, lines_to_set_aside(lines))
+
+
 def with_load_time(rows: DataFrame) -> DataFrame:
     """Stamp rows with one ``insert_date``, the same even for tasks that have to run again."""
     return rows.withColumn("insert_date", F.lit(datetime.now(UTC)))
 
 
-def unattributed_lines(lines: DataFrame, columns: tuple[str, ...]) -> DataFrame:
-    """The lines that lack one of the columns; ``reason`` names the first that is missing."""
-    missing = {name: F.col(name).isNull() for name in columns}
-    reasons = (F.when(is_missing, f"missing_{name}") for name, is_missing in missing.items())
-    return lines.where(reduce(or_, missing.values())).withColumn("reason", F.coalesce(*reasons))
-
-
-def set_aside(table: Table) -> Table:
-    """Where the lines that a Gold table leaves out are listed."""
-    kept = (*LINE_KEY, "order_date", "line_revenue")
-    columns = {name: SILVER_LINES.columns[name] for name in kept} | {"reason": "string"}
-    return Table("quarantine", f"lines_outside_{table.name}", columns)
+def lines_to_set_aside(lines: DataFrame) -> DataFrame:
+    """One row per line and ``missing`` column that a Gold table groups by."""
+    gaps = F.array_compact(F.array(*(F.when(F.isnull(name), name) for name in NEEDED_BY)))
+    return lines.where(any_null(list(NEEDED_BY))).withColumn("missing", F.explode(gaps))

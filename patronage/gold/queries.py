@@ -5,7 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.defaults import AS_OF
-from patronage.gold.jobs import build_gold_table
+from patronage.gold.jobs import build_gold
 from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import sandbox
 from patronage.sources.lake import Lake
@@ -37,9 +37,8 @@ def sales_trends_daily(spark: SparkSession, folder: str) -> DataFrame:
 def loyalty_program_comparison(spark: SparkSession, folder: str) -> DataFrame:
     """Spend, repeat orders and lifetime value inside and outside the loyalty programme."""
     lake = sandbox(spark, folder)
-    rebuild_silver(lake)
-    build_gold_table(lake, CLV, AS_OF)
-    return _built(lake, LOYALTY)
+    build_gold(lake, AS_OF, [CLV, LOYALTY])
+    return lake.read(LOYALTY)
 
 
 def location_performance(spark: SparkSession, folder: str) -> DataFrame:
@@ -53,5 +52,5 @@ def discount_effectiveness(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _built(lake: Lake, table: Table, as_of: date = AS_OF) -> DataFrame:
-    build_gold_table(lake, table, as_of)
+    build_gold(lake, as_of, [table])
     return lake.read(table)

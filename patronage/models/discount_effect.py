@@ -63,12 +63,13 @@ def discount_effect(lines: DataFrame, orders: DataFrame) -> DataFrame:
 
     # Listed in the order of the cube's grouping ids.
     levels = F.lit(["segment_restaurant", "segment", "restaurant", "chain"])
+    raw_difference = F.avg(F.when(discounted, spend)) - F.avg(F.when(~discounted, spend))
     estimates = centred.cube(*cell).agg(
         levels[F.grouping_id().cast("int")].alias("level"),
         F.count("*").alias("order_count"),
         F.count_if(discounted).alias("discounted_orders"),
         F.avg(F.when(discounted, F.col("discount"))).alias("avg_discount"),
-        (F.avg(F.when(discounted, spend)) - F.avg(F.when(~discounted, spend))).alias("raw_difference"),
+        raw_difference.alias("raw_difference"),
         *_slope(F.col("x"), F.col("y"), "extra_spend"),
         *_slope(F.col("basket_x"), F.col("basket_y"), "extra_spend_same_basket"),
     )
@@ -134,6 +135,8 @@ def _customer_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
     )
     segments = month_end_segments(lines).select("user_id", "as_of_date", "segment")
     unsegmented = F.when(F.col("first_day") <= F.col("as_of_date"), LAPSED).otherwise(NOT_YET)
-    return habits.join(segments, ["user_id", "as_of_date"], "left").select(
-        "user_id", "order_date", F.coalesce("segment", unsegmented).alias("segment"), *_BEFORE_ORDER[:-1]
+    return (
+        habits.join(segments, ["user_id", "as_of_date"], "left")
+        .withColumn("segment", F.coalesce("segment", unsegmented))
+        .drop("as_of_date", "first_day")
     )

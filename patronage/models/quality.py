@@ -19,7 +19,7 @@ def quality_table(model: str) -> Table:
 def squared_errors(rows: DataFrame, actual: Column, predictors: Mapping[str, Column]) -> DataFrame:
     """The mean squared error of each predictor, and that of the best constant."""
     actual = actual.cast("double")
-    errors = {name: F.avg((guess.cast("double") - actual) ** 2) for name, guess in predictors.items()}
+    errors = {name: F.avg((guess - actual) ** 2) for name, guess in predictors.items()}
     errors["best_constant"] = F.var_pop(actual)
     return (
         rows.agg(*(error.alias(name) for name, error in errors.items()))

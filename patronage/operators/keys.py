@@ -2,49 +2,72 @@
 
 import re
 from collections.abc import Iterable, Sequence
-from functools import reduce
+from datetime import date
+from functools import cached_property, reduce
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.functions.dates import is_among
+
 # What a row costs in a broadcast hash table beyond the bytes of its values.
 _ROW_OVERHEAD_BYTES = 64
 
 
+class _Extent(NamedTuple):
+    covers: Column
+    is_small: bool
+
+
 class KeySet:
-    """Keys to filter tables by, measured once so that each filter reads and shuffles little.
+    """Keys to filter tables by, measured on first use so that each filter reads and moves little.
 
-    The range of the first key column is pushed into the scan, so a table that is clustered by that
-    column is read only where the keys lie. The keys are broadcast if their measured size allows,
-    and joined by shuffle if not. They are evaluated for every use and should be cheap to read.
+    The first key column's days, or else its range, are pushed into the scan, so a table that is
+    clustered by that column is read only where the keys lie. The keys are broadcast if their
+    measured size allows, and joined by shuffle if not. They are evaluated for every use and should
+    be cheap to read.
     """
 
     def __init__(self, keys: DataFrame):
-        lead, kind = F.col(keys.columns[0]), keys.schema[0].dataType
-        low, high, has_null, rows, text_bytes = keys.agg(
-            # As text, which no time zone or calendar of the Python side can shift.
-            F.min(lead).cast("string"),
-            F.max(lead).cast("string"),
-            F.bool_or(lead.isNull()),
-            F.count("*"),
-            F.sum(F.octet_length(F.concat_ws("", *keys.columns))),
-        ).first()
-        in_range = lead.between(F.lit(low).cast(kind), F.lit(high).cast(kind))
-        self._in_range = in_range | lead.isNull() if has_null else in_range
-        self._is_small = fits_broadcast(keys.sparkSession, rows, text_bytes or 0)
-        self._keys = F.broadcast(keys) if self._is_small else keys
+        self._keys = keys
 
     def matching(self, rows: DataFrame) -> DataFrame:
         """The rows that equal one of the keys in all key columns."""
-        return join_on_key(rows.where(self._in_range), self._keys, self._keys.columns, "left_semi")
+        return self._join(rows.where(self._extent.covers), "left_semi")
 
     def others(self, rows: DataFrame) -> DataFrame:
         """The rows that match no key."""
-        return join_on_key(rows, self._keys, self._keys.columns, "left_anti")
+        return self._join(rows, "left_anti")
 
     def candidates(self, rows: DataFrame) -> DataFrame:
         """The matching rows and perhaps more: what can be left out without a shuffle is."""
-        return self.matching(rows) if self._is_small else rows.where(self._in_range)
+        return self.matching(rows) if self._extent.is_small else rows.where(self._extent.covers)
+
+    def _join(self, rows: DataFrame, how: str) -> DataFrame:
+        keys = F.broadcast(self._keys) if self._extent.is_small else self._keys
+        return join_on_key(rows, keys, self._keys.columns, how)
+
+    @cached_property
+    def _extent(self) -> _Extent:
+        keys = self._keys
+        name, kind = keys.dtypes[0]
+        lead, is_day = F.col(name), kind == "date"
+        # One till with a reset clock would stretch a range of days over the whole table.
+        landmarks = F.collect_set(lead) if is_day else F.array(F.min(lead), F.max(lead))
+        found, has_null, rows, text_bytes = keys.agg(
+            # As text, which no time zone or calendar of the Python side can shift.
+            landmarks.cast("array<string>"),
+            F.bool_or(lead.isNull()),
+            F.count("*"),
+            F.sum(F.octet_length(F.concat_ws("", *keys.columns))),
+        ).first()
+        if is_day:
+            covers = is_among(name, map(date.fromisoformat, found))
+        else:
+            covers = lead.between(*(F.lit(bound).cast(kind) for bound in found))
+        is_small = fits_broadcast(keys.sparkSession, rows, text_bytes or 0)
+        return _Extent(covers | lead.isNull() if has_null else covers, is_small)
 
 
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:

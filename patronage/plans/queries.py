@@ -16,20 +16,20 @@ from pyspark.sql import functions as F
 
 from patronage.dataset import Dataset
 from patronage.defaults import AS_OF, FIRST_PULL, FIRST_PULL_AS_OF, SECOND_PULL
-from patronage.gold.jobs import build_gold_table
+from patronage.gold.jobs import build_gold, store_gold_table
 from patronage.operators.keys import union_all
 from patronage.operators.versions import compare_versions, differs
 from patronage.plans.catalog import CATALOG, catalog_bronze
 from patronage.plans.extract import LINES_EXTRACT, STANDARD_EXTRACTS, extract_tables, stored_pull
 from patronage.plans.incremental import reload_sales_months, restate_values
-from patronage.plans.load import CONTROL_COLUMNS, load_report, load_table
+from patronage.plans.load import CONTROL_COLUMNS, load_report, load_tables
 from patronage.plans.nightly import run_night
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
-from patronage.session import concurrently
 from patronage.silver.cleaning import LINES, clean_lines, narrow_to_lines
 from patronage.silver.jobs import merge_source, rebuild_silver
 from patronage.sources.bronze import read_bronze, read_mark, sandbox
 from patronage.sources.database import FileSource
+from patronage.sources.scratch import materialize
 from patronage.sources.warehouse import ParquetWarehouse
 from patronage.tables import (
     BRONZE_LINES,
@@ -119,8 +119,10 @@ def clv_snapshot_append(
     lake = sandbox(spark, folder)
     data, start = Dataset(lake, rescanned=True), as_of - timedelta(nights)
     start_snapshots(lake, data.lines, data.options, start)
+    lines = materialize(data.lines.where(F.col("order_date") > start))
+    options = materialize(narrow_to_lines(data.options, lines))
     for day in [*(start + timedelta(n + 1) for n in range(nights)), as_of]:
-        append_snapshot(lake, data.lines, data.options, day)
+        append_snapshot(lake, lines, options, day)
     return lake.read(SNAPSHOTS).where(F.col("snapshot_date") > start).drop("carried_value")
 
 
@@ -130,7 +132,7 @@ def clv_incremental_update(
     """The lifetime value rows that are inserted, updated or deleted by merging in the source."""
     lake = sandbox(spark, folder)
     rebuild_silver(lake)
-    build_gold_table(lake, CLV, AS_OF)
+    store_gold_table(Dataset(lake), CLV)
     changed = restate_values(lake, merge_source(lake, FileSource(folder), pulled_at), pulled_at)
     amounts = ["daily_spend", "cumulative_spend", "order_count_to_date", "days_since_first_order"]
     return changed.where(differs(amounts)).select(
@@ -142,7 +144,7 @@ def sales_month_reload(spark: SparkSession, folder: str, pulled_at: str = FIRST_
     """The stored sales table after reloading only the months that the source's lines touch."""
     lake = sandbox(spark, folder)
     rebuild_silver(lake, [LINES])
-    build_gold_table(lake, SALES, AS_OF)
+    store_gold_table(Dataset(lake), SALES)
     changes = merge_source(lake, FileSource(folder), pulled_at, [LINES])
     reload_sales_months(lake, changes[LINES], Dataset(lake).calendar)
     return lake.read(SALES)
@@ -152,14 +154,9 @@ def warehouse_full_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF
     """Stored and rejected rows of the six summary tables after loading the warehouse twice."""
     lake = sandbox(spark, folder)
     warehouse = ParquetWarehouse(lake)
-    rebuild_silver(lake)
-
-    def refresh_twice(table: Table) -> None:
-        build_gold_table(lake, table, as_of)
-        for _ in range(2):
-            load_table(lake, warehouse, table)
-
-    concurrently(spark, [partial(refresh_twice, table) for table in SUMMARY_TABLES])
+    build_gold(lake, as_of, SUMMARY_TABLES)
+    for _ in range(2):
+        load_tables(lake, warehouse, SUMMARY_TABLES)
     controls = {table: CONTROL_COLUMNS[table] for table in SUMMARY_TABLES}
     return load_report(lake, warehouse, controls | {LOYALTY: "repeat_orders"})
 

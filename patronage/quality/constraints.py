@@ -42,12 +42,12 @@ def duplicate_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
 
 def require_unique_keys(contents: Mapping[Table, DataFrame]) -> None:
     """Raise unless every table's key is unique."""
-    counts = union_all(
-        duplicate_keys(rows, table.key).agg(F.lit(table.name).alias("name"), F.count("*").alias("n"))
+    repeated = union_all(
+        duplicate_keys(rows, table.key).select(F.lit(table.name).alias("table_name"))
         for table, rows in contents.items()
     )
-    if broken := counts.where(F.col("n") > 0).collect():
-        raise ConstraintError("; ".join(f"{name} repeats {n} keys" for name, n in broken))
+    if broken := sorted(repeated.groupBy("table_name").count().collect()):
+        raise ConstraintError("; ".join(f"{name} repeats {keys} keys" for name, keys in broken))
 
 
 def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:

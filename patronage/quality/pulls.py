@@ -90,7 +90,8 @@ def repeated_lines(raw: DataFrame) -> DataFrame:
 def late_arrivals(raw: DataFrame) -> DataFrame:
     """Per pull, the new lines that lay at or behind the mark, which a strict mark would lose."""
     time = F.col("creation_time_utc")
-    timed = materialize(type_lines(raw).where(time.isNotNull()).select(*LINE_KEY, "pulled_at", time))
+    typed = materialize(type_lines(raw).select(*LINE_KEY, "pulled_at", time))
+    timed = typed.where(time.isNotNull())
     earlier_pulls = Window.orderBy("pulled_at").rowsBetween(Window.unboundedPreceding, -1)
     # One row per nightly pull, however large the pulls are.
     marks = materialize(

@@ -5,8 +5,9 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.dataset import Dataset
+from patronage.gold.jobs import SET_ASIDE, lines_to_set_aside
 from patronage.operators.keys import union_all
-from patronage.quality import constraints, pulls, revenue
+from patronage.quality import constraints, labels, pulls, revenue
 from patronage.session import concurrently
 from patronage.silver.cleaning import FEEDS, Feed
 from patronage.sources.scratch import stored
@@ -62,6 +63,16 @@ def revenue_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
     return revenue.reconciliation(data.lines, data.options, gold)
 
 
+def unattributed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines that some Gold table leaves out for want of a customer, loyalty flag or restaurant."""
+    return SET_ASIDE.conform(lines_to_set_aside(Dataset.open(spark, folder).lines))
+
+
+def label_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Spellings of one customer, restaurant or category that Gold counts as different ones."""
+    return labels.label_variants(Dataset.open(spark, folder).lines)
+
+
 def orphan_options(spark: SparkSession, folder: str) -> DataFrame:
     """Options without an order line, whose amounts no customer is credited with."""
     data = Dataset.open(spark, folder)

@@ -59,18 +59,22 @@ def merge_batch(
     again, after a failure at any point, applies and returns the same changes, so the tables that
     depend on Silver still learn what they have to recompute.
     """
-    table = feed.silver
+    table, log = feed.silver, feed.silver.change_log()
+    is_repeat = lake.read_batch(log, batch) is not None
 
     def log_changes() -> None:
-        stored = narrow_to_lines(lake.read(table), table.conform(raw, LINE_KEY))
+        stored = lake.read(table)
+        if lake.exists(table):
+            stored = narrow_to_lines(stored, table.conform(raw, LINE_KEY))
         incoming = table.conform(feed.clean(raw))
         changes = compare_versions(stored, incoming, table.key, ignore=["pulled_at"])
-        accepted = changes if in_order else changes.where(outranks(feed.precedence))
-        lake.replace(table.change_log(), accepted, batch)
+        lake.replace(log, changes if in_order else changes.where(outranks(feed.precedence)), batch)
 
     quarantine = partial(lake.append, feed.bronze.quarantine(), feed.rejected(raw), batch)
-    concurrently(lake.spark, [log_changes, quarantine])
-    logged = lake.read_batch(table.change_log(), batch)
-    keys = KeySet(logged.select(*table.key))
+    concurrently(lake.spark, [quarantine] if is_repeat else [log_changes, quarantine])
+    logged = lake.read_batch(log, batch)
+    # Most of a batch is new and displaces nothing, unless an earlier attempt has stored it.
+    displacing = logged if is_repeat else logged.where(F.col("change") != "inserted")
+    keys = KeySet(displacing.select(*table.key))
     lake.replace_keys(table, keys, logged.select(*table.key, "after.*"))
     return logged

@@ -16,7 +16,7 @@ from patronage.sources.lake import Lake
 from patronage.sources.scratch import scratch_folder
 from patronage.tables import Table
 
-# The form of a pull's stamp, the mark of a table that was never pulled, and the stored mark's field.
+# The form of a pull's stamp, the mark of a table never pulled before, and a stored mark's field.
 STAMP_FORMAT = "%Y%m%dT%H%M%S"
 FIRST_MARK = datetime(2020, 1, 1, tzinfo=UTC)
 MARK_FIELD = "last_watermark"

@@ -11,6 +11,7 @@ from patronage.functions.parsing import parse_time
 from patronage.gold.churn import AT_RISK_DAYS
 from patronage.operators.keys import KeySet
 from patronage.sources.lake import Lake
+from patronage.sources.scratch import cached
 from patronage.streaming.runner import start_stream
 from patronage.tables import Table
 
@@ -45,8 +46,10 @@ def follow_lapses(
     )
 
     def update(customers: DataFrame, _batch: str) -> None:
-        touched = KeySet(customers.select("user_id"))
-        lake.replace_keys(ALERTS, touched, lapses(customers, at_risk_days))
+        # Read more than once, and each reading would load and commit the state again.
+        with cached(customers):
+            touched = KeySet(customers.select("user_id"))
+            lake.replace_keys(ALERTS, touched, lapses(customers, at_risk_days))
 
     return start_stream(lake, "lapses", calendars, update, every)
 

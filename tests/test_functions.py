@@ -3,6 +3,7 @@
 from datetime import UTC, date, datetime
 from decimal import ROUND_HALF_UP, Decimal, localcontext
 
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
@@ -17,7 +18,8 @@ TIMES = {
     "2023-03-08 11:03:32": "2023-03-08 11:03:32",
     "  2023-03-08T11:03:32.000001 ": "2023-03-08 11:03:32.000001",
     "2024-02-29 23:59:59Z ": "2024-02-29 23:59:59",
-    # The session's own zone skips this hour.
+    "2024-07-01 12:00:00": "2024-07-01 12:00:00",
+    # Clocks in Los Angeles skip this hour.
     "2024-03-10 02:30:00": "2024-03-10 02:30:00",
     "0001-01-01 00:00:00": "0001-01-01 00:00:00",
 }
@@ -53,7 +55,9 @@ def parsed(spark, texts, parse) -> dict:
     return dict(values(rows.withColumn("value", parse(F.col("text")))))
 
 
-def test_times_are_read_strictly_and_as_utc(spark):
+@pytest.mark.parametrize("zone", ["UTC", "Europe/London", "America/Los_Angeles"])
+def test_times_are_read_strictly_and_as_utc(spark, configure, zone):
+    configure("spark.sql.session.timeZone", zone)
     expected = TIMES | dict.fromkeys(UNREADABLE_TIMES)
     assert parsed(spark, expected, parse_time) == expected
 

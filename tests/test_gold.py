@@ -9,7 +9,7 @@ from patronage.dataset import Dataset
 from patronage.gold import clv
 from patronage.gold.churn import churn_indicators
 from patronage.gold.comparisons import discount_effectiveness, loyalty_comparison
-from patronage.gold.jobs import build_gold_table, set_aside
+from patronage.gold.jobs import SET_ASIDE, build_gold
 from patronage.gold.rfm import RfmRules, rfm_segments, with_segment
 from patronage.gold.sales import location_performance, sales_trends
 from patronage.silver.cleaning import clean_calendar
@@ -202,13 +202,13 @@ def test_jobs_partition_and_stamp_their_tables_and_list_what_they_leave_out(spar
     rows = [line(), line(user_id=None, order_id=1), line(is_loyalty=None, order_id=2)]
     lake.append(BRONZE_LINES, frame(spark, BRONZE_LINES, rows), "pull")
     started = datetime.now(UTC).replace(tzinfo=None)
-    for table in (CLV, LOYALTY, SALES):
-        build_gold_table(lake, table, AS_OF)
+    build_gold(lake, AS_OF, [SALES, LOYALTY, CLV])
     [stamp] = values(lake.read(CLV), "insert_date")
     assert started <= datetime.fromisoformat(stamp) <= datetime.now(UTC).replace(tzinfo=None)
     assert all("/snapshot_date=2024-06-01/" in file for file in lake.read(CLV).inputFiles())
     assert values(lake.read(SALES), "year", "total_revenue") == [(None, "30.00")]
-    assert values(lake.read(set_aside(LOYALTY)), "order_id", "reason") == [
-        ("1", "missing_user_id"),
-        ("2", "missing_is_loyalty"),
+    assert values(lake.read(LOYALTY), "avg_spend", "avg_clv") == [("10.00", "20.00")]
+    assert values(lake.read(SET_ASIDE), "order_id", "missing") == [
+        ("1", "user_id"),
+        ("2", "is_loyalty"),
     ]
