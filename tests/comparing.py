@@ -9,6 +9,8 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from patronage.specs import standalone
+
 
 def run_sql(statement: str, folder: str) -> pa.Table:
     """Run a statement with every Parquet table of the folder as a view."""
@@ -18,13 +20,18 @@ def run_sql(statement: str, folder: str) -> pa.Table:
         return pa.table(database.sql(statement))
 
 
-def values(rows: DataFrame, *columns: str) -> list:
+def fetch(statement: str, folder: str) -> list[tuple]:
+    """The rows of a statement that may read the library's statements by name."""
+    return [tuple(row.values()) for row in run_sql(standalone(statement), folder).to_pylist()]
+
+
+def values(rows: DataFrame | pa.Table, *columns: str) -> list:
     """Some columns of all rows, sorted. Dates and decimals come as text, one column as such."""
 
     def plain(value):
         return str(value) if isinstance(value, date | Decimal) else value
 
-    table = _sorted(rows.select(*columns or "*"))
+    table = _sorted(rows.select(list(columns)) if columns else rows)
     tuples = [tuple(map(plain, row.values())) for row in table.to_pylist()]
     return [row[0] for row in tuples] if len(columns) == 1 else tuples
 
