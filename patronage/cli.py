@@ -25,7 +25,7 @@ from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import STAMP_FORMAT, adopt_archive, checked_stamp, stream_bronze
 from patronage.sources.database import FileSource, JdbcSource, Source
 from patronage.sources.lake import Lake
-from patronage.sources.warehouse import JdbcWarehouse, ParquetWarehouse, Warehouse
+from patronage.sources.warehouse import CatalogWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
 from patronage.streaming.alerts import follow_lapses, raised_alerts
 from patronage.streaming.ingest import ingest_available
 from patronage.streaming.orders import follow_orders
@@ -172,7 +172,7 @@ def _parser() -> ArgumentParser:
         "--inbox": {"required": True, "help": "the folder where files arrive"},
         "--source": {"required": True, "help": "a JDBC URL, or a folder of exported tables"},
         "--source-options": {**json_file, "help": "JSON with JDBC options such as the password"},
-        "--warehouse": {"help": "a JDBC URL (default: Parquet tables in the lake)"},
+        "--warehouse": {"help": "a JDBC URL or a database of Spark's catalog (default: the lake)"},
         "--warehouse-options": {**json_file, "help": "JSON with JDBC options such as the password"},
         "--pulled-at": {"type": checked_stamp, "default": now.strftime(STAMP_FORMAT)},
         "--as-of": {**day, "default": now.date(), "help": "default: today in UTC"},
@@ -232,9 +232,11 @@ def _source(args: Namespace) -> Source:
 
 
 def _warehouse(args: Namespace, lake: Lake) -> Warehouse:
-    if args.warehouse:
+    if not args.warehouse:
+        return ParquetWarehouse(lake)
+    if args.warehouse.startswith("jdbc:"):
         return JdbcWarehouse(lake.spark, args.warehouse, args.warehouse_options)
-    return ParquetWarehouse(lake)
+    return CatalogWarehouse(lake, args.warehouse)
 
 
 def _extracts(args: Namespace) -> list[Extract]:

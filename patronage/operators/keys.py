@@ -40,10 +40,6 @@ class KeySet:
         """The rows that match no key."""
         return self._join(rows, "left_anti")
 
-    def candidates(self, rows: DataFrame) -> DataFrame:
-        """The matching rows and perhaps more: what can be left out without a shuffle is."""
-        return self.matching(rows) if self._extent.is_small else rows.where(self._extent.covers)
-
     def _join(self, rows: DataFrame, how: str) -> DataFrame:
         keys = F.broadcast(self._keys) if self._extent.is_small else self._keys
         return join_on_key(rows, keys, self._keys.columns, how)
@@ -70,6 +66,21 @@ class KeySet:
         return _Extent(covers | lead.isNull() if has_null else covers, is_small)
 
 
+class KeyRegion(KeySet):
+    """The given keys and perhaps more, for work that may cover too much. It never shuffles.
+
+    Keys that are too many to broadcast stand for everything in their first column's days or range.
+    """
+
+    def matching(self, rows: DataFrame) -> DataFrame:
+        covers, is_small = self._extent
+        return super().matching(rows) if is_small else rows.where(covers)
+
+    def others(self, rows: DataFrame) -> DataFrame:
+        covers, is_small = self._extent
+        return super().others(rows) if is_small else rows.where(~covers.eqNullSafe(True))
+
+
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Like ``join_large``, except that null matches null and ``right`` may ask for a broadcast.
 

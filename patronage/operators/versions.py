@@ -66,15 +66,19 @@ def outranks(order: Sequence[str]) -> Column:
     return F.col("before").isNull() | (_side("after", order) > _side("before", order))
 
 
+def changed(changes: DataFrame) -> DataFrame:
+    """The compared pairs that were inserted, updated or deleted."""
+    return changes.where(F.col("change") != "unchanged")
+
+
 def affected(changes: DataFrame, *columns: str) -> DataFrame:
     """The values that changed rows had before and have after their change.
 
     A row that moves, say to another day, affects both the group it left and the one it joined.
     """
-    versions = changes.where(F.col("change") != "unchanged").select(
-        "*", F.inline(F.array_compact(F.array("before", "after")))
-    )
-    return versions.select(*columns)
+    left = changes.where(F.col("change").isin("updated", "deleted")).select("before.*")
+    joined = changes.where(F.col("change").isin("updated", "inserted")).select("after.*")
+    return left.select(*columns).union(joined.select(*columns))
 
 
 def _side(side: str, columns: Sequence[str]) -> Column:

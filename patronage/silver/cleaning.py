@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import utc_date
 from patronage.functions.parsing import parse_price, parse_time
-from patronage.operators.keys import KeySet
+from patronage.operators.keys import KeyRegion
 from patronage.operators.versions import keep_greatest
 from patronage.sources.bronze import latest_pull
 from patronage.tables import (
@@ -90,7 +90,7 @@ def rejected_options(raw: DataFrame) -> DataFrame:
 
 def narrow_to_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Cheaply leave out most of the stored lines or options that a batch's lines cannot match."""
-    return KeySet(batch.where(_has_key()).select(*LINE_KEY)).candidates(stored)
+    return KeyRegion(batch.where(_has_key()).select(*LINE_KEY)).matching(stored)
 
 
 def option_amount() -> Column:

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.defaults import FIRST_PULL
 from patronage.operators.keys import join_on_key
+from patronage.operators.versions import changed
 from patronage.silver.cleaning import LINES, OPTIONS, Feed
 from patronage.silver.jobs import merge_source, rebuild_silver
 from patronage.sources.bronze import sandbox
@@ -43,6 +44,6 @@ def _merged(spark: SparkSession, folder: str, feed: Feed, pulled_at: str) -> Dat
     lake, key = sandbox(spark, folder), feed.silver.key
     rebuild_silver(lake, [feed])
     changes = merge_source(lake, FileSource(folder), pulled_at, [feed])[feed]
-    changed = changes.where(F.col("change") != "unchanged").select(*key, "change")
+    marks = changed(changes).select(*key, "change")
     merged = lake.read(feed.silver).drop("pulled_at")
-    return join_on_key(merged, changed, key, "left").fillna({"change": "unchanged"})
+    return join_on_key(merged, marks, key, "left").fillna({"change": "unchanged"})

@@ -46,10 +46,11 @@ def archive_path(lake: Lake, name: str) -> str | None:
 
 def read_bronze(lake: Lake, table: Table) -> DataFrame:
     """Every pull of a table, archived or not, under the declared schema."""
-    pulls = lake.read(table)
-    if path := archive_path(lake, table.name):
-        return pulls.unionByName(lake.spark.read.schema(table.schema).parquet(path))
-    return pulls
+    path = archive_path(lake, table.name)
+    if not path:
+        return lake.read(table)
+    archived = lake.spark.read.schema(table.schema).parquet(path)
+    return archived.unionByName(lake.read(table)) if lake.exists(table) else archived
 
 
 def stream_bronze(lake: Lake, table: Table) -> DataFrame:

@@ -170,7 +170,7 @@ def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     rows = table.conform(rows)
     if not table.cluster_by:
         return rows
-    if any(table.columns[name] == "date" for name in table.partition_by):
+    if table.day_column:
         # Going by bytes alone, Spark may leave one task to open the files of hundreds of days.
         tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rows = rows.repartitionByRange(tasks, *table.cluster_by)

@@ -32,6 +32,11 @@ class Table:
         """The columns as a DDL string."""
         return ", ".join(f"`{name}` {kind}" for name, kind in self.columns.items())
 
+    @property
+    def day_column(self) -> str | None:
+        """The date that the table is partitioned by, if it has a partition per day."""
+        return next((name for name in self.partition_by if self.columns[name] == "date"), None)
+
     def conform(self, rows: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
         """Select the declared columns in their declared types; a value too large becomes null."""
         names = self.columns if only is None else only

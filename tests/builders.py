@@ -78,6 +78,13 @@ def frame(spark: SparkSession, table: Table, rows: Iterable[Mapping]) -> DataFra
     return spark.createDataFrame(arrow(table, rows), table.schema)
 
 
+def rows_of(spark: SparkSession, table: Table, columns: str, *rows: tuple) -> DataFrame:
+    """Rows of a table from the text of some columns; the other columns are null."""
+    as_text = pa.schema((name, pa.string()) for name in table.columns)
+    given = pa.Table.from_pylist([dict(zip(columns.split(), row)) for row in rows], as_text)
+    return table.conform(spark.createDataFrame(given).coalesce(2))
+
+
 def lines_of(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return clean_lines(frame(spark, BRONZE_LINES, rows))
 

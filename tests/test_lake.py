@@ -38,7 +38,7 @@ def test_a_table_that_was_never_written_is_empty_with_its_schema(lake):
 
 def test_partition_values_survive_writing_and_rewriting(spark, tmp_path):
     lake = Lake(spark, tmp_path / "a lake")
-    names = ["000007", "7", " 7 ", "1e3", "a/b=%2F *", "[x]{y}?", "_hidden", "a+b", None]
+    names = ["000007", "7", " 7 ", "1e3", "a/b=%2F *", "[x]{y}?", "_hidden", "a+b", "é店", None]
     rows = [(name, number) for number, name in enumerate(names * 2)]
     lake.replace(SHOPS, shops(spark, *rows))
     assert set(values(lake.read(SHOPS))) == set(rows)
