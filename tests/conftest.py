@@ -20,7 +20,11 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(work / "checkpoints"),
         "spark.sql.warehouse.dir": str(work / "warehouse"),
-        "spark.driver.extraJavaOptions": f"-Dderby.stream.error.file={work}/derby.log",
+        # On tables this small the optimising compiler takes more time than it saves.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            f"-Dderby.stream.error.file={work}/derby.log"
+        ),
         "spark.ui.showConsoleProgress": "false",
         # Far from UTC and with daylight saving time, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",

@@ -11,3 +11,19 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
     with redirect_stdout(StringIO()) as printed:
         rows.explain(mode=mode)
     return printed.getvalue()
+
+
+def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
+    """Run the query and return, for each of its shuffles, the bytes sent to every partition."""
+    rows.toArrow()
+    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
+    while nodes:
+        node = nodes.pop()
+        name = node.nodeName()
+        if name == "ShuffleQueryStage" and node.mapStats().isDefined():
+            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
+        if name.endswith("QueryStage"):
+            nodes.append(node.plan())
+        children = node.children()
+        nodes += map(children.apply, range(children.size()))
+    return sizes
