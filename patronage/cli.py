@@ -26,12 +26,12 @@ from patronage.sources.bronze import STAMP_FORMAT, adopt_archive, checked_stamp,
 from patronage.sources.database import FileSource, JdbcSource, Source
 from patronage.sources.lake import Lake
 from patronage.sources.warehouse import CatalogWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
-from patronage.streaming.alerts import follow_lapses, raised_alerts
+from patronage.streaming.alerts import ALERTS, follow_lapses, raised_alerts
 from patronage.streaming.ingest import ingest_available
 from patronage.streaming.orders import follow_orders
 from patronage.streaming.runner import arriving_files
-from patronage.streaming.views import REFRESHES
-from patronage.tables import BRONZE_LINES, BRONZE_TABLES, GOLD_TABLES
+from patronage.streaming.views import LIVE_TABLES, REFRESHES
+from patronage.tables import BRONZE_LINES, BRONZE_TABLES, CLV, GOLD_TABLES
 
 _BRONZE = {table.name: table for table in BRONZE_TABLES}
 
@@ -152,6 +152,13 @@ def score(args: Namespace) -> None:
     _emit(args, score_model(lake, args.model, Dataset(lake).lines, args.as_of))
 
 
+def compact(args: Namespace) -> None:
+    """Merge the small files of the tables that streams and incremental nights update."""
+    lake = _lake(args)
+    for table in (*(feed.silver for feed in FEEDS), CLV, *LIVE_TABLES, ALERTS):
+        lake.compact(table)
+
+
 def superseded(args: Namespace) -> None:
     """List the folders that no table uses any more, for a retention policy to expire."""
     print(*_lake(args).superseded(), sep="\n")
@@ -201,6 +208,7 @@ def _parser() -> ArgumentParser:
         "alerts": (alerts, "--lake", "--as-of", "--every", "--output"),
         "train": (train, "model", "--lake", "--as-of"),
         "score": (score, "model", "--lake", "--as-of", "--output"),
+        "compact": (compact, "--lake"),
         "superseded": (superseded, "--lake"),
     }
     parser = ArgumentParser(prog="patronage", description=__doc__)

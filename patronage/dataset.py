@@ -9,13 +9,13 @@ from patronage import tables
 from patronage.defaults import AS_OF
 from patronage.gold import churn, clv, comparisons, rfm, sales
 from patronage.silver.cleaning import LINES, OPTIONS, Feed, clean_calendar
-from patronage.sources.bronze import read_bronze, sandbox
+from patronage.sources.bronze import read_bronze
 from patronage.sources.files import Folder
 from patronage.sources.lake import Lake
 from patronage.sources.scratch import materialize, stored
 from patronage.tables import Table
 
-_LAKE_FOLDERS = {"control", "bronze", "silver", "gold"}
+_LAKE_OR_ARCHIVE = "{control,bronze,silver,gold,order_item*.parquet}"
 # Silver columns that serve only to choose between versions and to work out ``line_revenue``.
 _CLEANING_COLUMNS = ("pulled_at", "item_price", "item_quantity")
 
@@ -37,8 +37,9 @@ class Dataset:
         cls, spark: SparkSession, folder: str, as_of: date = AS_OF, rescanned: bool = False
     ) -> "Dataset":
         """Open a lake's base folder, or an archive of Bronze pulls."""
-        is_lake = _LAKE_FOLDERS.intersection(Folder(spark, str(folder)).names())
-        return cls(Lake(spark, folder) if is_lake else sandbox(spark, folder), as_of, rescanned)
+        if not Folder(spark, str(folder)).last_name(_LAKE_OR_ARCHIVE):
+            raise FileNotFoundError(f"{folder} is neither a lake nor an archive")
+        return cls(Lake(spark, folder), as_of, rescanned)
 
     def bronze(self, table: Table) -> DataFrame:
         return read_bronze(self.lake, table)

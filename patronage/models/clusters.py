@@ -66,8 +66,9 @@ def _standardized(points: DataFrame) -> DataFrame:
 def _nearest(centres: Mapping[str, Sequence[float]]) -> Column:
     """The name of the closest centre; the least name wins a tie."""
 
-    def candidate(name: str) -> Column:
-        squares = (f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centres[name]))
-        return F.struct(F.expr(" + ".join(squares)).alias("distance"), F.lit(name).alias("name"))
+    def distance(name: str) -> str:
+        return " + ".join(f"pow({axis} - {at!r}D, 2)" for axis, at in zip(_AXES, centres[name]))
 
-    return F.array_min(F.array(*map(candidate, centres)))["name"]
+    names = sorted(centres)
+    distances = F.expr(f"array({', '.join(map(distance, names))})")
+    return F.lit(names)[F.array_position(distances, F.array_min(distances)) - 1]

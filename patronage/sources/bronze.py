@@ -39,9 +39,10 @@ def sandbox(spark: SparkSession, archive: str) -> Lake:
 
 
 def archive_path(lake: Lake, name: str) -> str | None:
-    """Where the lake's archive keeps a table; ``None`` if the lake has no archive."""
-    folder = lake.journal("archive").latest().get("folder")
-    return folder and f"{folder}/{name}.parquet"
+    """Where a table's archived rows lie: in the adopted archive, or else in the base folder."""
+    adopted = lake.journal("archive").latest().get("folder")
+    path = f"{adopted or lake.base}/{name}.parquet"
+    return path if adopted or Folder(lake.spark, path).exists() else None
 
 
 def read_bronze(lake: Lake, table: Table) -> DataFrame:

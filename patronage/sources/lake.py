@@ -28,6 +28,7 @@ from patronage.tables import Table
 _WRITE = "write="
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
 _ROWS_PER_FILE = 5_000_000
+_SMALL_FILE_BYTES = 8 * 1024**2
 _REMEMBERED_SCANS = 32
 
 _Paths = tuple[str, ...]
@@ -110,6 +111,16 @@ class Lake:
         """Swap the stored rows that match one of the keys for ``rows``."""
         self._swap(table, rows, outgoing=keys.matching, staying=keys.others)
 
+    def compact(self, table: Table) -> None:
+        """Rewrite together the small files that a long run of merges leaves behind."""
+        if self.exists(table):
+            self._swap(
+                table,
+                table.empty(self.spark),
+                outgoing=lambda stored: stored.where(F.col("file.file_size") < _SMALL_FILE_BYTES),
+                staying=lambda stored: stored,
+            )
+
     def superseded(self) -> list[str]:
         """The folders that no table uses any more. Ask while no job is writing."""
         unused = []
@@ -138,9 +149,9 @@ class Lake:
     def _files_holding(self, table: Table, paths: _Paths, wanted: _RowFilter) -> _Paths:
         if not paths:
             return ()
-        stored = self._scan(table, paths).withColumn("file", F.col("_metadata.file_path"))
-        files = wanted(stored).select("file").distinct().collect()
-        return tuple(sorted(_relative(row.file) for row in files))
+        stored = self._scan(table, paths).withColumn("file", F.col("_metadata"))
+        files = wanted(stored).select("file.file_path").distinct().collect()
+        return tuple(sorted(_relative(row.file_path) for row in files))
 
     def _open(self, table: Table, paths: _Paths) -> DataFrame:
         if not paths:

@@ -102,6 +102,14 @@ def test_replacing_keys_rewrites_only_their_files_and_can_empty_a_partition(spar
         assert untouched < set(lake.read(SHOPS).inputFiles())
 
 
+def test_compaction_keeps_the_rows_in_fewer_files(spark, lake):
+    rows = [("a", 1), ("a", 2), ("a", 3), ("b", 4)]
+    for row in rows:
+        lake.replace_where(SHOPS, F.col("number") == row[1], shops(spark, row))
+    lake.compact(SHOPS)
+    assert (values(lake.read(SHOPS)), len(lake.read(SHOPS).inputFiles())) == (rows, 2)
+
+
 def test_rows_for_which_a_condition_is_null_are_kept(spark, lake):
     lake.replace(SHOPS, shops(spark, ("a", 1), ("a", None)))
     lake.replace_where(SHOPS, F.col("number") == 1, shops(spark, ("a", 2)))
