@@ -19,8 +19,9 @@ from patronage.tables import Table
 NAME = "forecast"
 HORIZON_DAYS = 28
 
-# A day counts half as much towards level and trend as one this many days later.
-_HALF_LIFE_DAYS = 28
+# A day counts half as much as one this many days later: for a restaurant's level, and for the
+# trend of the whole chain, whose days are far less noisy.
+_LEVEL_HALF_LIFE_DAYS, _TREND_HALF_LIFE_DAYS = 28, 14
 # The chain's weekly pattern counts like this many weeks of a restaurant's own.
 _CHAIN_PATTERN_WEEKS = 100
 # The share of the recent trend that is expected to go on.
@@ -51,34 +52,23 @@ def daily_totals(lines: DataFrame) -> DataFrame:
 
 def train(lake: Lake, lines: DataFrame, cutoff: date) -> None:
     """Fit a straight line per restaurant and weekday on the lines up to the cut-off; store it."""
-    weekdays = _with_pattern(materialize(_weekday_sums(lines, cutoff)))
+    weekdays = _with_pattern(_weekday_sums(lines, cutoff))
     restaurant, factor = Window.partitionBy("restaurant_id"), F.col("factor")
 
     def own(amount: Column | str) -> Column:
         return F.sum(amount).over(restaurant)
 
-    exposure, silence = own(factor * F.col("weight")), F.min("silence").over(restaurant)
-    fitted = weekdays.withColumns(
-        {
-            "level": own("weighted_revenue") / exposure,
-            "mean_age": own(factor * F.col("weighted_age")) / exposure,
-            "missed_days": silence * own("trading_days") / (own("days") - silence),
-        }
-    )
-
-    # One relative slope for the chain: a single restaurant's days are too noisy to show a trend.
-    level, mean_age = F.col("level"), F.col("mean_age")
-    covariance = mean_age * F.col("weighted_revenue") - F.col("weighted_revenue_age")
-    spread = F.col("weighted_square_age") - mean_age * F.col("weighted_age")
-    slope = F.try_divide(F.sum(covariance), F.sum(F.abs(level) * factor * spread))
-    growth = fitted.agg(F.coalesce(slope, F.lit(0.0)) * _TREND_DAMPING).scalar()
-
-    usual = F.when(F.col("missed_days") < _CLOSED_AFTER_DAYS, level * factor).otherwise(0.0)
+    silence = F.min("silence").over(restaurant)
+    missed_days = silence * own("trading_days") / (own("days") - silence)
+    level = own("level_revenue") / own(factor * F.col("level_weight"))
+    usual = F.when(missed_days < _CLOSED_AFTER_DAYS, level * factor)
+    fitted = materialize(weekdays.withColumn("usual", F.greatest(usual, F.lit(0.0))))
+    today, growth = _chain_trend(fitted)
     lines_by_weekday = fitted.withColumns(
         {
             "trained_through": F.lit(cutoff),
-            "usual_revenue": F.round(usual * (1 + growth * mean_age), 4),
-            "daily_change": F.round(usual * growth, 4),
+            "usual_revenue": F.round(F.col("usual") * today, 4),
+            "daily_change": F.round(F.col("usual") * growth * _TREND_DAMPING, 4),
         }
     )
     lake.replace(MODEL, lines_by_weekday)
@@ -131,12 +121,17 @@ def _weekday_sums(lines: DataFrame, cutoff: date) -> DataFrame:
     # opened gets all seven weekdays. Those days have no weight.
     series = daily_series(lines.where(F.col("order_date") <= cutoff), cutoff + timedelta(6))
     age, revenue = F.datediff(F.lit(cutoff), "sales_date"), F.col("revenue").cast("double")
-    weight = F.when(age >= 0, F.pow(0.5, age / _HALF_LIFE_DAYS)).otherwise(0.0)
+    level_weight, weight = (
+        F.when(age >= 0, F.pow(0.5, age / half_life)).otherwise(0.0)
+        for half_life in (_LEVEL_HALF_LIFE_DAYS, _TREND_HALF_LIFE_DAYS)
+    )
     return series.groupBy("restaurant_id", F.weekday("sales_date").alias("weekday")).agg(
         F.count_if(age >= 0).alias("days"),
         F.count_if("traded").alias("trading_days"),
         F.min(F.when(F.col("traded"), age)).alias("silence"),
         F.sum(F.greatest(revenue, F.lit(0.0))).alias("takings"),
+        F.sum(level_weight).alias("level_weight"),
+        F.sum(level_weight * revenue).alias("level_revenue"),
         F.sum(weight).alias("weight"),
         F.sum(weight * age).alias("weighted_age"),
         F.sum(weight * age * age).alias("weighted_square_age"),
@@ -145,6 +140,19 @@ def _weekday_sums(lines: DataFrame, cutoff: date) -> DataFrame:
     )
 
 
+def _chain_trend(fitted: DataFrame) -> tuple[float, float]:
+    """A line through the open restaurants' revenue over their usual: its end and its daily rise."""
+    usual = F.col("usual")
+    exposure, aged, square_aged = (
+        F.sum(usual * F.col(name)) for name in ("weight", "weighted_age", "weighted_square_age")
+    )
+    revenue, mean_age = F.sum("weighted_revenue"), F.try_divide(aged, exposure)
+    covariance = mean_age * revenue - F.sum("weighted_revenue_age")
+    growth = F.coalesce(F.try_divide(covariance, square_aged - mean_age * aged), F.lit(0.0))
+    today = F.coalesce(F.try_divide(revenue, exposure) + growth * mean_age, F.lit(1.0))
+    return tuple(fitted.where(usual > 0).agg(today, growth).first())
+
+
 def _with_pattern(weekdays: DataFrame) -> DataFrame:
     """Add ``factor``: how a weekday compares with the restaurant's average day."""
     restaurant, weekday = Window.partitionBy("restaurant_id"), Window.partitionBy("weekday")

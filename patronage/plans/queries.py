@@ -28,9 +28,9 @@ from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshot
 from patronage.silver.cleaning import LINES, clean_lines, narrow_to_lines
 from patronage.silver.jobs import merge_source, rebuild_silver
 from patronage.sources.bronze import read_bronze, read_mark, sandbox
-from patronage.sources.database import FileSource
+from patronage.sources.database import FileSource, Source
 from patronage.sources.scratch import materialize
-from patronage.sources.warehouse import ParquetWarehouse
+from patronage.sources.warehouse import ParquetWarehouse, Warehouse
 from patronage.tables import (
     BRONZE_LINES,
     BRONZE_TABLES,
@@ -58,12 +58,18 @@ def extract_order_items(
 
 
 def extract_source_tables(
-    spark: SparkSession, folder: str, stamps: Sequence[str] = (FIRST_PULL, SECOND_PULL)
+    spark: SparkSession,
+    folder: str,
+    stamps: Sequence[str] = (FIRST_PULL, SECOND_PULL),
+    source: Source | None = None,
 ) -> DataFrame:
-    """Rows pulled, Bronze size and mark of every source table after each of consecutive pulls."""
+    """Rows pulled, Bronze size and mark of every source table after each of consecutive pulls.
+
+    Pass a ``JdbcSource`` to try the pulls on the real database instead of its export.
+    """
     lake, states = sandbox(spark, folder), []
     for pulled_at in stamps:
-        extract_tables(lake, FileSource(folder), pulled_at)
+        extract_tables(lake, source or FileSource(folder), pulled_at)
         for extract in STANDARD_EXTRACTS:
             table = extract.table
             mark = read_mark(lake, table) if extract.mark_column else None
@@ -150,10 +156,15 @@ def sales_month_reload(spark: SparkSession, folder: str, pulled_at: str = FIRST_
     return lake.read(SALES)
 
 
-def warehouse_full_refresh(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
-    """Stored and rejected rows of the six summary tables after loading the warehouse twice."""
+def warehouse_full_refresh(
+    spark: SparkSession, folder: str, as_of: date = AS_OF, warehouse: Warehouse | None = None
+) -> DataFrame:
+    """Stored and rejected rows of the six summary tables after loading the warehouse twice.
+
+    A ``warehouse`` that is passed, such as a ``JdbcWarehouse``, really has its rows replaced.
+    """
     lake = sandbox(spark, folder)
-    warehouse = ParquetWarehouse(lake)
+    warehouse = warehouse or ParquetWarehouse(lake)
     build_gold(lake, as_of, SUMMARY_TABLES)
     for _ in range(2):
         load_tables(lake, warehouse, SUMMARY_TABLES)

@@ -137,6 +137,12 @@ def test_the_forecast_keeps_a_weekly_pattern_and_notices_a_closure(spark, lake):
     assert len(actual) == 2 * 28 and forecast == pytest.approx(actual, rel=0.02)
 
 
+def test_the_forecast_keeps_up_with_steady_growth(spark, lake):
+    lines = lines_of(spark, *(line(AS_OF - timedelta(n), str(1000 - 3 * n)) for n in range(200)))
+    errors = reported(backtest(lake, "forecast", lines, AS_OF), "mean_squared_error")
+    assert errors["model"] < 0.3 * errors["last_week"]
+
+
 def brute_force_clusters(rfm: pd.DataFrame, iterations: int) -> list[tuple]:
     spend = rfm.monetary.astype(float).fillna(0).clip(lower=0)
     points = np.column_stack([rfm.recency_days, np.log1p(rfm.frequency), np.log1p(spend)])
