@@ -7,6 +7,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
+from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
@@ -19,7 +20,7 @@ from patronage.plans.load import load_report, load_tables
 from patronage.plans.nightly import run_night
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
 from patronage.registry import named_queries
-from patronage.session import build_session
+from patronage.session import build_session, concurrently
 from patronage.silver.cleaning import FEEDS
 from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import STAMP_FORMAT, adopt_archive, checked_stamp, stream_bronze
@@ -31,7 +32,7 @@ from patronage.streaming.ingest import ingest_available
 from patronage.streaming.orders import follow_orders
 from patronage.streaming.runner import arriving_files
 from patronage.streaming.views import LIVE_TABLES, REFRESHES
-from patronage.tables import BRONZE_LINES, BRONZE_TABLES, CLV, GOLD_TABLES
+from patronage.tables import BRONZE_LINES, BRONZE_TABLES, GOLD_TABLES
 
 _BRONZE = {table.name: table for table in BRONZE_TABLES}
 
@@ -67,6 +68,16 @@ def sql(args: Namespace) -> None:
     _emit(args, lake.spark.sql(args.statement))
 
 
+def dashboard(args: Namespace) -> None:
+    """Write the figures of all dashboard pages to a new folder, as one Parquet table each."""
+    spark = build_session()
+
+    def export(name: str, figures: Callable[..., DataFrame]) -> None:
+        figures(spark, args.lake).write.parquet(f"{args.folder}/{name}")
+
+    concurrently(spark, [partial(export, *each) for each in named_queries("dashboard").items()])
+
+
 def adopt(args: Namespace) -> None:
     """Start a lake from an archive of earlier pulls."""
     adopt_archive(_lake(args), args.data)
@@ -153,9 +164,9 @@ def score(args: Namespace) -> None:
 
 
 def compact(args: Namespace) -> None:
-    """Merge the small files of the tables that streams and incremental nights update."""
+    """Merge the small files of the tables that streams update, while those are stopped."""
     lake = _lake(args)
-    for table in (*(feed.silver for feed in FEEDS), CLV, *LIVE_TABLES, ALERTS):
+    for table in (*(feed.silver for feed in FEEDS), *LIVE_TABLES, ALERTS):
         lake.compact(table)
 
 
@@ -171,6 +182,7 @@ def _parser() -> ArgumentParser:
     options = {
         "name": {"choices": list(named_queries()), "metavar": "NAME"},
         "statement": {"help": "such as 'SELECT * FROM location_performance'"},
+        "folder": {"help": "where the dashboard tool reads from"},
         "model": {"choices": list(PREDICTORS)},
         "table": {"choices": list(_BRONZE)},
         "--lake": {"required": True, "help": "the lake's base folder"},
@@ -196,6 +208,7 @@ def _parser() -> ArgumentParser:
         "list": (list_queries,),
         "query": (query, "name", "--data", "--date", "--output"),
         "sql": (sql, "statement", "--lake", "--output"),
+        "dashboard": (dashboard, "folder", "--lake"),
         "adopt": (adopt, "--lake", "--data"),
         "nightly": (nightly, "--lake", *pull, "--as-of", *target, "--incremental"),
         "extract": (extract, "--lake", *pull),

@@ -1,24 +1,20 @@
 """The named queries: each public function of a ``queries`` module, taking ``(spark, folder)``."""
 
 from collections.abc import Callable
+from importlib import import_module
 from inspect import isfunction
 
 from pyspark.sql import DataFrame
 
-from patronage.analytics import queries as analytics
-from patronage.dashboard import queries as dashboard
-from patronage.gold import queries as gold
-from patronage.models import queries as models
-from patronage.plans import queries as plans
-from patronage.quality import queries as quality
-from patronage.silver import queries as silver
+AREAS = ("silver", "gold", "dashboard", "quality", "analytics", "models", "plans")
 
 
-def named_queries() -> dict[str, Callable[..., DataFrame]]:
-    """All named queries, area by area."""
+def named_queries(*areas: str) -> dict[str, Callable[..., DataFrame]]:
+    """The named queries of some areas, or of all."""
+    modules = (import_module(f"patronage.{area}.queries") for area in areas or AREAS)
     return {
         name: member
-        for module in (silver, gold, dashboard, quality, analytics, models, plans)
+        for module in modules
         for name, member in vars(module).items()
         if isfunction(member) and member.__module__ == module.__name__ and name[0] != "_"
     }

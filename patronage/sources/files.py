@@ -75,6 +75,11 @@ class Journal:
         self._folder = Folder(spark, path)
         self._last = self._folder.last_name("[0-9]*.json")
 
+    @property
+    def length(self) -> int:
+        """The number of entries."""
+        return int(self._last.removesuffix(".json")) if self._last else 0
+
     def entries(self) -> list[dict]:
         """All entries, oldest first."""
         names = (name for name in self._folder.names() if name.endswith(".json"))
@@ -86,7 +91,6 @@ class Journal:
 
     def add(self, entry: dict) -> None:
         """Add an entry; fail if someone else added one since this journal was opened."""
-        number = int(self._last.removesuffix(".json")) + 1 if self._last else 1
-        name = f"{number:010d}.json"
+        name = f"{self.length + 1:010d}.json"
         self._folder.create_text(name, json.dumps(entry))
         self._last = name

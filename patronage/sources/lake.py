@@ -59,12 +59,16 @@ class Lake:
 
     def exists(self, table: Table) -> bool:
         """Whether the table has ever been published, even with no rows."""
-        return bool(self._manifest(table).latest())
+        return self.version(table) > 0
+
+    def version(self, table: Table) -> int:
+        """How many times the table has been published."""
+        return self._manifest(table).length
 
     def create(self, table: Table) -> None:
         """Publish the table with no rows, unless it exists."""
         manifest = self._manifest(table)
-        if not manifest.latest():
+        if not manifest.length:
             self._publish(table, manifest, [])
 
     def read(self, table: Table) -> DataFrame:
@@ -76,6 +80,10 @@ class Lake:
         paths = _paths_of_batch(self._manifest(table), batch)
         return self._scan(table, paths) if paths else None
 
+    def read_since(self, table: Table, version: int) -> DataFrame:
+        """The rows that an append-only table has gained since it had the given version."""
+        return self._scan(table, _paths(self._manifest(table))[version:])
+
     def stream(self, table: Table) -> DataFrame:
         """A stream of the files that are written to an append-only table.
 
@@ -83,7 +91,10 @@ class Lake:
         publishing them. Use it for consumers that absorb repeats.
         """
         Folder(self.spark, self.folder(table)).create()
-        reader = self.spark.readStream.schema(f"{table.schema}, write string")
+        # A stream matches columns by position, and those of folders come last, outermost first.
+        kinds, folders = {**table.columns, "write": "string"}, ("write", *table.partition_by)
+        in_order = (*(name for name in kinds if name not in folders), *folders)
+        reader = self.spark.readStream.schema(", ".join(f"{n} {kinds[n]}" for n in in_order))
         return reader.parquet(self.folder(table)).select(*table.columns)
 
     def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
@@ -179,6 +190,9 @@ class Lake:
 def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
     """Cluster rows by ranges, which fill tasks evenly even if one partition dwarfs the others."""
     rows = table.conform(rows)
+    if table.layer == "quarantine":
+        # These are a few rows from every task, each of which would otherwise write its own file.
+        return rows.hint("rebalance")
     if not table.cluster_by:
         return rows
     if table.day_column:
