@@ -72,6 +72,7 @@ class Journal:
     """Numbered JSON entries in a folder. Entries are only ever added, each whole or not at all."""
 
     def __init__(self, spark: SparkSession, path: str):
+        self.path = path
         self._folder = Folder(spark, path)
         self._last = self._folder.last_name("[0-9]*.json")
 

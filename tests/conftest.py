@@ -1,13 +1,17 @@
 """Fixtures that all tests share."""
 
 import os
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import count
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 from pyspark.sql import SparkSession
 
 from patronage.session import build_session
+from patronage.sources.files import Journal
 from patronage.sources.lake import Lake
 from tests.builders import write_archive, write_awkward_tables, write_source
 
@@ -20,12 +24,12 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.driver.memory": "6g",
         "spark.checkpoint.dir": str(work / "checkpoints"),
         "spark.sql.warehouse.dir": str(work / "warehouse"),
-        # On tables this small the optimising compiler takes more time than it saves.
         "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
             f"-Dderby.stream.error.file={work}/derby.log"
         ),
         "spark.ui.showConsoleProgress": "false",
+        "spark.sql.ui.explainMode": "simple",
         # Far from UTC and with daylight saving time, so that any reliance on the zone shows.
         "spark.sql.session.timeZone": "America/Los_Angeles",
     }
@@ -64,6 +68,34 @@ def lake(spark, tmp_path) -> Lake:
     return Lake(spark, tmp_path / "lake")
 
 
+@pytest.fixture
+def through_power_cuts(monkeypatch) -> Callable:
+    """Restart a job until it ends. It dies just before and just after first changing each table."""
+    add, attempts = Journal.add, Counter()
+
+    def unreliable_add(journal: Journal, entry: dict) -> None:
+        attempts[journal.path] += 1
+        attempt = attempts[journal.path]
+        if attempt > 1:
+            add(journal, entry)
+        if attempt <= 2:
+            raise OSError("power cut")
+
+    def run(job: Callable):
+        with monkeypatch.context() as patch:
+            patch.setattr(Journal, "add", unreliable_add)
+            for restarts in count():
+                try:
+                    result = job()
+                except (OSError, StreamingQueryException) as error:
+                    assert "power cut" in str(error)
+                else:
+                    assert restarts > 4
+                    return result
+
+    return run
+
+
 @pytest.fixture
 def configure(spark) -> Iterator[Callable[[str, str], None]]:
     """Change session settings for one test."""
