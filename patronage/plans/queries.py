@@ -39,7 +39,6 @@ from patronage.tables import (
     LOYALTY,
     SALES,
     SUMMARY_TABLES,
-    Table,
 )
 
 

@@ -90,7 +90,9 @@ def rejected_options(raw: DataFrame) -> DataFrame:
 
 def narrow_to_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
     """Cheaply leave out most of the stored lines or options that a batch's lines cannot match."""
-    return KeyRegion(batch.where(_has_key()).select(*LINE_KEY)).matching(stored)
+    # In the stored type, because a range of numbers is not the same as the range of their texts.
+    keys = (F.col(name).try_cast(stored.schema[name].dataType) for name in LINE_KEY)
+    return KeyRegion(batch.where(_has_key()).select(*keys).toDF(*LINE_KEY)).matching(stored)
 
 
 def option_amount() -> Column:

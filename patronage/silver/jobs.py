@@ -14,7 +14,6 @@ from patronage.silver.cleaning import FEEDS, Feed, narrow_to_lines
 from patronage.sources.bronze import checked_stamp, read_bronze
 from patronage.sources.database import Source, read_source
 from patronage.sources.lake import Lake
-from patronage.tables import LINE_KEY
 
 
 def rebuild_silver(lake: Lake, feeds: Iterable[Feed] = FEEDS) -> None:
@@ -65,7 +64,7 @@ def merge_batch(
     def log_changes() -> None:
         stored = lake.read(table)
         if lake.exists(table):
-            stored = narrow_to_lines(stored, table.conform(raw, LINE_KEY))
+            stored = narrow_to_lines(stored, raw)
         incoming = table.conform(feed.clean(raw))
         changes = compare_versions(stored, incoming, table.key, ignore=["pulled_at"])
         lake.replace(log, changes if in_order else changes.where(outranks(feed.precedence)), batch)

@@ -1,7 +1,6 @@
 """Named queries that run the Silver jobs on an archive, in a sandbox, and show what they stored."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from patronage.defaults import FIRST_PULL
 from patronage.operators.keys import join_on_key

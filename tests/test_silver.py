@@ -2,7 +2,7 @@
 
 import pytest
 
-from patronage.silver.cleaning import LINES, OPTIONS, clean_calendar
+from patronage.silver.cleaning import LINES, OPTIONS, clean_calendar, narrow_to_lines
 from patronage.silver.jobs import merge_batch, rebuild_silver
 from patronage.sources.lake import Lake
 from patronage.tables import (
@@ -60,6 +60,12 @@ def test_options_keep_discounts_and_outlive_a_later_quantity_of_zero(spark):
     assert values(options, "option_name", "option_price") == expected
 
 
+def test_numeric_ids_are_found_by_their_texts(spark):
+    options = options_of(spark, option(9), option(10), option(11))
+    lines = SILVER_LINES.conform(lines_of(spark, line(order_id=9), line(order_id=10)))
+    assert values(narrow_to_lines(options, lines), "order_id") == [9, 10]
+
+
 def test_only_the_latest_calendar_pull_counts_and_each_day_once(spark):
     old = [calendar_day(day, pulled_at=EARLIER) for day in ("2024-01-01", "2024-01-02")]
     new = [calendar_day("2024-01-01", is_holiday=True)] * 2
