@@ -47,13 +47,13 @@ class Folder:
         finally:
             stream.close()
 
-    def create_text(self, name: str, text: str) -> None:
+    def create_file(self, name: str, content: bytes) -> None:
         """Create a new file, which appears under its name only once it is complete."""
         draft = self._hadoop_path(self._root, f".draft-{uuid4().hex}")
         target = self._hadoop_path(self._root, name)
         stream = self._system.create(draft, False)
         try:
-            stream.write(bytearray(text.encode()))
+            stream.write(bytearray(content))
         finally:
             stream.close()
         if self._system.exists(target) or not self._system.rename(draft, target):
@@ -93,5 +93,5 @@ class Journal:
     def add(self, entry: dict) -> None:
         """Add an entry; fail if someone else added one since this journal was opened."""
         name = f"{self.length + 1:010d}.json"
-        self._folder.create_text(name, json.dumps(entry))
+        self._folder.create_file(name, json.dumps(entry).encode())
         self._last = name
