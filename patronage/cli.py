@@ -7,34 +7,42 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import UTC, date, datetime, timedelta
-from functools import partial
 from pathlib import Path
 
 from pyspark.sql import DataFrame
 
+from patronage.dashboard.export import export_dashboard
 from patronage.dataset import Dataset
 from patronage.gold.jobs import build_gold
 from patronage.models.jobs import PREDICTORS, score_model, train_model
 from patronage.plans.extract import STANDARD_EXTRACTS, Extract, extract_tables
 from patronage.plans.load import load_report, load_tables
 from patronage.plans.nightly import run_night
+from patronage.plans.rollback import roll_back
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
 from patronage.registry import named_queries
-from patronage.session import build_session, concurrently
+from patronage.session import build_session
 from patronage.silver.cleaning import FEEDS
 from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import STAMP_FORMAT, adopt_archive, checked_stamp, stream_bronze
 from patronage.sources.database import FileSource, JdbcSource, Source
 from patronage.sources.lake import Lake
 from patronage.sources.warehouse import CatalogWarehouse, JdbcWarehouse, ParquetWarehouse, Warehouse
-from patronage.streaming.alerts import ALERTS, follow_lapses, raised_alerts
+from patronage.streaming.alerts import follow_lapses, raised_alerts
 from patronage.streaming.ingest import ingest_available
 from patronage.streaming.orders import follow_orders
 from patronage.streaming.runner import arriving_files
-from patronage.streaming.views import LIVE_TABLES, REFRESHES
+from patronage.streaming.views import REFRESHES
 from patronage.tables import BRONZE_LINES, BRONZE_TABLES, GOLD_TABLES
 
 _BRONZE = {table.name: table for table in BRONZE_TABLES}
+_QUERY_PARAMETERS = {
+    "--date": "as_of",
+    "--start": "start",
+    "--end": "end",
+    "--categories": "categories",
+    "--customers": "customers",
+}
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
@@ -54,28 +62,24 @@ def list_queries(_args: Namespace) -> None:
 def query(args: Namespace) -> None:
     """Run a named query on a lake or an archive."""
     function, options = named_queries()[args.name], {}
-    if args.date:
-        if "as_of" not in inspect.signature(function).parameters:
-            raise SystemExit(f"{args.name} does not take a date")
-        options["as_of"] = args.date
+    for flag, parameter in _QUERY_PARAMETERS.items():
+        if (given := getattr(args, flag.removeprefix("--"))) is not None:
+            if parameter not in inspect.signature(function).parameters:
+                raise SystemExit(f"{args.name} does not take {flag}")
+            options[parameter] = given
     _emit(args, function(build_session(), args.data, **options))
 
 
 def sql(args: Namespace) -> None:
     """Run a Spark SQL statement over the stored tables of a lake."""
-    lake = _lake(args)
-    Dataset(lake).register_views()
-    _emit(args, lake.spark.sql(args.statement))
+    _reader(args).register_views()
+    _emit(args, build_session().sql(args.statement))
 
 
 def dashboard(args: Namespace) -> None:
-    """Write the figures of all dashboard pages to a new folder, as one Parquet table each."""
-    spark = build_session()
-
-    def export(name: str, figures: Callable[..., DataFrame]) -> None:
-        figures(spark, args.lake).write.parquet(f"{args.folder}/{name}")
-
-    concurrently(spark, [partial(export, *each) for each in named_queries("dashboard").items()])
+    """Write the data of all dashboard pages from stored Gold, as one Parquet table each."""
+    report = export_dashboard(build_session(), args.gold, args.folder, args.categories or ())
+    report.show(truncate=False)
 
 
 def adopt(args: Namespace) -> None:
@@ -99,6 +103,14 @@ def nightly(args: Namespace) -> None:
     report.show(truncate=False)
 
 
+def rollback(args: Namespace) -> None:
+    """Withdraw the pulls from a stamp on, and bring every later layer back."""
+    lake = _lake(args)
+    warehouse = _warehouse(args, lake)
+    roll_back(lake.spark, lake.base, args.first_faulty, args.as_of, warehouse)
+    load_report(lake, warehouse).show(truncate=False)
+
+
 def extract(args: Namespace) -> None:
     """Pull the source tables into Bronze."""
     extract_tables(_lake(args), _source(args), args.pulled_at, _extracts(args))
@@ -154,24 +166,17 @@ def alerts(args: Namespace) -> None:
 def train(args: Namespace) -> None:
     """Train a model on the orders up to a date and store it in the lake."""
     lake = _lake(args)
-    train_model(lake, args.model, Dataset(lake).lines, args.as_of)
+    train_model(lake, args.model, _reader(args).lines, args.as_of)
 
 
 def score(args: Namespace) -> None:
     """Predict from a date on with a stored model."""
     lake = _lake(args)
-    _emit(args, score_model(lake, args.model, Dataset(lake).lines, args.as_of))
-
-
-def compact(args: Namespace) -> None:
-    """Merge the small files of the tables that streams update, while those are stopped."""
-    lake = _lake(args)
-    for table in (*(feed.silver for feed in FEEDS), *LIVE_TABLES, ALERTS):
-        lake.compact(table)
+    _emit(args, score_model(lake, args.model, _reader(args).lines, args.as_of))
 
 
 def superseded(args: Namespace) -> None:
-    """List the folders that no table uses any more, for a retention policy to expire."""
+    """List the output that earlier runs left behind, for a retention policy to expire."""
     print(*_lake(args).superseded(), sep="\n")
 
 
@@ -185,6 +190,8 @@ def _parser() -> ArgumentParser:
         "folder": {"help": "where the dashboard tool reads from"},
         "model": {"choices": list(PREDICTORS)},
         "table": {"choices": list(_BRONZE)},
+        "first_faulty": {"type": checked_stamp, "help": "the first stamp to withdraw"},
+        "--gold": {"required": True, "help": "the folder of the Gold tables"},
         "--lake": {"required": True, "help": "the lake's base folder"},
         "--data": {"required": True, "help": "the folder to read"},
         "--live": {"required": True, "help": "the base folder of the live tables' lake"},
@@ -196,6 +203,10 @@ def _parser() -> ArgumentParser:
         "--pulled-at": {"type": checked_stamp, "default": now.strftime(STAMP_FORMAT)},
         "--as-of": {**day, "default": now.date(), "help": "default: today in UTC"},
         "--date": {**day, "help": "the as-of date, for queries that have one"},
+        "--start": {**day, "help": "the first day, for queries over a period"},
+        "--end": {**day, "help": "the last day, for queries over a period"},
+        "--categories": {"nargs": "*", "help": "menu categories to look at; none means all"},
+        "--customers": {"nargs": "+", "help": "the ids of the customers to look at"},
         "--overlap-hours": {"type": int, "default": 0, "help": "look this far behind the mark"},
         "--incremental": {"action": "store_true", "help": "merge instead of rebuilding"},
         "--only": {"nargs": "+", "choices": [table.name for table in GOLD_TABLES]},
@@ -206,11 +217,12 @@ def _parser() -> ArgumentParser:
     target = ("--warehouse", "--warehouse-options")
     commands = {
         "list": (list_queries,),
-        "query": (query, "name", "--data", "--date", "--output"),
+        "query": (query, "name", "--data", *_QUERY_PARAMETERS, "--output"),
         "sql": (sql, "statement", "--lake", "--output"),
-        "dashboard": (dashboard, "folder", "--lake"),
+        "dashboard": (dashboard, "folder", "--gold", "--categories"),
         "adopt": (adopt, "--lake", "--data"),
         "nightly": (nightly, "--lake", *pull, "--as-of", *target, "--incremental"),
+        "rollback": (rollback, "first_faulty", "--lake", "--as-of", *target),
         "extract": (extract, "--lake", *pull),
         "silver": (silver, "--lake"),
         "gold": (gold, "--lake", "--as-of", "--only"),
@@ -221,7 +233,6 @@ def _parser() -> ArgumentParser:
         "alerts": (alerts, "--lake", "--as-of", "--every", "--output"),
         "train": (train, "model", "--lake", "--as-of"),
         "score": (score, "model", "--lake", "--as-of", "--output"),
-        "compact": (compact, "--lake"),
         "superseded": (superseded, "--lake"),
     }
     parser = ArgumentParser(prog="patronage", description=__doc__)
@@ -246,6 +257,10 @@ def _lake(args: Namespace) -> Lake:
     return Lake(build_session(), args.lake)
 
 
+def _reader(args: Namespace) -> Dataset:
+    return Dataset.open(build_session(), args.lake)
+
+
 def _source(args: Namespace) -> Source:
     if args.source.startswith("jdbc:"):
         return JdbcSource(args.source, args.source_options)

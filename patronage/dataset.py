@@ -1,5 +1,6 @@
 """One handle on every table of the model, whether it is stored yet or not."""
 
+from collections.abc import Callable
 from datetime import date
 from functools import cached_property
 
@@ -8,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from patronage import tables
 from patronage.defaults import AS_OF
 from patronage.gold import churn, clv, comparisons, rfm, sales
-from patronage.silver.cleaning import LINES, OPTIONS, Feed, clean_calendar
+from patronage.silver.cleaning import FEEDS, LINES, OPTIONS, Feed, clean_calendar
 from patronage.sources.bronze import read_bronze
 from patronage.sources.files import Folder
 from patronage.sources.lake import Lake
@@ -39,7 +40,7 @@ class Dataset:
         """Open a lake's base folder, or an archive of Bronze pulls."""
         if not Folder(spark, str(folder)).last_name(_LAKE_OR_ARCHIVE):
             raise FileNotFoundError(f"{folder} is neither a lake nor an archive")
-        return cls(Lake(spark, folder), as_of, rescanned)
+        return cls(Lake(spark, folder, read_only=True), as_of, rescanned)
 
     def bronze(self, table: Table) -> DataFrame:
         return read_bronze(self.lake, table)
@@ -61,16 +62,20 @@ class Dataset:
     @cached_property
     def value_history(self) -> DataFrame:
         """The amounts of the lifetime value table, sparing the pass that its tiers take."""
+        return self.value_history_of(lambda rows: rows)
+
+    def value_history_of(self, customers: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The same for the customers that a filter lets through; no other history is derived."""
         if self.lake.exists(tables.CLV):
-            return self.lake.read(tables.CLV)
-        history = clv.daily_history(clv.priced_lines(self.lines, self.options))
+            return customers(self.lake.read(tables.CLV))
+        history = clv.daily_history(clv.priced_lines(customers(self.lines), self.options))
         return tables.CLV.conform(history, history.columns)
 
     @cached_property
     def current_values(self) -> DataFrame:
         """Each customer's latest lifetime value."""
-        if self.lake.exists(tables.CLV):
-            return clv.latest_snapshots(self.value_history)
+        if self.lake.exists(tables.CURRENT_VALUES):
+            return self.lake.read(tables.CURRENT_VALUES)
         return clv.current_values(clv.priced_lines(self.lines, self.options))
 
     def gold(self, table: Table) -> DataFrame:
@@ -118,4 +123,12 @@ class Dataset:
     def _silver(self, feed: Feed) -> DataFrame:
         is_stored = self.lake.exists(feed.silver)
         rows = self.lake.read(feed.silver) if is_stored else feed.clean(self.bronze(feed.bronze))
-        return rows.drop(*_CLEANING_COLUMNS)
+        if not is_stored and self._has_text_ids:
+            rows = rows.withColumns({name: rows[name].cast("string") for name in tables.LINE_KEY})
+        return rows.select(*(name for name in feed.silver.columns if name not in _CLEANING_COLUMNS))
+
+    @cached_property
+    def _has_text_ids(self) -> bool:
+        """Whether some pull's ids are text, so that no ids can be joined as numbers."""
+        pulls = (self.lake.read(feed.bronze) for feed in FEEDS if self.lake.exists(feed.bronze))
+        return any((name, "string") in rows.dtypes for rows in pulls for name in tables.LINE_KEY)

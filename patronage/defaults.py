@@ -15,3 +15,6 @@ FIRST_MONTH_END = date(2023, 1, 31)
 FIRST_PULL = "20240715T030000"
 SECOND_PULL = "20240716T030000"
 FIRST_PULL_AS_OF = date(2024, 7, 14)
+
+# The stamp from which the rehearsal of a rollback withdraws pulls.
+FIRST_FAULTY_PULL = "20240616T000000"

@@ -10,10 +10,15 @@ _PRICE = r"^ *[+-]?\d+(?:\.\d+)? *\z"
 _UTC_SUFFIX = "if(current_timezone() IN ('UTC', 'Etc/UTC'), '', 'Z')"
 
 
-def parse_time(text: Column) -> Column:
-    """Read ``yyyy-MM-dd HH:mm:ss`` as UTC, with an optional ``T``, fraction and ``Z``."""
+def parse_time(time: Column) -> Column:
+    """Read ``yyyy-MM-dd HH:mm:ss`` as UTC, with an optional ``T``, fraction and ``Z``.
+
+    A column of timestamps keeps its instants.
+    """
+    text = time.cast("string")
     zoned = F.concat(F.rtrim(text, F.lit("Z ")), F.expr(_UTC_SUFFIX))
-    return F.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
+    native = F.when(F.typeof(time) == "timestamp", time.try_cast("timestamp"))
+    return native.when(text.rlike(_TIME), zoned.try_cast("timestamp"))
 
 
 def parse_price(text: Column) -> Column:

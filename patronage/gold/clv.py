@@ -4,20 +4,21 @@ Lines are reduced to one row per customer and day before any window runs, so eve
 account puts no more rows into one task than the calendar has days.
 """
 
+from collections.abc import Mapping
 from datetime import date
 from decimal import Decimal
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import each_day
 from patronage.functions.money import rounded_ratio
 from patronage.operators.keys import join_large
 from patronage.operators.ranking import exact_quantiles
-from patronage.silver.cleaning import option_amount
+from patronage.silver.cleaning import narrow_to_lines, option_amount
 from patronage.sources.scratch import materialize
-from patronage.tables import CLV, LINE_KEY
+from patronage.tables import CLV, CLV_IN_FULL, LINE_KEY
 
 # The shares of customers at or below the Low and the High cut-off.
 TIER_QUANTILES = (0.2, 0.8)
@@ -26,8 +27,16 @@ TIER_QUANTILES = (0.2, 0.8)
 class Cutoffs(NamedTuple):
     """The lifetime values that separate the tiers; ``None`` if no customer has a value."""
 
-    low: Decimal | None
-    high: Decimal | None
+    low: Decimal | Column | None
+    high: Decimal | Column | None
+
+    @classmethod
+    def from_properties(cls, properties: Mapping) -> "Cutoffs":
+        return cls(*(text and Decimal(text) for text in properties["tier_cutoffs"]))
+
+    def as_properties(self) -> dict:
+        """The form in which they are stored with the table that they tagged."""
+        return {"tier_cutoffs": [None if value is None else str(value) for value in self]}
 
     def tag(self, rows: DataFrame) -> DataFrame:
         """Add ``clv_tier``. High wins if the cut-offs are equal; a row without value is Medium."""
@@ -36,17 +45,49 @@ class Cutoffs(NamedTuple):
         return rows.withColumn("clv_tier", tier.otherwise("Medium"))
 
 
+class Valuation(NamedTuple):
+    """The rows of ``CLV_IN_FULL`` without a load time, their latest values and their cut-offs."""
+
+    history: DataFrame
+    current: DataFrame
+    cutoffs: Cutoffs
+
+
+def value_customers(
+    lines: DataFrame,
+    options: DataFrame,
+    quantiles: tuple[float, float] = TIER_QUANTILES,
+    relative_error: float = 0.0,
+) -> Valuation:
+    """Each customer's value on every active day, tagged by today's cut-offs."""
+    history = materialize(in_stored_types(daily_history(priced_lines(lines, options))))
+    current = materialize(latest_snapshots(history))
+    cutoffs = tier_cutoffs(current, quantiles, relative_error)
+    return Valuation(cutoffs.tag(history), current, cutoffs)
+
+
 def clv_daily(
     lines: DataFrame,
     options: DataFrame,
     quantiles: tuple[float, float] = TIER_QUANTILES,
     relative_error: float = 0.0,
 ) -> DataFrame:
-    """Each customer's value on every active day, tagged by today's cut-offs, in Gold types."""
-    history = daily_history(priced_lines(lines, options))
-    history = materialize(CLV.conform(history, history.columns))
-    cutoffs = tier_cutoffs(latest_snapshots(history), quantiles, relative_error)
-    return cutoffs.tag(history).select(*(name for name in CLV.columns if name != "insert_date"))
+    """The history of ``value_customers`` in the columns of the Gold table."""
+    history = value_customers(lines, options, quantiles, relative_error).history
+    return history.select(*(name for name in CLV.columns if name != "insert_date"))
+
+
+def in_stored_types(history: DataFrame) -> DataFrame:
+    """Narrow a history to the Gold types, keeping aside each day's spend that does not fit."""
+    overflows = F.col("daily_spend").try_cast(CLV.columns["daily_spend"]).isNull()
+    rows = history.withColumn("outsized_spend", F.when(overflows, F.col("daily_spend")))
+    return CLV_IN_FULL.conform(rows, rows.columns)
+
+
+def stored_days(history: DataFrame) -> DataFrame:
+    """The ``daily_spend`` rows that rows of ``CLV_IN_FULL`` were made from."""
+    spend = F.coalesce("outsized_spend", "daily_spend").alias("daily_spend")
+    return history.select(*CLV.key, spend, "daily_order_count")
 
 
 def option_revenue(options: DataFrame) -> DataFrame:
@@ -75,15 +116,26 @@ def daily_spend(priced: DataFrame) -> DataFrame:
     )
 
 
+def spend_of_lines(lines: DataFrame, options: DataFrame) -> DataFrame:
+    """The ``daily_spend`` of a small part of the lines. Only their own options are summed."""
+    lines = materialize(lines.select(*LINE_KEY, "user_id", "order_date", "line_revenue"))
+    return daily_spend(priced_lines(lines, narrow_to_lines(options, lines)))
+
+
 def daily_history(priced: DataFrame) -> DataFrame:
     """Running totals per customer and active day, not yet narrowed to the Gold types."""
+    return running_totals(daily_spend(priced))
+
+
+def running_totals(days: DataFrame) -> DataFrame:
+    """Add to rows of ``daily_spend`` what each customer's days sum to so far."""
     so_far = (
         Window.partitionBy("user_id")
         .orderBy("snapshot_date")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     first_day = F.min("snapshot_date").over(so_far)
-    running = daily_spend(priced).withColumns(
+    running = days.withColumns(
         {
             "cumulative_spend": F.sum("daily_spend").over(so_far),
             "order_count_to_date": F.sum("daily_order_count").over(so_far),

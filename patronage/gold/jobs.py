@@ -8,10 +8,21 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.dataset import Dataset
+from patronage.gold.clv import value_customers
 from patronage.quality.constraints import any_null
 from patronage.session import concurrently
 from patronage.sources.lake import Lake
-from patronage.tables import CHURN, CLV, GOLD_TABLES, LOCATIONS, LOYALTY, RFM, Table
+from patronage.tables import (
+    CHURN,
+    CLV,
+    CLV_IN_FULL,
+    CURRENT_VALUES,
+    GOLD_TABLES,
+    LOCATIONS,
+    LOYALTY,
+    RFM,
+    Table,
+)
 
 # For each column, the tables in which a line without it cannot be attributed to any row.
 NEEDED_BY = {
@@ -55,8 +66,14 @@ def build_gold(lake: Lake, as_of: date, tables: Collection[Table] = GOLD_TABLES)
 
 
 def store_gold_table(data: Dataset, table: Table) -> None:
-    """Replace one Gold table. Rows get the time of this load if the table has ``insert_date``."""
-    data.lake.replace(table, with_load_time(data.derive(table)))
+    """Replace one Gold table. Lifetime values are stored with their cut-offs and latest rows."""
+    lake = data.lake
+    if table != CLV:
+        lake.replace(table, data.derive(table))
+        return
+    history, current, cutoffs = value_customers(data.lines, data.options)
+    lake.replace(CLV_IN_FULL, with_load_time(history), properties=cutoffs.as_properties())
+    lake.replace(CURRENT_VALUES, current)
 
 
 def set_aside_lines(lake: Lake, lines: DataFrame) -> None:

@@ -1,6 +1,7 @@
 """Joins and filters on keys whose parts may be null, and unions."""
 
 import re
+from collections import Counter
 from collections.abc import Iterable, Sequence
 from datetime import date
 from functools import cached_property, reduce
@@ -56,31 +57,16 @@ class KeySet:
             landmarks.cast("array<string>"),
             F.bool_or(lead.isNull()),
             F.count("*"),
-            F.sum(F.octet_length(F.concat_ws("", *keys.columns))),
+            _text_bytes(keys),
         ).first()
         if is_day:
             covers = is_among(name, map(date.fromisoformat, found))
         else:
             covers = lead.between(*(F.lit(bound).cast(kind) for bound in found))
-        is_small = fits_broadcast(keys.sparkSession, rows, text_bytes or 0)
+        is_small = fits_broadcast(keys.sparkSession, rows, text_bytes)
         return _Extent(covers | lead.isNull() if has_null else covers, is_small)
 
 
-class KeyRegion(KeySet):
-    """The given keys and perhaps more, for work that may cover too much. It never shuffles.
-
-    Keys that are too many to broadcast stand for everything in their first column's days or range.
-    """
-
-    def matching(self, rows: DataFrame) -> DataFrame:
-        covers, is_small = self._extent
-        return super().matching(rows) if is_small else rows.where(covers)
-
-    def others(self, rows: DataFrame) -> DataFrame:
-        covers, is_small = self._extent
-        return super().others(rows) if is_small else rows.where(~covers.eqNullSafe(True))
-
-
 def join_on_key(left: DataFrame, right: DataFrame, key: Sequence[str], how: str) -> DataFrame:
     """Like ``join_large``, except that null matches null and ``right`` may ask for a broadcast.
 
@@ -104,6 +90,12 @@ def join_large(left: DataFrame, right: DataFrame, key: Sequence[str], how: str)
     return left.hint("merge").join(right, list(key), how)
 
 
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Measure rows that are cheap to read, and ask for a broadcast only if they fit one."""
+    count, text_bytes = rows.agg(F.count("*"), _text_bytes(rows)).first()
+    return F.broadcast(rows) if fits_broadcast(rows.sparkSession, count, text_bytes) else rows
+
+
 def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int) -> bool:
     """Whether a table of a measured size stays within the session's limit for broadcasts."""
     setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
@@ -115,3 +107,16 @@ def fits_broadcast(spark: SparkSession, rows: int, text_bytes: int) -> bool:
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """Stack frames by column name; a column that a frame lacks is null in its rows."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
+
+
+def union_widening(frames: Sequence[DataFrame]) -> DataFrame:
+    """Like ``union_all``, except that a column whose type differs between them becomes text."""
+    kinds = Counter(name for name, _ in {column for frame in frames for column in frame.dtypes})
+    return union_all(
+        frame.withColumns({n: F.col(n).cast("string") for n in frame.columns if kinds[n] > 1})
+        for frame in frames
+    )
+
+
+def _text_bytes(rows: DataFrame) -> Column:
+    return F.coalesce(F.sum(F.octet_length(F.concat_ws("", *rows.columns))), F.lit(0))

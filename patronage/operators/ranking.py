@@ -3,15 +3,17 @@
 from collections.abc import Sequence
 from decimal import Decimal
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def value_places(rows: DataFrame, column: str, descending: bool = False) -> DataFrame:
+def value_places(
+    rows: DataFrame, column: str, descending: bool = False, within: Sequence[str] = ()
+) -> DataFrame:
     """Say which places each non-null amount or whole number takes when the rows are sorted.
 
     Returns one row per distinct value with ``first_place`` and ``last_place``, counted from 1, and
-    ``population``, the number of places.
+    ``population``, the number of places. Each group of the ``within`` columns is sorted on its own.
 
     Equal values are counted before the shuffle. Values are then ranked within bands, by the square
     root of their cents, and shifted by the sizes of the earlier bands. Both the number of bands and
@@ -22,25 +24,28 @@ def value_places(rows: DataFrame, column: str, descending: bool = False) -> Data
     band = (F.signum(position) * F.sqrt(F.abs(position.cast("double")) * 100)).cast("bigint")
     counts = (
         rows.where(F.col(column).isNotNull())
-        .groupBy(column)
+        .groupBy(*within, column)
         .agg(F.count("*").alias("ties"))
         .withColumn("band", F.coalesce(band, F.lit(0)))
     )
+    group = Window.partitionBy(*within)
     bands = (
-        counts.groupBy("band")
+        counts.groupBy(*within, "band")
         .agg(F.sum("ties").alias("size"))
         .select(
+            *within,
             "band",
-            (F.sum("size").over(Window.orderBy("band")) - F.col("size")).alias("earlier"),
-            F.sum("size").over(Window.partitionBy()).alias("population"),
+            (F.sum("size").over(group.orderBy("band")) - F.col("size")).alias("earlier"),
+            F.sum("size").over(group).alias("population"),
         )
     )
-    within_band = F.sum("ties").over(Window.partitionBy("band").orderBy(position))
+    within_band = F.sum("ties").over(Window.partitionBy(*within, "band").orderBy(position))
     last_place = F.col("earlier") + F.col("within_band")
     return (
         counts.withColumn("within_band", within_band)
-        .join(bands, "band")
+        .join(bands, [*within, "band"])
         .select(
+            *within,
             column,
             (last_place - F.col("ties") + 1).alias("first_place"),
             last_place.alias("last_place"),
@@ -53,9 +58,11 @@ def exact_quantiles(
     rows: DataFrame, column: str, fractions: Sequence[float]
 ) -> list[Decimal | int | None]:
     """For each fraction p, the value at place ceil(p * n) of the n non-null values, if any."""
+    quantiles = (quantile_of_places(column, fraction) for fraction in fractions)
+    return list(value_places(rows, column).agg(*quantiles).first())
 
-    def value_at(fraction: float):
-        wanted = F.col("population") * F.lit(Decimal(str(fraction)))
-        return F.min(F.when(F.col("last_place") >= wanted, F.col(column)))
 
-    return list(value_places(rows, column).agg(*map(value_at, fractions)).first())
+def quantile_of_places(column: str, fraction: float) -> Column:
+    """An aggregate over ``value_places``: the value at place ceil(fraction * population)."""
+    wanted = F.col("population") * F.lit(Decimal(str(fraction)))
+    return F.min(F.when(F.col("last_place") >= wanted, F.col(column)))

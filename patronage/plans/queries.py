@@ -14,22 +14,26 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.dashboard.export import export_dashboard
+from patronage.dashboard.queries import FEATURED_CATEGORIES
 from patronage.dataset import Dataset
-from patronage.defaults import AS_OF, FIRST_PULL, FIRST_PULL_AS_OF, SECOND_PULL
+from patronage.defaults import AS_OF, FIRST_FAULTY_PULL, FIRST_PULL, FIRST_PULL_AS_OF, SECOND_PULL
 from patronage.gold.jobs import build_gold, store_gold_table
 from patronage.operators.keys import union_all
 from patronage.operators.versions import compare_versions, differs
 from patronage.plans.catalog import CATALOG, catalog_bronze
 from patronage.plans.extract import LINES_EXTRACT, STANDARD_EXTRACTS, extract_tables, stored_pull
 from patronage.plans.incremental import reload_sales_months, restate_values
-from patronage.plans.load import CONTROL_COLUMNS, load_report, load_tables
+from patronage.plans.load import CONTROL_COLUMNS, control_totals, load_report, load_tables
 from patronage.plans.nightly import run_night
+from patronage.plans.rollback import rebuild_from_bronze, roll_back
 from patronage.plans.snapshots import SNAPSHOTS, append_snapshot, start_snapshots
 from patronage.silver.cleaning import LINES, clean_lines, narrow_to_lines
 from patronage.silver.jobs import merge_source, rebuild_silver
 from patronage.sources.bronze import read_bronze, read_mark, sandbox
 from patronage.sources.database import FileSource, Source
-from patronage.sources.scratch import materialize
+from patronage.sources.lake import Lake
+from patronage.sources.scratch import materialize, scratch_folder
 from patronage.sources.warehouse import ParquetWarehouse, Warehouse
 from patronage.tables import (
     BRONZE_LINES,
@@ -38,6 +42,8 @@ from patronage.tables import (
     LINE_KEY,
     LOYALTY,
     SALES,
+    SILVER_LINES,
+    SILVER_OPTIONS,
     SUMMARY_TABLES,
 )
 
@@ -207,6 +213,74 @@ def nightly_run_restart(
     return union_all([warehouse_tables, *bronze_tables])
 
 
+def nightly_run_incremental(
+    spark: SparkSession,
+    folder: str,
+    stamps: Sequence[str] = (FIRST_PULL, SECOND_PULL),
+    as_of: date = FIRST_PULL_AS_OF,
+) -> DataFrame:
+    """Silver, snapshots and warehouse after a full night, and after one that merges its pulls.
+
+    The second night reads the exports named ``next_source_<table>.parquet``.
+    """
+    lake, (first, second) = sandbox(spark, folder), stamps
+
+    def state(pulled_at: str) -> DataFrame:
+        snapshots = control_totals(SNAPSHOTS.name, lake.read(SNAPSHOTS), "clv_to_date")
+        return union_all([_stored_totals(lake), snapshots]).select(
+            F.lit(pulled_at).alias("pulled_at"),
+            "*",
+            F.lit(read_mark(lake, BRONZE_LINES)).alias("watermark"),
+        )
+
+    run_night(spark, lake.base, first, as_of, FileSource(folder))
+    after_first = materialize(state(first))
+    next_source = FileSource(folder, prefix="next_source_")
+    for _ in range(2):
+        run_night(spark, lake.base, second, as_of + timedelta(1), next_source, incremental=True)
+    return after_first.union(state(second))
+
+
+def pull_rollback(
+    spark: SparkSession, folder: str, first_faulty: str = FIRST_FAULTY_PULL, as_of: date = AS_OF
+) -> DataFrame:
+    """Every stored table's rows before and after the latest pulls are withdrawn, and the mark."""
+    lake = sandbox(spark, folder)
+
+    def state() -> DataFrame:
+        pulls = (control_totals(raw.name, read_bronze(lake, raw), None) for raw in BRONZE_TABLES)
+        return union_all([*pulls, _stored_totals(lake)])
+
+    rebuild_from_bronze(lake, ParquetWarehouse(lake), as_of)
+    before = materialize(state().select("table_name", F.col("row_count").alias("rows_before")))
+    for _ in range(2):
+        roll_back(spark, lake.base, first_faulty, as_of)
+    mark = F.when(F.col("table_name") == BRONZE_LINES.name, F.lit(read_mark(lake, BRONZE_LINES)))
+    return before.join(state(), "table_name").withColumn("watermark", mark)
+
+
+def dashboard_export(
+    spark: SparkSession,
+    folder: str,
+    categories: Sequence[str] = FEATURED_CATEGORIES,
+    as_of: date = AS_OF,
+) -> DataFrame:
+    """Rows and control totals of the datasets that an export of the dashboard writes."""
+    lake = sandbox(spark, folder)
+    build_gold(lake, as_of)
+    pages = scratch_folder(spark, "dashboard")
+    return export_dashboard(spark, f"{lake.base}/{CLV.layer}", pages, categories)
+
+
+def _stored_totals(lake: Lake) -> DataFrame:
+    """The rows and control totals of Silver and of the lake's own warehouse."""
+    silver = (
+        control_totals(f"silver_{table.name}", lake.read(table), control)
+        for table, control in ((SILVER_LINES, "line_revenue"), (SILVER_OPTIONS, "option_price"))
+    )
+    return union_all([*silver, load_report(lake, ParquetWarehouse(lake)).drop("rejected_rows")])
+
+
 def _stop_at(stages: set[str], stage: str) -> None:
     if stage in stages:
         raise DrillStop(f"stopped before '{stage}'")

@@ -12,7 +12,11 @@ from patronage.tables import TEXT_WIDTHS, Table
 
 
 class ConstraintError(ValueError):
-    """A table breaks a rule that later stages rely on."""
+    """Tables repeat keys that later stages rely on; ``repeated_keys`` counts them by table."""
+
+    def __init__(self, repeated_keys: Mapping[str, int]):
+        super().__init__("; ".join(f"{name} repeats {n} keys" for name, n in repeated_keys.items()))
+        self.repeated_keys = repeated_keys
 
 
 def any_null(columns: Sequence[str]) -> Column:
@@ -47,7 +51,7 @@ def require_unique_keys(contents: Mapping[Table, DataFrame]) -> None:
         for table, rows in contents.items()
     )
     if broken := sorted(repeated.groupBy("table_name").count().collect()):
-        raise ConstraintError("; ".join(f"{name} repeats {keys} keys" for name, keys in broken))
+        raise ConstraintError(dict(broken))
 
 
 def constraint_report(contents: Mapping[Table, DataFrame]) -> DataFrame:

@@ -1,7 +1,7 @@
 """The rules that type, reject and deduplicate raw order lines and options.
 
 Ids keep their source type here, because numbers sort and join faster than text. They become text
-when the rows are stored under the Silver schema.
+when the rows are stored under the Silver schema. Undeclared columns stay with their rows.
 """
 
 from collections.abc import Callable
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import utc_date
 from patronage.functions.parsing import parse_price, parse_time
-from patronage.operators.keys import KeyRegion
+from patronage.operators.keys import KeySet
 from patronage.operators.versions import keep_greatest
 from patronage.sources.bronze import latest_pull
 from patronage.tables import (
@@ -55,7 +55,8 @@ def type_lines(raw: DataFrame) -> DataFrame:
 def clean_lines(raw: DataFrame) -> DataFrame:
     """The winning version of each line that has a readable time. Guests and refunds stay."""
     has_time = F.col("creation_time_utc").isNotNull()
-    return keep_greatest(type_lines(raw), LINE_KEY, LINE_PRECEDENCE, has_time).withColumns(
+    order = (*LINE_PRECEDENCE, *_undeclared(raw, BRONZE_LINES))
+    return keep_greatest(type_lines(raw), LINE_KEY, order, has_time).withColumns(
         {
             "order_date": utc_date(F.col("creation_time_utc")),
             "line_revenue": F.col("item_price") * F.col("item_quantity"),
@@ -80,7 +81,8 @@ def type_options(raw: DataFrame) -> DataFrame:
 
 def clean_options(raw: DataFrame) -> DataFrame:
     """The winning version of each option with a positive quantity. Discounts stay."""
-    return keep_greatest(type_options(raw.where(_has_quantity())), OPTION_KEY, OPTION_PRECEDENCE)
+    order = (*OPTION_PRECEDENCE, *_undeclared(raw, BRONZE_OPTIONS))
+    return keep_greatest(type_options(raw.where(_has_quantity())), OPTION_KEY, order)
 
 
 def rejected_options(raw: DataFrame) -> DataFrame:
@@ -89,10 +91,10 @@ def rejected_options(raw: DataFrame) -> DataFrame:
 
 
 def narrow_to_lines(stored: DataFrame, batch: DataFrame) -> DataFrame:
-    """Cheaply leave out most of the stored lines or options that a batch's lines cannot match."""
+    """The stored lines or options that belong to one of a batch's lines."""
     # In the stored type, because a range of numbers is not the same as the range of their texts.
     keys = (F.col(name).try_cast(stored.schema[name].dataType) for name in LINE_KEY)
-    return KeyRegion(batch.where(_has_key()).select(*keys).toDF(*LINE_KEY)).matching(stored)
+    return KeySet(batch.where(_has_key()).select(*keys).toDF(*LINE_KEY).distinct()).matching(stored)
 
 
 def option_amount() -> Column:
@@ -110,12 +112,16 @@ def clean_calendar(raw: DataFrame) -> DataFrame:
     return keep_greatest(latest_pull(raw), ["date_key"], list(CALENDAR_ATTRIBUTES))
 
 
+def _undeclared(raw: DataFrame, table: Table) -> list[str]:
+    return sorted(set(raw.columns) - set(table.columns))
+
+
 def _has_key() -> Column:
     return F.col("order_id").isNotNull() & F.col("lineitem_id").isNotNull()
 
 
 def _has_quantity() -> Column:
-    return F.col("option_quantity").between(1, 2**31 - 1)
+    return F.col("option_quantity").try_cast("bigint").between(1, 2**31 - 1)
 
 
 def _rejected(raw: DataFrame, is_faulty: Column, fault: str) -> DataFrame:

@@ -6,10 +6,10 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from patronage.operators.keys import KeySet
-from patronage.operators.versions import compare_versions, outranks
+from patronage.operators.keys import union_widening
+from patronage.operators.versions import changed, compare_versions, outranks
 from patronage.session import concurrently
-from patronage.silver.changes import Changes
+from patronage.silver.changes import Changes, apply_changes
 from patronage.silver.cleaning import FEEDS, Feed, narrow_to_lines
 from patronage.sources.bronze import checked_stamp, read_bronze
 from patronage.sources.database import Source, read_source
@@ -52,7 +52,8 @@ def merge_batch(
     """Merge raw rows into the stored Silver table and return what that changed.
 
     With ``in_order`` the batch is known to be the freshest copy and its rows replace the stored
-    ones. Without, a row replaces only a version that it outranks, so batches may come in any order.
+    ones that differ. Without, a row replaces any version that it outranks, if only by its stamp, so
+    that batches may come in any order. Keep to one of the two ways between rebuilds.
 
     The changes are logged under the batch's name before they are applied. Running the same batch
     again, after a failure at any point, applies and returns the same changes, so the tables that
@@ -65,15 +66,21 @@ def merge_batch(
         stored = lake.read(table)
         if lake.exists(table):
             stored = narrow_to_lines(stored, raw)
-        incoming = table.conform(feed.clean(raw))
+        incoming = feed.clean(raw)
+        # Either side may have undeclared columns that the other lacks.
+        both = union_widening([stored, table.fitted_to(incoming).conform(incoming)])
+        fitted = table.fitted_to(both)
+        stored, incoming = (fitted.conform(_with_nulls(rows, both)) for rows in (stored, incoming))
         changes = compare_versions(stored, incoming, table.key, ignore=["pulled_at"])
-        lake.replace(log, changes if in_order else changes.where(outranks(feed.precedence)), batch)
+        order = (*feed.precedence, *sorted(set(fitted.columns) - set(table.columns)))
+        lake.replace(log, changes if in_order else changes.where(outranks(order)), batch)
 
     quarantine = partial(lake.append, feed.bronze.quarantine(), feed.rejected(raw), batch)
     concurrently(lake.spark, [quarantine] if is_repeat else [log_changes, quarantine])
     logged = lake.read_batch(log, batch)
-    # Most of a batch is new and displaces nothing, unless an earlier attempt has stored it.
-    displacing = logged if is_repeat else logged.where(F.col("change") != "inserted")
-    keys = KeySet(displacing.select(*table.key))
-    lake.replace_keys(table, keys, logged.select(*table.key, "after.*"))
+    apply_changes(lake, table, changed(logged) if in_order else logged)
     return logged
+
+
+def _with_nulls(rows: DataFrame, model: DataFrame) -> DataFrame:
+    return rows.withColumns(dict.fromkeys(set(model.columns) - set(rows.columns), F.lit(None)))

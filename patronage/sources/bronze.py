@@ -5,12 +5,14 @@ table, named ``<table>.parquet``, and optionally their marks in ``watermark_mani
 archive is read where it lies and never changed; new pulls go into the lake.
 """
 
+from collections.abc import Iterable
 from datetime import UTC, datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.parsing import parse_time
+from patronage.operators.keys import union_widening
 from patronage.sources.files import Folder
 from patronage.sources.lake import Lake
 from patronage.sources.scratch import scratch_folder
@@ -46,12 +48,22 @@ def archive_path(lake: Lake, name: str) -> str | None:
 
 
 def read_bronze(lake: Lake, table: Table) -> DataFrame:
-    """Every pull of a table, archived or not, under the declared schema."""
+    """Every pull of a table, archived or not. A column whose type has changed is text."""
     path = archive_path(lake, table.name)
     if not path:
         return lake.read(table)
-    archived = lake.spark.read.schema(table.schema).parquet(path)
-    return archived.unionByName(lake.read(table)) if lake.exists(table) else archived
+    archived = _not_withdrawn(lake, lake.spark.read.schema(table.schema).parquet(path))
+    return union_widening([archived, lake.read(table)]) if lake.exists(table) else archived
+
+
+def withdraw_pulls(lake: Lake, tables: Iterable[Table], first: str) -> None:
+    """Stop reading the pulls from a stamp on. Earlier ones, and the archive's files, stay."""
+    archive = lake.journal("archive")
+    end = min(checked_stamp(first), archive.latest().get("end", first))
+    if end != archive.latest().get("end"):
+        archive.add(archive.latest() | {"end": end})
+    for table in tables:
+        lake.drop_batches(table, F.col("pulled_at") >= first)
 
 
 def stream_bronze(lake: Lake, table: Table) -> DataFrame:
@@ -60,7 +72,7 @@ def stream_bronze(lake: Lake, table: Table) -> DataFrame:
     if path := archive_path(lake, table.name):
         # As a pattern, the path may be one file as well as a folder.
         archived = lake.spark.readStream.schema(table.schema).parquet(f"{path}*")
-        return pulls.unionByName(archived)
+        return pulls.unionByName(_not_withdrawn(lake, archived))
     return pulls
 
 
@@ -90,6 +102,17 @@ def advance_mark(lake: Lake, table: Table, pull: DataFrame, column: str) -> None
         lake.journal(f"marks/{table.name}").add({MARK_FIELD: latest.isoformat()})
 
 
+def reset_mark(lake: Lake, table: Table, rows: DataFrame, column: str) -> None:
+    """Set the mark to the latest time in some rows, or to ``FIRST_MARK``, even if that is back."""
+    mark = _latest_time(rows, F.col(column)) or FIRST_MARK
+    lake.journal(f"marks/{table.name}").add({MARK_FIELD: mark.isoformat()})
+
+
+def _not_withdrawn(lake: Lake, archived: DataFrame) -> DataFrame:
+    end = lake.journal("archive").latest().get("end")
+    return archived.where(F.col("pulled_at") < end) if end else archived
+
+
 def _archived_mark(lake: Lake, table: Table) -> datetime | None:
     path = archive_path(lake, "watermark_manifest")
     if not path or not Folder(lake.spark, path).exists():

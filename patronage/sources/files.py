@@ -1,6 +1,7 @@
-"""Small control files, on whichever file system Spark is configured for."""
+"""Folders and small control files, on whichever file system Spark is configured for."""
 
 import json
+from bisect import bisect_left
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -30,10 +31,32 @@ class Folder:
         matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
         return matches[-1].getPath().getName() if matches else None
 
-    def parents_of(self, pattern: str) -> list[str]:
-        """The folders below this one that hold a match of a glob pattern."""
-        matches = self._system.globStatus(self._hadoop_path(self._root, pattern))
-        return [match.getPath().getParent().toString() for match in matches]
+    def matches(self, pattern: str) -> list[str]:
+        """The paths below this folder that match a glob pattern."""
+        found = self._system.globStatus(self._hadoop_path(self._root, pattern))
+        return [match.getPath().toString() for match in found or ()]
+
+    def partitions(self, depth: int) -> list[str]:
+        """The partition folders so many levels down, as relative paths; at 0, this one itself."""
+        if not depth:
+            return [""]
+        found = self.matches("/".join(["*=*"] * depth))
+        return ["/".join(path.split("/")[-depth:]) for path in found]
+
+    def has(self, relative: str) -> bool:
+        return self._system.exists(self._hadoop_path(self._root, relative))
+
+    def move(self, relative: str, to: str) -> None:
+        """Rename something below this folder to a path there that is not taken."""
+        source, target = (self._hadoop_path(self._root, path) for path in (relative, to))
+        if not self._system.exists(parent := target.getParent()):
+            self._system.mkdirs(parent)
+        if self._system.exists(target) or not self._system.rename(source, target):
+            raise ConcurrentWriteError(f"could not rename {relative} to {to} in {self.path}")
+
+    def remove(self) -> None:
+        """Delete the folder. It must hold only what this run has written."""
+        self._system.delete(self._root, True)
 
     def names(self) -> list[str]:
         """The sorted names of the folder's children; none if it does not exist."""
@@ -74,24 +97,38 @@ class Journal:
     def __init__(self, spark: SparkSession, path: str):
         self.path = path
         self._folder = Folder(spark, path)
-        self._last = self._folder.last_name("[0-9]*.json")
-
-    @property
-    def length(self) -> int:
-        """The number of entries."""
-        return int(self._last.removesuffix(".json")) if self._last else 0
+        self.length = self._count()
+        self._latest = None
 
-    def entries(self) -> list[dict]:
-        """All entries, oldest first."""
-        names = (name for name in self._folder.names() if name.endswith(".json"))
-        return [json.loads(self._folder.read_text(name)) for name in names]
+    def entries(self, after: int = 0) -> list[dict]:
+        """The entries beyond the first so many, oldest first."""
+        return [self._read(number) for number in range(after + 1, self.length + 1)]
 
     def latest(self) -> dict:
         """The last entry, or an empty one."""
-        return json.loads(self._folder.read_text(self._last)) if self._last else {}
+        if self._latest is None:
+            self._latest = self._read(self.length) if self.length else {}
+        return self._latest
 
     def add(self, entry: dict) -> None:
         """Add an entry; fail if someone else added one since this journal was opened."""
-        name = f"{self.length + 1:010d}.json"
-        self._folder.create_file(name, json.dumps(entry).encode())
-        self._last = name
+        self._folder.create_file(_entry_name(self.length + 1), json.dumps(entry).encode())
+        self.length, self._latest = self.length + 1, None
+
+    def _read(self, number: int) -> dict:
+        return json.loads(self._folder.read_text(_entry_name(number)))
+
+    def _count(self) -> int:
+        """Found by bisection, since a stream's journal grows too long to list."""
+
+        def is_missing(number: int) -> bool:
+            return not self._folder.has(_entry_name(number))
+
+        beyond = 1
+        while not is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, beyond // 2, key=is_missing)
+
+
+def _entry_name(number: int) -> str:
+    return f"{number:010d}.json"

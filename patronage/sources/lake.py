@@ -1,47 +1,39 @@
-"""Parquet tables that change in one step, so that a job can stop anywhere and be run again.
+"""Parquet tables at fixed paths, which change by whole partitions and only through finished writes.
 
-Spark's overwrite mode empties a folder before it fills it: a failed job loses the table, and a
-merge cannot read what it replaces. Here Spark writes into a new folder, and only then does a small
-manifest name the paths that now make up the table::
-
-    <base>/<layer>/<table>/write=<id>/<partition folders>/part-*.parquet
-    <base>/<layer>/<table>/_manifest/0000000007.json
-
-Output that was never published is never read, and a DataFrame that was read earlier keeps showing
-the rows it had. Nothing is deleted; ``Lake.superseded`` lists what a retention policy may expire.
+A table is the plain, partitioned Parquet folder ``<base>/<layer>/<table>``. See ``publishing`` for
+how it is replaced. A DataFrame that was read before a change cannot be used after it.
 """
 
 import re
-from collections.abc import Callable, Iterable
-from functools import lru_cache
+from collections.abc import Callable, Iterable, Iterator, Mapping
+from functools import lru_cache, partial
 from urllib.parse import unquote
-from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from patronage.operators.keys import KeySet
+from patronage.operators.keys import KeySet, union_widening
 from patronage.session import set_if_unset
+from patronage.sources import layout
 from patronage.sources.files import Folder, Journal
-from patronage.tables import Table
+from patronage.sources.publishing import WORK, PublishedFolder
+from patronage.tables import BATCH, Table
 
-_WRITE = "write="
 _BATCH_NAME = re.compile(r"[A-Za-z0-9_-]+")
-_ROWS_PER_FILE = 5_000_000
-_SMALL_FILE_BYTES = 8 * 1024**2
 _REMEMBERED_SCANS = 32
-
-_Paths = tuple[str, ...]
-_RowFilter = Callable[[DataFrame], DataFrame]
+_WHOLE = ("",)
 
 
 class Lake:
-    """The tables under one base folder. Each table takes one writer at a time."""
+    """The tables under one base folder. Each table takes one writer at a time.
 
-    def __init__(self, spark: SparkSession, base: str):
+    Open a lake ``read_only`` where another job may be writing to it.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, read_only: bool = False):
         self.spark = spark
         self.base = str(base).rstrip("/")
-        # Published files never change, so a scan of the same paths need not list them again.
+        self._read_only = read_only
+        # The files of one version never change, so they need not be listed again.
         self._scan = lru_cache(_REMEMBERED_SCANS)(self._open)
         # Spark would start one listing task per partition folder, however few cores there are.
         set_if_unset(
@@ -51,7 +43,7 @@ class Lake:
         )
 
     def folder(self, table: Table) -> str:
-        return f"{self.base}/{table.layer}/{table.name}"
+        return "/".join(filter(None, (self.base, table.layer, table.name)))
 
     def journal(self, name: str) -> Journal:
         """Control records that belong to the lake, such as marks and run logs."""
@@ -63,158 +55,196 @@ class Lake:
 
     def version(self, table: Table) -> int:
         """How many times the table has been published."""
-        return self._manifest(table).length
+        return self._log(table).length
+
+    def properties(self, table: Table) -> dict:
+        """What was stored along with the table's rows. It stays until other properties are."""
+        return self._log(table).latest().get("properties", {})
 
-    def create(self, table: Table) -> None:
+    def create(self, table: Table, properties: Mapping | None = None) -> None:
         """Publish the table with no rows, unless it exists."""
-        manifest = self._manifest(table)
-        if not manifest.length:
-            self._publish(table, manifest, [])
+        if not (log := self._log(table)).length:
+            self._publish(table, log, self._no_rows, properties)
 
     def read(self, table: Table) -> DataFrame:
-        """The table's current rows under its declared schema; none if it does not exist."""
-        return self._scan(table, _paths(self._manifest(table)))
+        """The table's current rows; none if it does not exist."""
+        rows = self._read(table, self._log(table), ["*"])
+        return table.empty(self.spark) if rows is None else rows
 
     def read_batch(self, table: Table, batch: str) -> DataFrame | None:
         """The rows that were stored under a batch name, if that has happened."""
-        paths = _paths_of_batch(self._manifest(table), batch)
-        return self._scan(table, paths) if paths else None
+        return self._read(table, self._log(table), [_checked(table, batch)])
 
     def read_since(self, table: Table, version: int) -> DataFrame:
-        """The rows that an append-only table has gained since it had the given version."""
-        return self._scan(table, _paths(self._manifest(table))[version:])
+        """The batches that a table has gained since it had the given version."""
+        log = self._log(table)
+        batches = {change["batch"] for change in log.entries(after=version)} - {None}
+        rows = self._read(table, log, sorted(batches))
+        return table.empty(self.spark) if rows is None else rows
 
     def stream(self, table: Table) -> DataFrame:
-        """A stream of the files that are written to an append-only table.
-
-        It does not wait for the manifest, so rows come twice if a job died between writing and
-        publishing them. Use it for consumers that absorb repeats.
-        """
+        """A stream of the batches that are appended to a table, under its declared schema."""
         Folder(self.spark, self.folder(table)).create()
         # A stream matches columns by position, and those of folders come last, outermost first.
-        kinds, folders = {**table.columns, "write": "string"}, ("write", *table.partition_by)
+        kinds, folders = {**table.columns, BATCH: "string"}, (BATCH, *table.partition_by)
         in_order = (*(name for name in kinds if name not in folders), *folders)
         reader = self.spark.readStream.schema(", ".join(f"{n} {kinds[n]}" for n in in_order))
         return reader.parquet(self.folder(table)).select(*table.columns)
 
-    def replace(self, table: Table, rows: DataFrame, batch: str | None = None) -> None:
+    def replace(
+        self,
+        table: Table,
+        rows: DataFrame,
+        batch: str | None = None,
+        properties: Mapping | None = None,
+    ) -> None:
         """Make ``rows`` the whole table, unless it already holds a batch of the given name."""
-        manifest = self._manifest(table)
-        if batch is None or not _paths_of_batch(manifest, batch):
-            self._publish(table, manifest, [self._write(table, rows, batch or "full")])
+        if batch is None or self.read_batch(table, batch) is None:
+            table = table.fitted_to(rows)
+            inside = _batch_folder(batch or "full", 0) if table.in_batches else ""
+            write = partial(layout.write, table, rows, inside=inside)
+            self._publish(table, self._log(table), write, properties)
 
     def append(self, table: Table, rows: DataFrame, batch: str) -> None:
         """Add rows once: a batch name that the table already holds adds nothing."""
-        manifest = self._manifest(table)
-        if not _paths_of_batch(manifest, batch):
-            self._publish(table, manifest, [*_paths(manifest), self._write(table, rows, batch)])
+        if self.read_batch(table, batch) is None:
+            table, log = table.fitted_to(rows), self._log(table)
+            schemas = _schemas(log)
+            schemas += [] if table.columns in schemas else [table.columns]
+            inside = _batch_folder(batch, schemas.index(table.columns))
+            write = partial(layout.write, table, rows, inside=inside)
+            self._publish(table, log, write, depth=1, schemas=schemas, batch=batch)
+
+    def drop_batches(self, table: Table, condition: Column) -> None:
+        """Take out every batch with a row that meets the condition, and free its name."""
+        log = self._log(table)
+        if emptied := self._folders(table, log, condition):
+            schemas = _schemas(log)
+            self._publish(table, log, self._no_rows, depth=1, emptied=emptied, schemas=schemas)
+
+    def replace_partitions(self, table: Table, condition: Column, rows: DataFrame) -> None:
+        """Replace the partitions of ``rows``, and empty any others that meet the condition."""
+        log = self._log(table)
+        emptied = self._folders(table, log, condition)
+        write = partial(layout.write, table, rows)
+        self._publish(table, log, write, depth=len(table.partition_by), emptied=emptied)
 
     def replace_where(self, table: Table, condition: Column, rows: DataFrame) -> None:
-        """Swap the stored rows that meet a condition, best on partition columns, for ``rows``."""
-        self._swap(
-            table,
-            rows,
-            outgoing=lambda stored: stored.where(condition),
-            staying=lambda stored: stored.where(~condition.eqNullSafe(True)),
-        )
+        """Swap the stored rows that meet a condition for ``rows``, which are read twice."""
+        outgoing = self.read(table).where(condition)
+        self._rewrite(table, outgoing, lambda kept: kept.where(~condition.eqNullSafe(True)), rows)
 
-    def replace_keys(self, table: Table, keys: KeySet, rows: DataFrame) -> None:
-        """Swap the stored rows that match one of the keys for ``rows``."""
-        self._swap(table, rows, outgoing=keys.matching, staying=keys.others)
+    def replace_keys(
+        self, table: Table, keys: KeySet, rows: DataFrame, outgoing: DataFrame | None = None
+    ) -> None:
+        """Swap the stored rows that match one of the keys for ``rows``, which are read twice.
 
-    def compact(self, table: Table) -> None:
-        """Rewrite together the small files that a long run of merges leaves behind."""
-        if self.exists(table):
-            self._swap(
-                table,
-                table.empty(self.spark),
-                outgoing=lambda stored: stored.where(F.col("file.file_size") < _SMALL_FILE_BYTES),
-                staying=lambda stored: stored,
-            )
+        A caller who knows the ``outgoing`` rows spares the search for their partitions.
+        """
+        outgoing = keys.matching(self.read(table)) if outgoing is None else outgoing
+        self._rewrite(table, outgoing, keys.others, rows)
 
     def superseded(self) -> list[str]:
-        """The folders that no table uses any more. Ask while no job is writing."""
-        unused = []
-        for root in Folder(self.spark, self.base).parents_of("*/*/_manifest"):
-            paths = _paths(Journal(self.spark, f"{root}/_manifest"))
-            in_use = set(map(_write_folder, paths))
-            writes = (name for name in Folder(self.spark, root).names() if name.startswith(_WRITE))
-            unused += [f"{root}/{name}" for name in writes if name not in in_use]
-        return unused
-
-    def _swap(
-        self, table: Table, rows: DataFrame, outgoing: _RowFilter, staying: _RowFilter
+        """The folders of replaced and of abandoned output. Ask while no job is writing."""
+        return Folder(self.spark, self.base).matches(f"*/{WORK}/*/{{staged,superseded}}-*")
+
+    def _rewrite(
+        self,
+        table: Table,
+        outgoing: DataFrame,
+        staying: Callable[[DataFrame], DataFrame],
+        rows: DataFrame,
+    ) -> None:
+        """Replace the partitions that lose or gain a row. All others stay as they are stored."""
+        log = self._log(table)
+        if not log.length:
+            self.replace(table, rows)
+            return
+        (recorded,), rows = _recorded(table, log), table.fitted_to(rows).conform(rows)
+        if not (touched := layout.touched_partitions(table, outgoing, rows)):
+            return
+        stored = self._scan(recorded, log.length, _WHOLE)
+        # Files cannot be read under another type, so a change of type rewrites them all.
+        kinds = recorded.columns
+        fits = all(kinds.get(name) in (None, kind, "string") for name, kind in rows.dtypes)
+        depth, emptied = len(table.partition_by) if fits else 0, []
+        if depth:
+            stored = stored.where(layout.is_partition_among(table, touched))
+            if losing_only := [partition for partition, gains in touched.items() if not gains]:
+                emptied = self._folders(table, log, layout.is_partition_among(table, losing_only))
+        kept = staying(layout.table_rows(recorded, stored, self.folder(table)))
+        rows = union_widening([kept, rows])
+        table = table.fitted_to(rows)
+        self._publish(table, log, partial(layout.write, table, rows), depth=depth, emptied=emptied)
+
+    def _folders(self, table: Table, log: Journal, condition: Column) -> list[str]:
+        """The folders of the stored batches, or else partitions, that meet a condition."""
+        folder = layout.partition_folder(table)
+        scans = self._scans(table, log, ["*"])
+        found = (rows.where(condition).select(folder).distinct().collect() for _, rows in scans)
+        return [unquote(name) for names in found for (name,) in names]
+
+    def _read(self, table: Table, log: Journal, batches: Iterable[str]) -> DataFrame | None:
+        path = self.folder(table)
+        parts = [layout.table_rows(*scan, path) for scan in self._scans(table, log, batches)]
+        return union_widening(parts) if parts else None
+
+    def _scans(
+        self, table: Table, log: Journal, batches: Iterable[str]
+    ) -> Iterator[tuple[Table, DataFrame]]:
+        """A scan for each schema under which the table, or some of the batches, were written."""
+        root = Folder(self.spark, self.folder(table))
+        for number, recorded in enumerate(_recorded(table, log)):
+            patterns = (_batch_folder(batch, number) for batch in batches)
+            if folders := tuple(filter(root.last_name, patterns)) if table.in_batches else _WHOLE:
+                yield recorded, self._scan(recorded, log.length, folders)
+
+    def _open(self, table: Table, _version: int, folders: tuple[str, ...]) -> DataFrame:
+        return layout.scan(self.spark, table, self.folder(table), folders)
+
+    def _no_rows(self, path: str) -> None:
+        Folder(self.spark, path).create()
+
+    def _log(self, table: Table) -> Journal:
+        return PublishedFolder(self.spark, self.folder(table), not self._read_only).log()
+
+    def _publish(
+        self,
+        table: Table,
+        log: Journal,
+        write: Callable[[str], None],
+        properties: Mapping | None = None,
+        depth: int = 0,
+        emptied: Iterable[str] = (),
+        schemas: list | None = None,
+        batch: str | None = None,
     ) -> None:
-        """Rewrite just the files that hold outgoing rows; all others stay as they are stored."""
-        manifest = self._manifest(table)
-        paths = _paths(manifest)
-        if touched := self._files_holding(table, paths, outgoing):
-            rows = staying(self._open(table, touched)).unionByName(table.conform(rows))
-            # A folder that loses some of its files is listed file by file from now on.
-            split = set(map(_write_folder, touched))
-            files = map(_relative, self._scan(table, paths).inputFiles())
-            paths = {*paths, *(file for file in files if _write_folder(file) in split)}
-            paths = sorted(paths - split - set(touched))
-        self._publish(table, manifest, [*paths, self._write(table, rows, "part")])
-
-    def _files_holding(self, table: Table, paths: _Paths, wanted: _RowFilter) -> _Paths:
-        if not paths:
-            return ()
-        stored = self._scan(table, paths).withColumn("file", F.col("_metadata"))
-        files = wanted(stored).select("file.file_path").distinct().collect()
-        return tuple(sorted(_relative(row.file_path) for row in files))
-
-    def _open(self, table: Table, paths: _Paths) -> DataFrame:
-        if not paths:
-            return table.empty(self.spark)
-        root = self.folder(table)
-        reader = self.spark.read.schema(table.schema).option("basePath", root)
-        return reader.parquet(*(f"{root}/{path}" for path in paths)).select(*table.columns)
-
-    def _write(self, table: Table, rows: DataFrame, name: str) -> str:
-        if not _BATCH_NAME.fullmatch(name):
-            raise ValueError(f"a batch name has only letters, digits, '_' and '-', not {name!r}")
-        path = f"{_WRITE}{name}.w{uuid4().hex[:12]}"
-        writer = _laid_out(table, rows).write.option("maxRecordsPerFile", _ROWS_PER_FILE)
-        writer.partitionBy(*table.partition_by).parquet(f"{self.folder(table)}/{path}")
-        return path
-
-    def _manifest(self, table: Table) -> Journal:
-        return Journal(self.spark, f"{self.folder(table)}/_manifest")
-
-    @staticmethod
-    def _publish(table: Table, manifest: Journal, paths: Iterable[str]) -> None:
-        manifest.add({"schema": table.schema, "paths": list(paths)})
-
-
-def _laid_out(table: Table, rows: DataFrame) -> DataFrame:
-    """Cluster rows by ranges, which fill tasks evenly even if one partition dwarfs the others."""
-    rows = table.conform(rows)
-    if table.layer == "quarantine":
-        # These are a few rows from every task, each of which would otherwise write its own file.
-        return rows.hint("rebalance")
-    if not table.cluster_by:
-        return rows
-    if table.day_column:
-        # Going by bytes alone, Spark may leave one task to open the files of hundreds of days.
-        tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        rows = rows.repartitionByRange(tasks, *table.cluster_by)
-    else:
-        rows = rows.repartitionByRange(*table.cluster_by)
-    return rows.sortWithinPartitions(*table.cluster_by)
-
-
-def _paths(manifest: Journal) -> _Paths:
-    return tuple(manifest.latest().get("paths", ()))
-
-
-def _paths_of_batch(manifest: Journal, batch: str) -> _Paths:
-    return tuple(path for path in _paths(manifest) if path.startswith(f"{_WRITE}{batch}."))
-
-
-def _write_folder(path: str) -> str:
-    return path.partition("/")[0]
-
-
-def _relative(file_uri: str) -> str:
-    return unquote(file_uri[file_uri.rindex(f"/{_WRITE}") + 1 :])
+        if self._read_only:
+            raise PermissionError(f"{self.base} was opened for reading only")
+        details = {
+            "schemas": schemas or [table.columns],
+            "properties": properties or log.latest().get("properties", {}),
+            "batch": batch,
+        }
+        PublishedFolder(self.spark, self.folder(table)).publish(log, write, details, depth, emptied)
+
+
+def _schemas(log: Journal) -> list[dict[str, str]]:
+    return list(log.latest().get("schemas", ()))
+
+
+def _recorded(table: Table, log: Journal) -> list[Table]:
+    """The table under each schema that it has files of. Only an open table's can differ."""
+    return [table.with_columns(columns) if table.is_open else table for columns in _schemas(log)]
+
+
+def _batch_folder(batch: str, schema_number: int) -> str:
+    return f"{BATCH}={batch}.{schema_number}"
+
+
+def _checked(table: Table, batch: str) -> str:
+    if not table.in_batches:
+        raise ValueError(f"{table.name} is not stored in batches")
+    if not _BATCH_NAME.fullmatch(batch):
+        raise ValueError(f"a batch name has only letters, digits, '_' and '-', not {batch!r}")
+    return batch

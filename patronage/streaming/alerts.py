@@ -13,7 +13,7 @@ from patronage.operators.keys import KeySet
 from patronage.sources.lake import Lake
 from patronage.sources.scratch import cached
 from patronage.streaming.runner import start_stream
-from patronage.tables import Table
+from patronage.tables import BY_CUSTOMER_BUCKET, Table
 
 ALERTS = Table(
     "live",
@@ -25,7 +25,9 @@ ALERTS = Table(
         "returned_date": "date",
     },
     key=("user_id", "last_active_date"),
+    partition_by=("bucket",),
     cluster_by=("user_id",),
+    derived=BY_CUSTOMER_BUCKET,
 )
 
 

@@ -5,18 +5,23 @@ Nothing is ever read with an inferred schema: inference would turn the partition
 """
 
 from collections.abc import Iterable, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+# The outermost partition column of a table that is stored in batches.
+BATCH = "batch"
+
 
 @dataclass(frozen=True)
 class Table:
     """A stored table.
 
-    ``required`` columns may not be null in the warehouse. ``cluster_by`` is the order in which
-    rows are spread over files; it starts with the ``partition_by`` columns.
+    ``required`` columns may not be null in the warehouse. A partition is the unit that a merge
+    rewrites. ``partition_by`` names columns, or formulas in ``derived`` that only name folders, and
+    ``cluster_by`` orders the rows within. A table ``in_batches`` grows by named appends. One that
+    ``is_open`` also keeps the columns that nobody declared.
     """
 
     layer: str
@@ -26,6 +31,9 @@ class Table:
     required: tuple[str, ...] = ()
     partition_by: tuple[str, ...] = ()
     cluster_by: tuple[str, ...] = ()
+    derived: Mapping[str, str] = field(default_factory=dict, hash=False)
+    in_batches: bool = False
+    is_open: bool = False
 
     @property
     def schema(self) -> str:
@@ -35,7 +43,23 @@ class Table:
     @property
     def day_column(self) -> str | None:
         """The date that the table is partitioned by, if it has a partition per day."""
-        return next((name for name in self.partition_by if self.columns[name] == "date"), None)
+        return next((name for name in self.partition_by if self.columns.get(name) == "date"), None)
+
+    def with_columns(self, columns: Mapping[str, str]) -> "Table":
+        """The same stored table with further columns, or other types for some."""
+        return replace(self, columns={**self.columns, **columns})
+
+    def fitted_to(self, rows: DataFrame) -> "Table":
+        """An open table with the rows' further columns and fields, and their text for numbers."""
+
+        def gives_way(declared: str | None, given: str) -> bool:
+            is_text_for_number = (declared, given) == ("bigint", "string")
+            return not declared or declared.startswith("struct") or is_text_for_number
+
+        given = rows.dtypes if self.is_open else ()
+        return self.with_columns(
+            {name: kind for name, kind in given if gives_way(self.columns.get(name), kind)}
+        )
 
     def conform(self, rows: DataFrame, only: Iterable[str] | None = None) -> DataFrame:
         """Select the declared columns in their declared types; a value too large becomes null."""
@@ -57,8 +81,8 @@ class Table:
 
     def quarantine(self) -> "Table":
         """The table that holds this one's rejected rows, each with its reason."""
-        columns = {**self.columns, "reason": "string"}
-        return Table("quarantine", f"{self.layer}_{self.name}", columns)
+        name, columns = f"{self.layer}_{self.name}", {**self.columns, "reason": "string"}
+        return Table("quarantine", name, columns, in_batches=self.in_batches, is_open=self.is_open)
 
     def change_log(self) -> "Table":
         """The table that records this one's latest update: every key's row before and after."""
@@ -66,9 +90,21 @@ class Table:
         fields = (f"{name}: {kind}" for name, kind in self.columns.items() if name not in keys)
         row = f"struct<{', '.join(fields)}>"
         columns = {**keys, "change": "string", "before": row, "after": row}
-        return Table(self.layer, f"{self.name}_changes", columns)
+        name = f"{self.name}_changes"
+        return Table(self.layer, name, columns, in_batches=True, is_open=self.is_open)
 
 
+def by_quarter(day: str) -> dict[str, str]:
+    """A derived partition for tables whose changes are mostly recent."""
+    return {"quarter": f"concat(year({day}), 'Q', quarter({day}))"}
+
+
+# Order ids grow with time, so their length and first two characters keep recent orders together.
+BY_ORDER_RANGE = {
+    "order_range": "concat(length(order_id), '-', left(order_id, least(length(order_id) - 7, 2)))"
+}
+BY_CUSTOMER_BUCKET = {"bucket": "pmod(xxhash64(user_id), 16)"}
+
 LINE_KEY = ("order_id", "lineitem_id")
 OPTION_KEY = (*LINE_KEY, "option_group_name", "option_name")
 
@@ -106,6 +142,8 @@ BRONZE_LINES = Table(
     },
     key=LINE_KEY,
     partition_by=("pulled_at",),
+    in_batches=True,
+    is_open=True,
 )
 
 BRONZE_OPTIONS = Table(
@@ -122,6 +160,8 @@ BRONZE_OPTIONS = Table(
     },
     key=OPTION_KEY,
     partition_by=("pulled_at",),
+    in_batches=True,
+    is_open=True,
 )
 
 BRONZE_CALENDAR = Table(
@@ -130,6 +170,8 @@ BRONZE_CALENDAR = Table(
     {"date_key": "date", **CALENDAR_ATTRIBUTES, "pulled_at": "string"},
     key=("date_key",),
     partition_by=("pulled_at",),
+    in_batches=True,
+    is_open=True,
 )
 
 BRONZE_TABLES = (BRONZE_LINES, BRONZE_OPTIONS, BRONZE_CALENDAR)
@@ -153,8 +195,10 @@ SILVER_LINES = Table(
         "pulled_at": "string",
     },
     key=LINE_KEY,
-    partition_by=("restaurant_id",),
-    cluster_by=("restaurant_id", "order_date", *LINE_KEY),
+    partition_by=("restaurant_id", "quarter"),
+    cluster_by=("order_date", *LINE_KEY),
+    derived=by_quarter("order_date"),
+    is_open=True,
 )
 
 SILVER_OPTIONS = Table(
@@ -170,7 +214,10 @@ SILVER_OPTIONS = Table(
         "pulled_at": "string",
     },
     key=OPTION_KEY,
-    cluster_by=OPTION_KEY,
+    partition_by=("order_range",),
+    cluster_by=LINE_KEY,
+    derived=BY_ORDER_RANGE,
+    is_open=True,
 )
 
 CLV = Table(
@@ -192,7 +239,24 @@ CLV = Table(
     key=("user_id", "snapshot_date"),
     required=("user_id", "snapshot_date"),
     partition_by=("snapshot_date",),
-    cluster_by=("snapshot_date", "user_id"),
+    cluster_by=("user_id",),
+)
+
+# The same files hold a day's spend in full where it overflows, so totals can be run again on them.
+CLV_IN_FULL = CLV.with_columns({"outsized_spend": "decimal(38,2)"})
+
+# Where each customer's history ends. Written with that history, and kept in step with it.
+CURRENT_VALUES = Table(
+    "gold",
+    "customer_clv_current",
+    {
+        "user_id": "string",
+        "first_order_date": "date",
+        "last_order_date": "date",
+        "clv_to_date": "decimal(12,2)",
+        "order_count_to_date": "int",
+    },
+    key=("user_id",),
 )
 
 RFM = Table(
@@ -241,7 +305,7 @@ SALES = Table(
     key=("sales_date", "restaurant_id", "item_category"),
     required=("sales_date",),
     partition_by=("year", "month"),
-    cluster_by=("year", "month", "sales_date", "restaurant_id"),
+    cluster_by=("sales_date", "restaurant_id"),
 )
 
 LOYALTY = Table(

@@ -93,12 +93,12 @@ def options_of(spark: SparkSession, *rows: Mapping) -> DataFrame:
     return clean_options(frame(spark, BRONZE_OPTIONS, rows))
 
 
-def write_source(folder: Path, lines=(), options=(), calendar=()) -> str:
+def write_source(folder: Path, lines=(), options=(), calendar=(), prefix="source_") -> str:
     """Write an export of the source database."""
     folder.mkdir(parents=True, exist_ok=True)
     for table, rows in zip(BRONZE_TABLES, (lines, options, calendar)):
         exported = arrow(table, rows).drop_columns("pulled_at")
-        pq.write_table(exported, folder / f"source_{table.name}.parquet")
+        pq.write_table(exported, folder / f"{prefix}{table.name}.parquet")
     return str(folder)
 
 
@@ -114,8 +114,15 @@ def write_archive(folder: Path, lines=(), options=(), calendar=(), marks=None) -
     return str(folder)
 
 
+def write_empty_tables(folder: Path) -> str:
+    """An archive and two nights' sources without any row."""
+    for prefix in ("source_", "next_source_"):
+        write_source(folder, prefix=prefix)
+    return write_archive(folder)
+
+
 def write_awkward_tables(folder: Path, seed: int = 1, orders: int = 700) -> str:
-    """An archive and a source in which every kind of dirt is common instead of rare."""
+    """An archive and two nights' sources in which every kind of dirt is common."""
     chance = random.Random(seed)
     days = [date(2022, 6, 1) + timedelta(n) for n in range(0, 700, 14)]
     days += [date(2024, 4, 28) + timedelta(n) for n in range(76) if chance.random() < 0.5]
@@ -194,4 +201,12 @@ def write_awkward_tables(folder: Path, seed: int = 1, orders: int = 700) -> str:
         calendar(STAMP),
     )
     marks = {"order_items": '{"last_watermark": "2024-07-01 02:59:30"}', "retired": '{"last_wat'}
-    return write_archive(folder, lines, options, calendar(stamps[0]) + calendar(STAMP), marks)
+    write_archive(folder, lines, options, calendar(stamps[0]) + calendar(STAMP), marks)
+    rung_up = range(0, orders * 12 // 10, 15)
+    return write_source(
+        folder,
+        lines[::5] + repeated(some_lines(order, date(2024, 7, 20)) for order in rung_up),
+        repeated(map(some_options, rung_up[::2])) + repeated(map(some_options, range(1, 40))),
+        calendar(STAMP),
+        prefix="next_source_",
+    )

@@ -7,6 +7,7 @@ from pathlib import Path
 import duckdb
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
 from patronage.specs import standalone
@@ -57,9 +58,20 @@ def _same_column(got: pa.ChunkedArray, wanted: pa.ChunkedArray) -> bool:
 
 def _sorted(rows: DataFrame | pa.Table) -> pa.Table:
     table = rows if isinstance(rows, pa.Table) else rows.toArrow()
-    plain = pa.schema(
-        (field.name, pa.timestamp("us") if pa.types.is_timestamp(field.type) else field.type)
-        for field in table.schema
-    )
+    plain = pa.schema((field.name, _plain_type(field.type)) for field in table.schema)
     exact_first = sorted(plain, key=lambda field: pa.types.is_floating(field.type))
-    return table.cast(plain).sort_by([(field.name, "ascending") for field in exact_first])
+    table = table.cast(plain)
+    keys = pa.table({field.name: _sortable(table[field.name]) for field in exact_first})
+    return table.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))
+
+
+def _plain_type(kind: pa.DataType) -> pa.DataType:
+    if pa.types.is_list(kind):
+        return pa.list_(kind.value_type)
+    return pa.timestamp("us") if pa.types.is_timestamp(kind) else kind
+
+
+def _sortable(column: pa.ChunkedArray) -> pa.Array | pa.ChunkedArray:
+    if pa.types.is_list(column.type):
+        return pa.array(map(repr, column.to_pylist()), pa.string())
+    return column

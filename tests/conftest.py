@@ -13,7 +13,7 @@ from pyspark.sql import SparkSession
 from patronage.session import build_session
 from patronage.sources.files import Journal
 from patronage.sources.lake import Lake
-from tests.builders import write_archive, write_awkward_tables, write_source
+from tests.builders import write_awkward_tables, write_empty_tables
 
 
 @pytest.fixture(scope="session")
@@ -26,6 +26,7 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.warehouse.dir": str(work / "warehouse"),
         "spark.driver.extraJavaOptions": (
             "-XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=vfork "
             f"-Dderby.stream.error.file={work}/derby.log"
         ),
         "spark.ui.showConsoleProgress": "false",
@@ -43,6 +44,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder with the sample tables at the scales sf0.001, sf0.01 and sf0.1."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder of sf0.001, sf0.01 and sf0.1", pytrace=False)
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -58,9 +61,7 @@ def awkward(tmp_path_factory) -> str:
 
 @pytest.fixture(scope="session")
 def empty(tmp_path_factory) -> str:
-    folder = tmp_path_factory.mktemp("empty")
-    write_source(folder)
-    return write_archive(folder)
+    return write_empty_tables(tmp_path_factory.mktemp("empty"))
 
 
 @pytest.fixture

@@ -8,13 +8,15 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from patronage.dataset import Dataset
 from patronage.plans.catalog import CATALOG, SchemaDriftError, catalog_bronze
 from patronage.plans.extract import LINES_EXTRACT, extract_tables
+from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import FIRST_MARK, adopt_archive, read_bronze, read_mark, sandbox
 from patronage.sources.database import FileSource
 from patronage.sources.lake import Lake
-from patronage.tables import BRONZE_CALENDAR, BRONZE_LINES, BRONZE_OPTIONS
-from tests.builders import STAMP, line, option, write_archive, write_source
+from patronage.tables import BRONZE_CALENDAR, BRONZE_LINES, BRONZE_OPTIONS, SILVER_LINES
+from tests.builders import STAMP, arrow, line, option, write_archive, write_source
 from tests.comparing import values
 
 TONIGHT, TOMORROW = "20240715T030000", "20240716T030000"
@@ -63,6 +65,24 @@ def test_an_overlap_recovers_late_lines_without_moving_the_mark_back(marked_lake
     assert read_mark(marked_lake, BRONZE_LINES) == MARK
 
 
+def test_text_ids_native_times_and_undeclared_columns_reach_silver(marked_lake, tmp_path):
+    time = datetime(2024, 7, 5, 3, 0, 0, 1, tzinfo=UTC)
+    changed = {"order_id": "6453a1b2c3", "creation_time_utc": time}
+    further = {"Order Channel": "app", "order_date": 5}
+    rows = arrow(BRONZE_LINES, [line()]).drop_columns(["pulled_at", *changed])
+    for name, value in (changed | further).items():
+        rows = rows.append_column(name, [[value]])
+    pq.write_table(rows, tmp_path / "source_order_items.parquet")
+    extract_tables(marked_lake, FileSource(str(tmp_path)), TONIGHT, [LINES_EXTRACT])
+    assert read_mark(marked_lake, BRONZE_LINES) == time
+    assert values(Dataset(marked_lake).current_values, "clv_to_date") == ["20.00"]
+
+    rebuild_silver(marked_lake)
+    columns = ("order_date", "order_id", "order_channel", "source_order_date")
+    old, new = values(marked_lake.read(SILVER_LINES), *columns)
+    assert old[2:] == (None, None) and new == ("2024-07-05", "6453a1b2c3", "app", 5)
+
+
 def test_the_mark_stays_if_the_pull_cannot_be_stored(marked_lake, tmp_path, monkeypatch):
     def fail(*_):
         raise OSError("out of disk")

@@ -1,6 +1,7 @@
 """Stored tables: what readers see after writes, repeats and failures."""
 
-from pathlib import Path
+from dataclasses import replace
+from itertools import count
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -9,7 +10,8 @@ from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from patronage.operators.keys import KeySet
-from patronage.sources.files import ConcurrentWriteError
+from patronage.sources import publishing
+from patronage.sources.files import ConcurrentWriteError, Folder
 from patronage.sources.lake import Lake
 from patronage.sources.scratch import materialize, scratch_folder
 from patronage.tables import Table
@@ -21,44 +23,77 @@ SHOPS = Table(
     {"shop": "string", "number": "int"},
     key=("number",),
     partition_by=("shop",),
-    cluster_by=("shop", "number"),
+    cluster_by=("number",),
 )
+DELIVERIES = replace(SHOPS, in_batches=True, is_open=True)
 
 
 def shops(spark, *rows):
-    return spark.createDataFrame(rows, SHOPS.schema)
+    return SHOPS.literal(spark, rows) if rows else SHOPS.empty(spark)
+
+
+def plain_read(lake) -> list[tuple]:
+    rows = lake.spark.read.schema(SHOPS.schema).parquet(lake.folder(SHOPS))
+    return values(rows, *SHOPS.columns)
 
 
 def test_a_table_that_was_never_written_is_empty_with_its_schema(lake):
     assert not lake.exists(SHOPS)
     assert (lake.read(SHOPS).dtypes, lake.read(SHOPS).count()) == (list(SHOPS.columns.items()), 0)
     lake.create(SHOPS)
-    assert lake.exists(SHOPS)
+    assert lake.exists(SHOPS) and plain_read(lake) == []
 
 
 def test_partition_values_survive_writing_and_rewriting(spark, tmp_path):
     lake = Lake(spark, tmp_path / "a lake")
-    names = ["000007", "7", " 7 ", "1e3", "a/b=%2F *", "[x]{y}?", "_hidden", "a+b", "é店", None]
+    names = ["000007", "7", " 7 ", "1e3", "a/b=%2F *", "[x]{y}?", "_hidden", "a+b:c", "é店", None]
+    names += ["", "__HIVE_DEFAULT_PARTITION__", "~overflow", "9" * 300, "/" * 100]
     rows = [(name, number) for number, name in enumerate(names * 2)]
     lake.replace(SHOPS, shops(spark, *rows))
     assert set(values(lake.read(SHOPS))) == set(rows)
     lake.replace_where(SHOPS, F.col("number") < len(names), shops(spark))
     assert set(values(lake.read(SHOPS))) == set(rows[len(names) :])
+    lake.replace_where(SHOPS, F.col("number") > len(names), shops(spark))
+    assert plain_read(lake) == [rows[len(names)]]
 
 
-def test_a_failed_write_leaves_the_table_as_it_was(spark, lake):
-    lake.replace(SHOPS, shops(spark, ("a", 1)))
+def test_a_plain_reader_sees_one_whole_build_also_after_a_failed_write(spark, lake):
+    lake.replace(SHOPS, shops(spark, ("a", 1), ("b", 2)))
+    lake.replace(SHOPS, lake.read(SHOPS).where("shop = 'a'").withColumn("number", F.lit(3)))
     failing = shops(spark, ("b", 2)).withColumn("number", F.raise_error("out of disk"))
     with pytest.raises(Exception, match="out of disk"):
         lake.replace(SHOPS, failing)
-    assert values(lake.read(SHOPS)) == [("a", 1)]
+    assert plain_read(lake) == values(lake.read(SHOPS)) == [("a", 3)]
+    assert lake.superseded() == []
+
+
+def test_output_of_an_earlier_run_is_set_aside_but_not_removed(spark, lake, monkeypatch):
+    lake.replace(SHOPS, shops(spark, ("a", 1), ("b", 2)))
+    monkeypatch.setattr(publishing, "_THIS_RUN", "a later run")
+    lake.replace_partitions(SHOPS, F.lit(False), shops(spark, ("a", 3)))
+    for number in (4, 5):
+        lake.replace(SHOPS, shops(spark, ("a", number)))
+    reader = spark.read.option("recursiveFileLookup", "true")
+    assert values(reader.parquet(*lake.superseded()), "number") == [1, 2, 3]
+    assert plain_read(lake) == [("a", 5)]
+
 
+@pytest.mark.parametrize("renames_done", range(5))
+def test_a_change_that_died_between_renames_is_finished(spark, lake, monkeypatch, renames_done):
+    move, renames = Folder.move, count()
 
-def test_files_of_a_job_that_died_before_publishing_are_never_read(spark, lake):
-    lake.replace(SHOPS, shops(spark, ("a", 1)))
-    shops(spark, ("b", 2)).write.partitionBy("shop").parquet(f"{lake.folder(SHOPS)}/write=lost")
-    assert values(Lake(spark, lake.base).read(SHOPS)) == [("a", 1)]
-    assert [Path(folder).name for folder in lake.superseded()] == ["write=lost"]
+    def unreliable_move(*arguments):
+        if next(renames) == renames_done:
+            raise OSError("power cut")
+        move(*arguments)
+
+    lake.replace(SHOPS, shops(spark, ("a", 1), ("b", 2), ("c", 3)))
+    with monkeypatch.context() as patch, pytest.raises(OSError):
+        patch.setattr(Folder, "move", unreliable_move)
+        lake.replace_partitions(SHOPS, F.col("shop") < "c", shops(spark, ("b", 4), ("d", 5)))
+    with pytest.raises(publishing.UnfinishedChangeError):
+        Lake(spark, lake.base, read_only=True).read(SHOPS)
+    assert values(Lake(spark, lake.base).read(SHOPS)) == [("b", 4), ("c", 3), ("d", 5)]
 
 
 def test_tasks_that_die_halfway_and_run_again_store_each_row_once(spark, lake):
@@ -72,42 +107,32 @@ def test_tasks_that_die_halfway_and_run_again_store_each_row_once(spark, lake):
     assert values(lake.read(numbers), "id") == list(range(1000))
 
 
-def test_a_table_can_be_replaced_from_itself_and_earlier_reads_stay_valid(spark, lake):
-    lake.replace(SHOPS, shops(spark, ("a", 1)))
-    earlier = lake.read(SHOPS)
-    lake.replace(SHOPS, earlier.withColumn("number", F.col("number") + 1))
-    assert (values(earlier), values(lake.read(SHOPS))) == ([("a", 1)], [("a", 2)])
-
-
-def test_a_batch_is_appended_once(spark, lake):
+def test_a_batch_is_appended_once_until_it_is_dropped(spark, lake):
     for batch, number in [("b1", 1), ("b10", 10), ("b1", 99)]:
-        lake.append(SHOPS, shops(spark, ("a", number)), batch)
-    assert values(lake.read(SHOPS), "number") == [1, 10]
-    assert values(lake.read_batch(SHOPS, "b1"), "number") == [1]
-    assert lake.read_batch(SHOPS, "b") is None
+        lake.append(DELIVERIES, shops(spark, ("a", number)), batch)
+    assert values(lake.read(DELIVERIES), "number") == [1, 10]
+    assert values(lake.read_batch(DELIVERIES, "b1"), "number") == [1]
+    assert values(lake.read_since(DELIVERIES, 1), "number") == [10]
+    assert lake.read_batch(DELIVERIES, "b") is None
+    lake.drop_batches(DELIVERIES, F.col("number") == 1)
+    lake.append(DELIVERIES, shops(spark, ("a", 2)).withColumn("van", F.lit("red")), "b1")
+    assert values(lake.read(DELIVERIES)) == [("a", 2, "red"), ("a", 10, None)]
 
 
 def test_a_batch_name_cannot_leave_the_table_folder(spark, lake):
     with pytest.raises(ValueError, match="batch name"):
-        lake.append(SHOPS, shops(spark), "../elsewhere")
+        lake.append(DELIVERIES, shops(spark), "../elsewhere")
 
 
-def test_replacing_keys_rewrites_only_their_files_and_can_empty_a_partition(spark, lake):
-    lake.replace(SHOPS, shops(spark, ("a", 1), ("b", 2), ("b", 3), ("c", 4)))
+def test_replacing_keys_rewrites_only_their_partitions_and_can_empty_one(spark, lake):
+    lake.replace(SHOPS, shops(spark, ("a", 1), ("b", 2), ("b", 3), ("c", 4), ("d", 5)))
     untouched = {file for file in lake.read(SHOPS).inputFiles() if "shop=c" in file}
     moved = shops(spark, ("d", 1), ("d", 2))
     for _ in range(2):
         lake.replace_keys(SHOPS, KeySet(moved.select("number")), moved)
-        assert values(lake.read(SHOPS)) == [("b", 3), ("c", 4), ("d", 1), ("d", 2)]
-        assert untouched < set(lake.read(SHOPS).inputFiles())
-
-
-def test_compaction_keeps_the_rows_in_fewer_files(spark, lake):
-    rows = [("a", 1), ("a", 2), ("a", 3), ("b", 4)]
-    for row in rows:
-        lake.replace_where(SHOPS, F.col("number") == row[1], shops(spark, row))
-    lake.compact(SHOPS)
-    assert (values(lake.read(SHOPS)), len(lake.read(SHOPS).inputFiles())) == (rows, 2)
+        assert plain_read(lake) == [("b", 3), ("c", 4), ("d", 1), ("d", 2), ("d", 5)]
+        files = set(lake.read(SHOPS).inputFiles())
+        assert untouched < files and len(files) == 3
 
 
 def test_rows_for_which_a_condition_is_null_are_kept(spark, lake):
@@ -124,10 +149,10 @@ def test_the_later_of_two_simultaneous_writers_fails(lake):
     assert lake.journal("marks").entries() == [{"writer": 1}]
 
 
-def test_a_journal_keeps_its_order_beyond_ten_entries(lake):
-    for number in range(12):
+def test_a_journal_finds_its_last_entry_at_every_length(lake):
+    for number in range(18):
         lake.journal("long").add({"number": number})
-    assert lake.journal("long").latest() == {"number": 11}
+        assert lake.journal("long").latest() == {"number": number}
 
 
 def test_scratch_tables_lie_in_the_shared_checkpoint_folder(spark):

@@ -11,9 +11,12 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from patronage.operators.keys import KeyRegion, KeySet, fits_broadcast, join_on_key
+from patronage.operators.keys import KeySet, fits_broadcast, join_on_key
 from patronage.operators.ranking import exact_quantiles, value_places
 from patronage.operators.versions import affected, compare_versions, keep_greatest
+from patronage.silver.cleaning import narrow_to_lines
+from patronage.tables import BRONZE_LINES, LINE_KEY
+from tests.builders import frame, line, option, options_of
 from tests.comparing import values
 from tests.plans import plan_of
 
@@ -86,23 +89,12 @@ def test_keys_are_broadcast_only_within_the_limit(spark, configure, limit, strat
     assert values(keys.others(rows), "number") == [1, 3]
 
 
-@pytest.mark.parametrize("limit, inside", [("10m", [1, 3]), ("99", [1, 2, 3])])
-def test_a_region_widens_instead_of_shuffling_and_splits_the_rows(spark, configure, limit, inside):
+@pytest.mark.parametrize("limit", ["10m", "99", "-1"])
+def test_the_same_lines_are_selected_whether_or_not_keys_are_broadcast(spark, configure, limit):
     configure("spark.sql.autoBroadcastJoinThreshold", limit)
-    numbers = [0, 1, 2, 3, 4, None]
-    rows = spark.createDataFrame([(number,) for number in numbers], "number int")
-    region = KeyRegion(rows.where("number IN (1, 3)"))
-    assert values(region.matching(rows), "number") == inside
-    assert values(region.others(rows), "number") == [n for n in numbers if n not in inside]
-    assert "hashpartitioning" not in plan_of(region.matching(rows)) + plan_of(region.others(rows))
-
-
-def test_one_ancient_day_does_not_widen_a_region_to_all_days_since(spark, configure):
-    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
-    days = [date.min, date(2024, 1, 1), date(2024, 1, 2), date(2024, 1, 3), None]
-    rows = spark.createDataFrame(list(enumerate(days)), "number int, day date")
-    region = KeyRegion(rows.where("number % 2 = 0").select("day"))
-    assert values(region.matching(rows), "number") == [0, 2, 4]
+    options = options_of(spark, *map(option, range(5)), option(1, lineitem_id=2))
+    batch = frame(spark, BRONZE_LINES, [line(order_id=order) for order in (1, 3, 3, None)])
+    assert values(narrow_to_lines(options, batch), *LINE_KEY) == [(1, 1), (3, 1)]
 
 
 def test_no_keys_match_no_rows(spark):

@@ -1,6 +1,7 @@
 """Cleaning rules and the Silver jobs. The corrupted values are made up for the tests."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from patronage.silver.cleaning import LINES, OPTIONS, clean_calendar, narrow_to_lines
 from patronage.silver.jobs import merge_batch, rebuild_silver
@@ -101,6 +102,40 @@ def test_a_merged_line_that_changes_restaurant_leaves_its_old_partition(spark, l
     assert values(lake.read(SILVER_LINES), "restaurant_id") == ["002", "007", "007"]
 
 
+def test_a_merge_rewrites_only_the_partitions_in_which_something_changed(spark, lake):
+    def merge(batch: str, *lines) -> set[str]:
+        merge_batch(lake, LINES, frame(spark, BRONZE_LINES, lines), batch)
+        return set(lake.read(SILVER_LINES).inputFiles())
+
+    winter, summer = line("2024-01-05"), line("2024-06-05")
+    files = merge("first", winter, summer)
+    assert merge("again", winter | {"pulled_at": LATER}, summer | {"pulled_at": LATER}) == files
+    (untouched,) = merge("corrected", winter, summer | {"item_price": "1"}) & files
+    assert "/restaurant_id=007/quarter=2024Q1/" in untouched
+
+
+def test_restaurant_ids_too_long_for_a_folder_name_are_kept_whole(spark, lake):
+    first = [line(order_id=1, restaurant_id="1" * 300), line(order_id=2, restaurant_id="2" * 300)]
+    for batch, lines in (("first", first), ("second", [first[0] | {"restaurant_id": "3" * 300}])):
+        merge_batch(lake, LINES, frame(spark, BRONZE_LINES, lines), batch)
+    assert values(lake.read(SILVER_LINES), "restaurant_id") == ["2" * 300, "3" * 300]
+
+
+def test_a_native_timestamp_keeps_its_utc_day_in_any_zone(spark):
+    for time in ("TIMESTAMP '2024-06-05 03:00:00Z'", "TIMESTAMP_NTZ '2024-06-05 23:00:00'"):
+        raw = frame(spark, BRONZE_LINES, [line()]).withColumn("creation_time_utc", F.expr(time))
+        assert values(LINES.clean(raw), "order_date") == ["2024-06-05"]
+
+
+@pytest.mark.parametrize("in_order", [True, False])
+def test_merges_carry_a_column_that_appears_goes_and_changes_its_type(spark, lake, in_order):
+    for order, further in enumerate([{}, {"table": F.lit(7)}, {}, {"table": F.lit("bar")}]):
+        raw = frame(spark, BRONZE_LINES, [line(order_id=order, restaurant_id=str(order))])
+        merge_batch(lake, LINES, raw.withColumns(further), f"batch{order}", in_order)
+    stored = values(lake.read(SILVER_LINES), "order_id", "table")
+    assert stored == [("0", None), ("1", "7"), ("2", None), ("3", "bar")]
+
+
 def test_out_of_order_batches_cannot_bring_back_an_older_version(spark, lake):
     for batch, row in [("new", option(1, "2")), ("old", option(1, "9", pulled_at=EARLIER))]:
         merge_batch(lake, OPTIONS, frame(spark, BRONZE_OPTIONS, [row]), batch, in_order=False)
