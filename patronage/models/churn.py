@@ -1,12 +1,13 @@
 """Each customer's chance of not ordering until they count as at risk."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.gold.churn import AT_RISK_DAYS
-from patronage.models.history import customers_on, training_examples
+from patronage.models.history import TRAINING_DAYS_BACK, customers_on, training_examples
 from patronage.models.linear import LinearModel, fit_logistic
 from patronage.models.quality import roc_areas, squared_errors
 from patronage.sources.lake import Lake
@@ -15,10 +16,12 @@ NAME = "churn"
 HORIZON_DAYS = AT_RISK_DAYS + 1
 
 
-def train(lake: Lake, activity: DataFrame, cutoff: date) -> None:
+def train(
+    lake: Lake, activity: DataFrame, cutoff: date, days_back: Sequence[int] = TRAINING_DAYS_BACK
+) -> None:
     """Fit a logistic model on the customer activity up to the cut-off, and store it."""
     features = _features()
-    examples = training_examples(activity, cutoff, HORIZON_DAYS).withColumns(features)
+    examples = training_examples(activity, cutoff, HORIZON_DAYS, days_back).withColumns(features)
     fit_logistic(examples, list(features), F.col("stayed_away")).save(lake, NAME)
 
 

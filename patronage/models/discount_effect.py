@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from patronage.analytics.segments import LAPSED, NOT_YET, month_end_segments
 from patronage.functions.dates import month_start
 from patronage.models.linear import fit_linear, fit_logistic
+from patronage.operators.keys import broadcast_if_small, join_on_key
 from patronage.session import concurrently
 from patronage.sources.scratch import materialize
 
@@ -31,9 +32,9 @@ _BASKET = ("lines", "log_lines")
 def discount_effect(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """Extra spend per discounted order, by segment, restaurant, both, and for the whole chain.
 
-    ``orders`` are the rows of ``order_totals``; those without a restaurant are left out. Spend is
-    counted before the discount, so a discount pays if the extra spend exceeds ``avg_discount``.
-    Estimates are null for a group that lacks either kind of order.
+    ``orders`` are the rows of ``order_totals``; those without a restaurant count as one more
+    restaurant. Spend is counted before the discount, so a discount pays if the extra spend exceeds
+    ``avg_discount``. Estimates are null for a group that lacks either kind of order.
     """
     cases = materialize(_cases(lines, orders))
     discounted, spend, cell = F.col("discounted"), F.col("spend"), ["segment", "restaurant_id"]
@@ -57,7 +58,7 @@ def discount_effect(lines: DataFrame, orders: DataFrame) -> DataFrame:
             (F.min(discounted) < F.max(discounted)).alias("has_both"),
         )
     )
-    centred = residuals.join(cells, cell).withColumns(
+    centred = join_on_key(residuals, broadcast_if_small(cells), cell, "inner").withColumns(
         {name: F.when(F.col("has_both"), F.col(name) - F.col(f"mean_{name}")) for name in surprises}
     )
 
@@ -86,7 +87,7 @@ def _slope(x: Column, y: Column, name: str) -> tuple[Column, Column]:
 
 def _cases(lines: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per order, with what was known about its customer before that day."""
-    located = orders.where(F.col("restaurant_id").isNotNull()).select(
+    described = orders.select(
         "user_id",
         "order_date",
         "restaurant_id",
@@ -97,9 +98,9 @@ def _cases(lines: DataFrame, orders: DataFrame) -> DataFrame:
         F.log("line_count").alias("log_lines"),
         (F.weekday("order_date") >= 5).cast("double").alias("is_weekend"),
     )
-    located = materialize(located)
+    described = materialize(described)
     # Joined by customer and day, so the orders of a shared account, or of all guests, spread out.
-    cases = located.join(_customer_days(lines, located), ["user_id", "order_date"], "left")
+    cases = described.join(_customer_days(lines, described), ["user_id", "order_date"], "left")
     return cases.drop("user_id").fillna({"segment": GUEST}).fillna(0.0, list(_BEFORE_ORDER))
 
 

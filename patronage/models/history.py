@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 
 from patronage.functions.money import total
 
+TRAINING_DAYS_BACK = (0, 45, 90)
+
 # Days over which the short and the long memory of a visit fade to 1/e.
 _SHORT_MEMORY, _LONG_MEMORY = 20, 90
 
@@ -49,7 +51,13 @@ def customers_on(activity: DataFrame, days: Sequence[date], horizon: int) -> Dat
     )
 
 
-def training_examples(activity: DataFrame, cutoff: date, horizon: int) -> DataFrame:
-    """Customers on three earlier days, 45 days apart, whose horizons had ended by the cut-off."""
-    days = [cutoff - timedelta(horizon + back) for back in (0, 45, 90)]
+def training_examples(
+    activity: DataFrame, cutoff: date, horizon: int, days_back: Sequence[int] = TRAINING_DAYS_BACK
+) -> DataFrame:
+    """All customers on each of some earlier days, whose horizons had ended by the cut-off.
+
+    ``days_back`` says how long before the cut-off each horizon ends. More days cover more of the
+    seasons, and each adds a row for every customer.
+    """
+    days = [cutoff - timedelta(horizon + back) for back in days_back]
     return customers_on(activity.where(F.col("order_date") <= cutoff), days, horizon)

@@ -1,28 +1,34 @@
 """What each customer is likely to spend in the next quarter."""
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.models.history import customers_on, training_examples
+from patronage.models.history import TRAINING_DAYS_BACK, customers_on, training_examples
 from patronage.models.linear import LinearModel, fit_linear
 from patronage.models.quality import squared_errors
 from patronage.sources.lake import Lake
 
 NAME = "spend"
 HORIZON_DAYS = 90
-# An id with more orders than this is a till or a company. It is scored, but says little about how
-# people behave, so it is neither learned from nor counted in the model's quality.
+# An id with more orders than this is a till or a company. One such account's error would
+# drown those of all people, so it is not counted in the model's quality.
 PERSONAL_ORDER_LIMIT = 500
+# The spend per day beyond which its variance is taken to grow with its square.
+_HEAVY_DAILY_SPEND = 10
 
 
-def train(lake: Lake, activity: DataFrame, cutoff: date) -> None:
-    """Fit a linear model on the customer activity up to the cut-off, and store it."""
+def train(
+    lake: Lake, activity: DataFrame, cutoff: date, days_back: Sequence[int] = TRAINING_DAYS_BACK
+) -> None:
+    """Fit a linear model on all customers' activity up to the cut-off, and store it."""
     features = _features()
-    examples = _people(training_examples(activity, cutoff, HORIZON_DAYS)).withColumns(features)
-    # Spend varies more the higher it is, so big spenders are not left to decide the fit alone.
-    weight = 1 / (1 + F.col("daily_spend"))
+    examples = training_examples(activity, cutoff, HORIZON_DAYS, days_back).withColumns(features)
+    # Weighted by the inverse of the variance, which bounds the pull of even a shared account.
+    usual = F.col("daily_spend")
+    weight = 1 / (1 + usual + usual**2 / _HEAVY_DAILY_SPEND)
     fit_linear(examples, list(features), F.col("next_spend"), weight).save(lake, NAME)
 
 

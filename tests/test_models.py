@@ -15,6 +15,7 @@ from patronage.models import queries
 from patronage.models.clusters import refine_segments
 from patronage.models.discount_effect import discount_effect
 from patronage.models.jobs import PREDICTORS, backtest, score_model, train_model
+from patronage.models.linear import LinearModel
 from patronage.models.ticket_effects import ticket_effects
 from patronage.session import concurrently
 from patronage.sources.lake import Lake
@@ -88,6 +89,12 @@ def test_predicted_spend_beats_repeating_the_last_quarter(large):
     assert reported(large["spend"], "mean_squared_error") == pytest.approx(errors)
 
 
+def test_the_spend_model_also_learns_from_accounts_with_very_many_orders(spark, lake):
+    sold = [line(AS_OF - timedelta(order // 5), user_id="canteen") for order in range(2000)]
+    train_model(lake, "spend", lines_of(spark, *sold), AS_OF)
+    assert LinearModel.load(lake, "spend") == LinearModel(90 * 5 * 10, {})
+
+
 def test_the_forecast_beats_repeating_the_last_week(large):
     result = large["forecast"]
     actual, model, last_week = numbers(
@@ -211,4 +218,4 @@ def test_the_discount_effect_is_not_fooled_by_small_spenders_taking_most_discoun
     assert regulars.extra_spend == pytest.approx(4, abs=0.3)
     assert 0 < regulars.extra_spend_error < 0.2
     assert segments["Guest"].extra_spend is None
-    assert segments[None].order_count == len(lines) + 1
+    assert segments[None].order_count == len(lines) + 2
