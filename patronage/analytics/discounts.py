@@ -5,8 +5,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import utc_date
 from patronage.functions.money import mean, ratio, total
-from patronage.operators.keys import join_large, join_on_key
+from patronage.operators.keys import join_large, join_on_key, union_all
 from patronage.silver.cleaning import is_discount, option_amount
+from patronage.sources.scratch import materialize
 from patronage.tables import LINE_KEY
 
 _OFFER = ("option_group_name", "option_name")
@@ -18,43 +19,11 @@ def order_totals(lines: DataFrame, options: DataFrame) -> DataFrame:
     Lines of one order can disagree on customer, restaurant and time; the earliest line decides.
     """
     extras = (
-        options.where(F.col("option_price") != 0)
+        _priced_options(options)
         .groupBy(*LINE_KEY)
-        .agg(
-            F.sum(F.when(~is_discount(), option_amount())).alias("addons"),
-            F.sum(F.when(is_discount(), -option_amount())).alias("discounts"),
-        )
-    )
-    header = F.struct(
-        F.col("creation_time_utc").alias("order_time"),
-        F.col("lineitem_id").try_cast("bigint").alias("number"),
-        "user_id",
-        "restaurant_id",
-    )
-    orders = (
-        join_large(lines, extras, LINE_KEY, "left")
-        .groupBy("order_id")
-        .agg(
-            F.min(header).alias("header"),
-            F.count("*").alias("line_count"),
-            total("line_revenue").alias("item_revenue"),
-            total("addons").alias("addon_revenue"),
-            total("discounts").alias("discount_amount"),
-        )
-    )
-    net = F.col("item_revenue") + F.col("addon_revenue") - F.col("discount_amount")
-    return orders.select(
-        F.col("order_id").cast("string"),
-        "header.user_id",
-        "header.restaurant_id",
-        "header.order_time",
-        utc_date(F.col("header.order_time")).alias("order_date"),
-        "line_count",
-        "item_revenue",
-        "addon_revenue",
-        "discount_amount",
-        net.alias("net_revenue"),
+        .agg(F.sum("addons").alias("addons"), F.sum("discounts").alias("discounts"))
     )
+    return _summed_by_order(join_large(lines, extras, LINE_KEY, "left"))
 
 
 def discounted_lines(lines: DataFrame, options: DataFrame) -> DataFrame:
@@ -88,12 +57,18 @@ def depth_by_location(orders: DataFrame) -> DataFrame:
 
 
 def offer_performance(lines: DataFrame, options: DataFrame) -> DataFrame:
-    """Reach, cost and order revenue of each discount offer. An order counts once per offer."""
-    redeemed = join_on_key(options.where(is_discount()), lines, LINE_KEY, "left_semi")
-    uses = redeemed.groupBy(*_OFFER, F.col("order_id").cast("string").alias("order_id")).agg(
-        F.count("*").alias("times"), F.sum(-option_amount()).alias("cost")
+    """Reach, cost and order revenue of each discount offer. An order counts once per offer.
+
+    Options are matched with lines once. Both joins give each side its own shuffle, so a line or an
+    order with a great many options is split over tasks.
+    """
+    matched = materialize(join_on_key(_priced_options(options), lines, LINE_KEY, "left_semi"))
+    uses = (
+        matched.where(F.col("discounts").isNotNull())
+        .groupBy(*_OFFER, F.col("order_id").cast("string").alias("order_id"))
+        .agg(F.count("*").alias("times"), F.sum("discounts").alias("cost"))
     )
-    orders = order_totals(lines, options).where(F.col("discount_amount") > 0)
+    orders = _summed_by_order(union_all([lines, matched])).where(F.col("discount_amount") > 0)
     return (
         join_on_key(uses, orders, ["order_id"], "inner")
         .groupBy(*_OFFER)
@@ -105,3 +80,43 @@ def offer_performance(lines: DataFrame, options: DataFrame) -> DataFrame:
             total("net_revenue").alias("order_net_revenue"),
         )
     )
+
+
+def _priced_options(options: DataFrame) -> DataFrame:
+    return options.where(F.col("option_price") != 0).select(
+        *LINE_KEY,
+        *_OFFER,
+        F.when(~is_discount(), option_amount()).alias("addons"),
+        F.when(is_discount(), -option_amount()).alias("discounts"),
+    )
+
+
+def _summed_by_order(rows: DataFrame) -> DataFrame:
+    """Total lines and their ``addons`` and ``discounts``, which may be on rows of their own."""
+    is_line = F.col("creation_time_utc").isNotNull()
+    header = F.struct(
+        F.col("creation_time_utc").alias("order_time"),
+        F.col("lineitem_id").try_cast("bigint").alias("number"),
+        "user_id",
+        "restaurant_id",
+    )
+    orders = rows.groupBy("order_id").agg(
+        F.min(F.when(is_line, header)).alias("header"),
+        F.count_if(is_line).alias("line_count"),
+        total("line_revenue").alias("item_revenue"),
+        total("addons").alias("addon_revenue"),
+        total("discounts").alias("discount_amount"),
+    )
+    net = F.col("item_revenue") + F.col("addon_revenue") - F.col("discount_amount")
+    return orders.select(
+        F.col("order_id").cast("string"),
+        "header.user_id",
+        "header.restaurant_id",
+        "header.order_time",
+        utc_date(F.col("header.order_time")).alias("order_date"),
+        "line_count",
+        "item_revenue",
+        "addon_revenue",
+        "discount_amount",
+        net.alias("net_revenue"),
+    )

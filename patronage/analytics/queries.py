@@ -7,17 +7,20 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.analytics import discounts, profiles, retention, sales, segments, sketches, value
+from patronage.analytics.baskets import MIN_ORDERS, MIN_SUPPORT, category_rules
 from patronage.dataset import Dataset
 from patronage.defaults import AS_OF, FIRST_MONTH_END, PERIOD_START
 from patronage.functions.money import WIDE_MONEY
 from patronage.gold import clv
+from patronage.operators.keys import KeySet, join_large
 from patronage.sources.scratch import materialize, stored
 from patronage.tables import CHURN, CLV, LINE_KEY, RFM, SALES
 
 
 def line_option_revenue(spark: SparkSession, folder: str) -> DataFrame:
     """What paid options and discounts together add to each line that has any."""
-    amounts = clv.option_revenue(Dataset.open(spark, folder).options)
+    data = Dataset.open(spark, folder)
+    amounts = join_large(clv.option_revenue(data.options), data.lines, LINE_KEY, "left_semi")
     return amounts.select(
         *(F.col(name).cast("string") for name in LINE_KEY), F.col("option_revenue").cast(WIDE_MONEY)
     )
@@ -53,7 +56,16 @@ def clv_history(
     values = data.current_values
     if customers:
         values, top = values.where(F.col("user_id").isin(list(customers))), len(customers)
-    return value.value_history(data.value_history, value.most_valuable(values, top), start, end)
+    chosen = materialize(value.most_valuable(values, top))
+    history = data.value_history_of(KeySet(chosen.select("user_id")).matching)
+    return value.value_history(history, chosen, start, end)
+
+
+def clv_month_end_tiers(
+    spark: SparkSession, folder: str, start: date = FIRST_MONTH_END, as_of: date = AS_OF
+) -> DataFrame:
+    """Every customer's value and tier at each past month end, by that date's own cut-offs."""
+    return value.month_end_tiers(Dataset.open(spark, folder).value_history, start, as_of)
 
 
 def clv_deciles(spark: SparkSession, folder: str) -> DataFrame:
@@ -114,6 +126,18 @@ def order_gap_trend(spark: SparkSession, folder: str) -> DataFrame:
     return retention.gap_trend(Dataset.open(spark, folder).lines)
 
 
+def return_time_curve(spark: SparkSession, folder: str, as_of: date = AS_OF) -> DataFrame:
+    """The chance that a customer is still away any number of days after a visit."""
+    return retention.return_curve(Dataset.open(spark, folder).lines, as_of)
+
+
+def category_basket_rules(
+    spark: SparkSession, folder: str, min_orders: int = MIN_ORDERS, min_support: float = MIN_SUPPORT
+) -> DataFrame:
+    """Which menu categories are ordered together, and which further one they make more likely."""
+    return category_rules(Dataset.open(spark, folder).lines, min_orders, min_support)
+
+
 def loyalty_repeat_rate(spark: SparkSession, folder: str) -> DataFrame:
     """The share of repeat customers inside and outside the loyalty programme."""
     return retention.repeat_rate(Dataset.open(spark, folder).lines)

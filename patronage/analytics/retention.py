@@ -34,6 +34,32 @@ def gap_trend(lines: DataFrame, long_gap_days: int = AT_RISK_DAYS) -> DataFrame:
     )
 
 
+def return_curve(lines: DataFrame, as_of: date) -> DataFrame:
+    """The chance of still being away so many days after a first or a repeat visit.
+
+    This is the Kaplan-Meier estimate: a wait that is still open on ``as_of`` counts for as long as
+    it has lasted, so customers who never came back are not left out. The curve is made from one row
+    for each length of wait.
+    """
+    day = F.col("order_date")
+    visits = lines.where(F.col("user_id").isNotNull() & (day <= as_of)).select("user_id", day)
+    in_order = Window.partitionBy("user_id").orderBy(day)
+    next_visit = F.lead(day).over(in_order)
+    waits = visits.distinct().select(
+        F.when(F.lag(day).over(in_order).isNull(), "first").otherwise("repeat").alias("visit"),
+        F.datediff(F.coalesce(next_visit, F.lit(as_of)), day).alias("days"),
+        next_visit.isNull().alias("is_open"),
+    )
+    lengths = waits.groupBy("visit", "days").agg(
+        F.count_if(~F.col("is_open")).alias("returned"), F.count_if("is_open").alias("still_open")
+    )
+    same_visit, returned = Window.partitionBy("visit"), F.col("returned")
+    waiting = F.sum(returned + F.col("still_open")).over(same_visit.orderBy(F.desc("days")))
+    away = F.product(1 - returned / F.col("waiting")).over(same_visit.orderBy("days"))
+    counted = lengths.select("visit", "days", waiting.alias("waiting"), "returned", "still_open")
+    return counted.withColumn("away_probability", away)
+
+
 def repeat_rate(lines: DataFrame) -> DataFrame:
     """The share of customers with more than one order, in and outside the loyalty programme."""
     customers, repeaters = F.count("*"), F.count_if(F.col("orders") > 1)

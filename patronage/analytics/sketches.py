@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_start
-from patronage.functions.money import total
+from patronage.functions.money import WIDE_MONEY, total
 from patronage.tables import Table
 
 # Quantiles are off by at most one place in this many.
 QUANTILE_ACCURACY = 1000
 # A HyperLogLog sketch with 2**13 registers has a standard error of about 1.1%.
 HLL_PRECISION = 13
+_CENTS_IN_DOUBLES_BELOW = 1e13
 
 CUSTOMER_SKETCHES = Table(
     "gold",
@@ -39,18 +40,35 @@ def value_percentiles(values: DataFrame, percentiles: Sequence[int] = (20, 80))
 
 
 def ticket_percentiles(lines: DataFrame, percentiles: Sequence[int] = (20, 50, 80)) -> DataFrame:
-    """Percentiles of each restaurant's order values, as columns such as ``p50``."""
+    """Percentiles of each restaurant's order values, as columns such as ``p50``.
+
+    Each is one of its tickets. The sketch works in doubles, so an estimate too large for those to
+    hold its cents is looked up among the tickets of that size.
+    """
     tickets = (
         lines.where(F.col("restaurant_id").isNotNull())
         .groupBy("restaurant_id", "order_id")
         .agg(total("line_revenue").alias("ticket"))
+        .withColumn("estimate", F.col("ticket").cast("double"))
     )
     fractions = [percentile / 100 for percentile in percentiles]
-    estimates = F.percentile_approx("ticket", fractions, QUANTILE_ACCURACY)
-    return tickets.groupBy("restaurant_id").agg(
+    sketched = tickets.groupBy("restaurant_id").agg(
         F.count("*").alias("order_count"),
-        *(estimates[i].alias(f"p{percentile}") for i, percentile in enumerate(percentiles)),
+        F.percentile_approx("estimate", fractions, QUANTILE_ACCURACY).alias("estimates"),
+    )
+    estimates = sketched.select("*", F.posexplode("estimates").alias("place", "estimate"))
+    outsized = (
+        tickets.where(F.abs("estimate") >= _CENTS_IN_DOUBLES_BELOW)
+        .groupBy("restaurant_id", "estimate")
+        .agg(F.min("ticket").alias("ticket"))
+    )
+    ticket = F.coalesce("ticket", F.col("estimate").try_cast(WIDE_MONEY))
+    columns = (
+        F.max(F.when(F.col("place") == place, ticket)).alias(f"p{percentile}")
+        for place, percentile in enumerate(percentiles)
     )
+    found = estimates.join(outsized, ["restaurant_id", "estimate"], "left")
+    return found.groupBy("restaurant_id", "order_count").agg(*columns)
 
 
 def customer_sketches(lines: DataFrame) -> DataFrame:

@@ -7,8 +7,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import month_number, month_start
 from patronage.functions.money import ratio, rounded_ratio, total
-from patronage.gold.clv import Cutoffs
-from patronage.operators.ranking import value_places
+from patronage.gold.clv import TIER_QUANTILES, Cutoffs
+from patronage.operators.ranking import quantile_of_places, value_places
+from patronage.sources.scratch import materialize
 from patronage.tables import CLV
 
 _VALUE = CLV.columns["clv_to_date"]
@@ -26,6 +27,37 @@ def latest_tiers(values: DataFrame, cutoffs: Cutoffs) -> DataFrame:
     )
 
 
+def month_end_tiers(history: DataFrame, first: date, last: date) -> DataFrame:
+    """Every customer's value and tier at each month end of a period, by that date's own cut-offs.
+
+    A customer's last row of a month stands for all month ends until their next order. It is copied
+    to them only as it is read, and the cut-offs, one row a month, are broadcast to the copies.
+    """
+    day = F.col("snapshot_date")
+    next_day = F.lead(day).over(Window.partitionBy("user_id").orderBy(day))
+    spans = history.where(day <= last).select(
+        "user_id",
+        day.alias("last_order_date"),
+        "clv_to_date",
+        month_start(F.greatest(day, F.lit(first))).alias("start"),
+        month_start(F.coalesce(next_day, F.date_add(F.lit(last), 1))).alias("end"),
+    )
+    months = F.sequence(F.lit(0), month_number("end") - month_number("start") - 1)
+    month_ends = F.transform(months, lambda later: F.last_day(F.add_months("start", later)))
+    values = materialize(spans.where(F.col("start") < F.col("end"))).select(
+        F.explode(month_ends).alias("as_of_date"), "user_id", "last_order_date", "clv_to_date"
+    )
+    names = ("low_cutoff", "high_cutoff")
+    cutoffs = (
+        value_places(values, "clv_to_date", within=["as_of_date"])
+        .groupBy("as_of_date")
+        .agg(*(quantile_of_places("clv_to_date", share) for share in TIER_QUANTILES))
+        .toDF("as_of_date", *names)
+    )
+    joined = values.join(F.broadcast(materialize(cutoffs)), "as_of_date", "left")
+    return Cutoffs(*map(F.col, names)).tag(joined).select(*values.columns, "clv_tier", *names)
+
+
 def most_valuable(values: DataFrame, count: int) -> DataFrame:
     """The ``count`` customers with the highest current value, with their ``value_rank``."""
     order = (F.desc("clv_to_date"), "user_id")

@@ -72,11 +72,15 @@ def reconciliation(
 
 
 def orphan_options(lines: DataFrame, options: DataFrame) -> DataFrame:
-    """The options that match no line, and whether their whole order is missing too."""
-    orphans = join_on_key(options, lines, LINE_KEY, "left_anti")
+    """The options that match no line, and whether their whole order is missing too.
+
+    The lines meet each of the options' line keys once, however many options have it.
+    """
+    keys = join_large(options.select(*LINE_KEY).distinct(), lines, LINE_KEY, "left_anti")
     orders = lines.select("order_id", F.lit(True).alias("has_lines")).distinct()
+    missing = join_on_key(keys, orders, ["order_id"], "left")
     reason = F.when(F.col("has_lines"), "line_missing").otherwise("order_missing")
-    return join_on_key(orphans, orders, ["order_id"], "left").select(
+    return join_on_key(options, missing, LINE_KEY, "inner").select(
         *(F.col(name).cast("string") for name in OPTION_KEY),
         option_amount().alias("option_revenue"),
         reason.alias("reason"),

@@ -1,5 +1,6 @@
 """Looking at how Spark runs a query."""
 
+from collections.abc import Iterator
 from contextlib import redirect_stdout
 from io import StringIO
 
@@ -15,15 +16,44 @@ def plan_of(rows: DataFrame, mode: str = "simple") -> str:
 
 def shuffle_sizes(rows: DataFrame) -> list[list[int]]:
     """Run the query and return, for each of its shuffles, the bytes sent to every partition."""
+    stages = (node for node, _ in _executed_nodes(rows) if _is_filled_shuffle(node))
+    return list(map(_partition_bytes, stages))
+
+
+def task_reads(rows: DataFrame) -> list[list[int]]:
+    """The same for the bytes that every task read, after adaptive execution split partitions."""
+    reads = []
+    for node, above in _executed_nodes(rows):
+        if _is_filled_shuffle(node) and above.nodeName() == "AQEShuffleRead":
+            reads.append([_piece_bytes(piece) for piece in _elements(above.partitionSpecs())])
+        elif _is_filled_shuffle(node):
+            reads.append(_partition_bytes(node))
+    return reads
+
+
+def _executed_nodes(rows: DataFrame) -> Iterator[tuple]:
+    """Run the query and yield each node of its final plan with the node above it."""
     rows.toArrow()
-    sizes, nodes = [], [rows._jdf.queryExecution().executedPlan().executedPlan()]
-    while nodes:
-        node = nodes.pop()
-        name = node.nodeName()
-        if name == "ShuffleQueryStage" and node.mapStats().isDefined():
-            sizes.append(list(node.mapStats().get().bytesByPartitionId()))
-        if name.endswith("QueryStage"):
-            nodes.append(node.plan())
-        children = node.children()
-        nodes += map(children.apply, range(children.size()))
-    return sizes
+    waiting = [(rows._jdf.queryExecution().executedPlan().executedPlan(), None)]
+    while waiting:
+        node, above = waiting.pop()
+        yield node, above
+        inner = [node.plan()] if node.nodeName().endswith("QueryStage") else []
+        waiting += ((child, node) for child in inner + _elements(node.children()))
+
+
+def _is_filled_shuffle(node) -> bool:
+    return node.nodeName() == "ShuffleQueryStage" and node.mapStats().isDefined()
+
+
+def _partition_bytes(stage) -> list[int]:
+    return list(stage.mapStats().get().bytesByPartitionId())
+
+
+def _piece_bytes(piece) -> int:
+    size = piece.dataSize()
+    return size if isinstance(size, int) else size.get()
+
+
+def _elements(sequence) -> list:
+    return list(map(sequence.apply, range(sequence.size())))

@@ -4,10 +4,10 @@ from datetime import date
 
 import pytest
 
-from patronage.analytics import discounts, retention, sales, segments, value
+from patronage.analytics import baskets, discounts, queries, retention, sales, segments, value
 from patronage.gold import clv
 from patronage.tables import CLV, SALES
-from tests.builders import line, lines_of, option, options_of, rows_of
+from tests.builders import line, lines_of, option, options_of, rows_of, write_archive
 from tests.comparing import values
 
 
@@ -100,3 +100,41 @@ def test_a_holiday_is_compared_with_ordinary_same_weekdays_within_four_weeks(spa
         ("7", "2024-07-18", None, "999"),
     )
     assert values(sales.holiday_lift(days)) == [("7", "2024-07-04", "60.00", 2, 20.0, 3.0)]
+
+
+def test_options_without_a_line_add_revenue_to_none(spark, tmp_path):
+    archive = write_archive(tmp_path, [line(order_id=1)], [option(1), option(2)])
+    assert values(queries.line_option_revenue(spark, archive)) == [("1", "1", "1.00")]
+
+
+def test_month_end_tiers_do_not_see_later_orders(spark):
+    sold = [line("2024-01-31", "5"), line("2024-01-02", "9", user_id="bob"), line("2024-03-01")]
+    tiers = value.month_end_tiers(history_of(spark, *sold), date(2024, 2, 1), date(2024, 4, 29))
+    assert values(tiers, "as_of_date", "user_id", "clv_tier", "high_cutoff") == [
+        ("2024-02-29", "ann", "Low", "9.00"),
+        ("2024-02-29", "bob", "High", "9.00"),
+        ("2024-03-31", "ann", "High", "15.00"),
+        ("2024-03-31", "bob", "Low", "15.00"),
+    ]
+
+
+def test_an_open_wait_counts_only_for_as_long_as_it_has_lasted(spark):
+    visits = [("ann", 1), ("ann", 1), ("ann", 6), ("bob", 1), ("cy", 8), ("cy", 11)]
+    lines = lines_of(spark, *(line(date(2024, 6, day), user_id=user) for user, day in visits))
+    assert values(retention.return_curve(lines, date(2024, 6, 10))) == [
+        ("first", 2, 3, 0, 1, 1.0),
+        ("first", 5, 2, 1, 0, 0.5),
+        ("first", 9, 1, 0, 1, 0.5),
+        ("repeat", 4, 1, 0, 1, 1.0),
+    ]
+
+
+def test_a_set_exactly_on_the_support_limit_is_frequent(spark):
+    extras = {order: "Tea" if order < 7 else "Soups" for order in range(13)}
+    sold = [line(order_id=order) for order in range(100)]
+    sold += (line(order_id=order, lineitem_id=2, item_category=it) for order, it in extras.items())
+    rules = baskets.category_rules(lines_of(spark, *sold), min_orders=1, min_support=0.07)
+    assert values(rules, "if_categories", "then_category", "confidence") == [
+        (["Bowls"], "Tea", 0.07),
+        (["Tea"], "Bowls", 1.0),
+    ]

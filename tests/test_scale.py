@@ -5,20 +5,26 @@ from datetime import date, timedelta
 from functools import partial
 
 import pytest
-from pyspark.sql import Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from patronage.analytics import discounts
 from patronage.dataset import Dataset
+from patronage.gold import clv
 from patronage.gold.jobs import build_gold
+from patronage.operators.keys import KeySet
+from patronage.plans.incremental import restated_history
+from patronage.quality.revenue import orphan_options
 from patronage.registry import named_queries
 from patronage.session import concurrently
 from patronage.silver.jobs import rebuild_silver
 from patronage.sources.bronze import FIRST_MARK, adopt_archive
 from patronage.sources.database import FileSource, read_source
 from patronage.sources.lake import Lake
-from patronage.tables import BRONZE_LINES, CHURN, CLV, RFM, SALES, SUMMARY_TABLES
+from patronage.sources.scratch import materialize
+from patronage.tables import BRONZE_LINES, CHURN, CLV, CURRENT_VALUES, RFM, SALES, SUMMARY_TABLES
 from tests.builders import calendar_day, line, option, write_archive
-from tests.plans import plan_of, shuffle_sizes
+from tests.plans import plan_of, shuffle_sizes, task_reads
 
 AS_OF = date(2024, 6, 30)
 QUERIES = named_queries()
@@ -87,6 +93,56 @@ def test_no_hot_key_ends_up_in_one_task(spark, configure, skewed):
     assert not [operator for operator in SLOW_OPERATORS if operator in plans]
 
 
+@pytest.fixture(scope="module")
+def hot_joins(spark) -> tuple[DataFrame, DataFrame]:
+    """A third of the lines are one customer's on one day, and a third of the options one line's."""
+    rows = spark.range(120_000, numPartitions=16)
+    lines = rows.selectExpr(
+        "string(id) AS order_id",
+        "'1' AS lineitem_id",
+        "if(id % 3 = 0, 'counter', string(id % 5000)) AS user_id",
+        "'007' AS restaurant_id",
+        "DATE '2024-06-30' - int(if(id % 3 = 0, 0, id % 7)) AS order_date",
+        "timestamp_seconds(id) AS creation_time_utc",
+        "cast(id % 90 AS decimal(21,2)) AS line_revenue",
+    )
+    options = rows.selectExpr(
+        "string(if(id % 3 = 0, 0, id + 99)) AS order_id",
+        "'1' AS lineitem_id",
+        "'Discount' AS option_group_name",
+        "md5(string(id)) AS option_name",
+        "cast(-1 AS decimal(10,2)) AS option_price",
+        "1 AS option_quantity",
+    )
+    return lines, options
+
+
+def restated(lines: DataFrame, options: DataFrame) -> DataFrame:
+    stored = clv.in_stored_types(clv.daily_history(clv.priced_lines(lines, options)))
+    touched = lines.select("order_date", "user_id").distinct()
+    spend = clv.spend_of_lines(KeySet(touched).matching(lines), options)
+    return restated_history(stored, touched, spend)
+
+
+@pytest.mark.parametrize("job", [orphan_options, discounts.offer_performance, restated])
+def test_joins_split_a_hot_key_over_tasks(configure, monkeypatch, hot_joins, job):
+    # Spark's own limits, scaled down with the data, and no broadcasts to hide behind.
+    configure("spark.sql.shuffle.partitions", "16")
+    configure("spark.sql.autoBroadcastJoinThreshold", "-1")
+    configure("spark.sql.adaptive.forceOptimizeSkewedJoin", "false")
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    configure("spark.sql.adaptive.advisoryPartitionSizeInBytes", "16k")
+    configure("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "16k")
+    steps = []
+    for module in (clv, discounts):
+        monkeypatch.setattr(module, "materialize", lambda it: steps.append(it) or materialize(it))
+    steps.append(job(*hot_joins))
+
+    reads = [tasks for step in steps for tasks in task_reads(step)]
+    assert max(map(max, reads)) < 0.15 * max(map(sum, reads))
+    assert "skew=true" in "".join(map(plan_of, steps))
+
+
 @pytest.fixture(scope="module")
 def built(spark, sample, tmp_path_factory) -> Lake:
     lake = Lake(spark, tmp_path_factory.mktemp("built"))
@@ -121,7 +177,13 @@ def test_an_incremental_pull_skips_old_rows_in_the_scan(spark, sample):
 
 @pytest.mark.parametrize(
     "name, table",
-    [("rfm_points", RFM), ("churn_kpis", CHURN), ("daily_revenue", SALES), ("clv_deciles", CLV)],
+    [
+        ("rfm_points", RFM),
+        ("churn_kpis", CHURN),
+        ("daily_revenue", SALES),
+        ("cohort_value_curves", CLV),
+        ("clv_deciles", CURRENT_VALUES),
+    ],
 )
 def test_a_query_on_a_built_lake_reads_nothing_but_its_gold_table(spark, built, name, table):
     assert set(QUERIES[name](spark, built.base).inputFiles()) == set(built.read(table).inputFiles())

@@ -7,7 +7,7 @@ from fractions import Fraction
 import pytest
 
 from patronage.analytics import queries
-from patronage.analytics.sketches import active_customers, customer_sketches
+from patronage.analytics.sketches import active_customers, customer_sketches, ticket_percentiles
 from tests.builders import line, lines_of
 from tests.comparing import fetch, values
 
@@ -82,3 +82,8 @@ def test_a_customer_counts_once_in_a_roll_up_even_with_an_empty_id(spark):
     )
     chain = active_customers(customer_sketches(lines)).where("level = 'all'")
     assert values(chain, "line_count", "customer_estimate") == [(2, 1)]
+
+
+def test_a_ticket_too_large_for_a_double_keeps_its_cents(spark):
+    lines = lines_of(spark, line(price="99999999.99", item_quantity=123456789))
+    assert values(ticket_percentiles(lines)) == [("007", 1, *["12345678898765432.11"] * 3)]
