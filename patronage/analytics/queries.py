@@ -53,11 +53,13 @@ def clv_history(
 ) -> DataFrame:
     """How the value of named customers, or else of the most valuable, grew over a period."""
     data = Dataset.open(spark, folder)
-    values = data.current_values
     if customers:
-        values, top = values.where(F.col("user_id").isin(list(customers))), len(customers)
-    chosen = materialize(value.most_valuable(values, top))
-    history = data.value_history_of(KeySet(chosen.select("user_id")).matching)
+        is_named = F.col("user_id").isin(list(customers))
+        chosen = value.most_valuable(data.current_values.where(is_named), len(customers))
+        history = data.value_history_of(lambda rows: rows.where(is_named))
+    else:
+        chosen = materialize(value.most_valuable(data.current_values, top))
+        history = data.value_history_of(KeySet(chosen.select("user_id")).matching)
     return value.value_history(history, chosen, start, end)
 
 

@@ -99,6 +99,8 @@ class PublishedFolder:
                 parent.move(f"{self._name}/{name}", aside[name])
             if parent.has(f"{staged}/rows/{name}"):
                 parent.move(f"{staged}/rows/{name}", f"{self._name}/{name}")
+        if not self._holds(""):
+            Folder(self._spark, f"{parent.path}/{self._name}").create()
         parent.move(staged, f"{superseded}/staged")
         return Folder(self._spark, f"{parent.path}/{superseded}")
 

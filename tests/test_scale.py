@@ -99,7 +99,7 @@ def hot_joins(spark) -> tuple[DataFrame, DataFrame]:
     rows = spark.range(120_000, numPartitions=16)
     lines = rows.selectExpr(
         "string(id) AS order_id",
-        "'1' AS lineitem_id",
+        "string(1 + id % 3) AS lineitem_id",
         "if(id % 3 = 0, 'counter', string(id % 5000)) AS user_id",
         "'007' AS restaurant_id",
         "DATE '2024-06-30' - int(if(id % 3 = 0, 0, id % 7)) AS order_date",
@@ -108,7 +108,7 @@ def hot_joins(spark) -> tuple[DataFrame, DataFrame]:
     )
     options = rows.selectExpr(
         "string(if(id % 3 = 0, 0, id + 99)) AS order_id",
-        "'1' AS lineitem_id",
+        "string(1 + id % 3) AS lineitem_id",
         "'Discount' AS option_group_name",
         "md5(string(id)) AS option_name",
         "cast(-1 AS decimal(10,2)) AS option_price",
