@@ -14,6 +14,7 @@ from patronage.llm.jaccard import drop_near_duplicates
 from patronage.llm.language import keep_identified, train_language_model
 from patronage.llm.line_templates import drop_template_lines
 from patronage.llm.queries import TOKENIZER, read_table
+from patronage.llm.text import WORD_CHARACTER
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -28,9 +29,9 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Take out the lines whose templates recur, and bring ``n_chars`` up to date.
 
-    Every row stays, also one whose text is null or has become empty.
+    A document that has no word left goes, as does one whose text was null or empty.
     """
-    cleaned = drop_template_lines(docs, report=False)
+    cleaned = drop_template_lines(docs, report=False).where(F.col("text").rlike(WORD_CHARACTER))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
