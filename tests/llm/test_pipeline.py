@@ -35,7 +35,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     bodies |= {20: bodies[3], 21: " ".join(edited(random, bodies[4].split(), 2))}
     bodies[22] = f"{' '.join(prose(random, 100))} {item}"
     texts = {number: f"{body}\n{footer}" for number, body in bodies.items()}
-    texts |= {23: None, 24: "", 25: "12 34", 26: "совсем другой язык"}
+    texts |= {23: None, 24: "", 25: "12 34", 26: "совсем другой язык", 27: footer}
     rows = [(at, text, None if at in (5, 26) else "aa", None, None) for at, text in texts.items()]
     clashing = ("score", "matches", "component_id", "n_lines", "token_ids", "text_hash")
     docs = frame(spark, rows + rows[:1], **COLUMNS).withColumns(dict.fromkeys(clashing, F.lit(7)))
@@ -47,7 +47,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         left.append(values(docs, "doc_id"))
         assert docs.dtypes == columns and set(values(docs, *clashing)) == {(7,) * len(clashing)}
     assert left == [
-        [0, *range(23), None],
+        [0, *range(23), 27, None],
         [0, *range(23), None],
         [*range(20), 22, None],
         [*range(20), None],

@@ -76,7 +76,7 @@ def test_the_rules_hold_with_any_labels(spark, given_labels):
     words = prose(Random(2), 50)
     half_repeated = words[:13] + words[:39]
     texts = [*ODD_TEXTS, (20, " ".join(words)), (20, " ".join(words)), (21, " ".join(words[1:]))]
-    texts += [(22, " ".join(half_repeated)), (23, " ".join(half_repeated[:-1])), (None, "a b " * 40)]
+    texts += [(22, " ".join(half_repeated)), (23, " ".join(half_repeated[:-1])), (None, "a " * 80)]
     rows = documents(spark, texts).withColumns({"kept": F.lit("own"), "label": F.lit("own")})
     model = train_quality_model(rows, labels(spark, given_labels))
     judged = judge_quality(rows, model).toArrow().to_pylist()
