@@ -143,12 +143,14 @@ def attach(documents: DataFrame, findings: DataFrame, how: str = "left") -> tupl
     """Join documents to a table of ``IDENTITY`` and one more column, with one row for each.
 
     Returns the documents with that column, and the otherwise unused name that it was given.
+    Findings grow with the corpus, so they are broadcast only if the caller has asked for that.
     """
     names = {name: f"{name}_{uuid4().hex[:8]}" for name in findings.columns}
     keys = [names[name] for name in IDENTITY]
     (finding,) = set(names.values()) - set(keys)
     same = [own.eqNullSafe(F.col(key)) for own, key in zip(identity_columns(), keys)]
-    return documents.join(findings.withColumnsRenamed(names), same, how).drop(*keys), finding
+    joined = documents.hint("merge").join(findings.withColumnsRenamed(names), same, how)
+    return joined.drop(*keys), finding
 
 
 def arrow_schema(schema: str | StructType) -> pa.Schema:

@@ -30,7 +30,7 @@ from patronage.llm.execution import (
     text_column,
 )
 from patronage.llm.text import Texts
-from patronage.operators.keys import join_on_key
+from patronage.operators.keys import broadcast_if_small, join_on_key
 from patronage.sources.files import Folder
 
 _DIGEST_BYTES = 16
@@ -110,7 +110,8 @@ def count_tokens(documents: DataFrame, counter: TokenCounter, cache_folder: str)
     misses = examples.join(_stored_counts(spark, partition), "content", "left_anti")
     misses = checkpoint(misses.select("example.*", "content"))
     if not misses.isEmpty():
-        missed, content = attach(documents.select("doc_id", "text"), misses, "inner")
+        texts = documents.select("doc_id", "text")
+        missed, content = attach(texts, broadcast_if_small(misses), "inner")
         count = batch_udf(spark, count_texts, "n_tokens long", ENCODING_SLICE_BYTES)
         counted = missed.select(content, count(text_column())["n_tokens"])
         counted.toDF("content", "n_tokens").hint("rebalance").write.parquet(partition, "append")
