@@ -116,18 +116,20 @@ def with_repeated_keys(
     """Like ``map_batches``, keeping the results whose ``key`` occurs more than once in all.
 
     One shuffle sorts the results by key, and those beside an equal one stay. A task that meets a
-    key several times knows the answer already. It sends one such row to the key's place and
-    scatters the rest by ``doc_id``, so a key in every third document loads no single task.
+    key several times knows the answer already. It sends one such row to the key's place and salts
+    the rest with their ``doc_id`` for the way, so a key in every third document loads no one task.
     """
     produce = _over_slices(rows.sparkSession, function, schema, SLICE_BYTES)
-    marked = rows.mapInArrow(
+    # In a fixed order, so that a task which is run again salts the same rows.
+    marked = rows.sortWithinPartitions("doc_id", "text").mapInArrow(
         lambda batches: map(_mark_repeats, _combined(produce(batches))), f"{schema}, seen tinyint"
     )
-    seen = F.col("seen")
-    place = F.when(seen == _LATER, F.xxhash64("key", "doc_id")).otherwise(F.col("key"))
+    seen, key = F.col("seen"), F.col("key")
+    restored = key.bitwiseXOR(F.coalesce(F.when(seen == _LATER, F.col("doc_id")), F.lit(0)))
     return (
-        marked.withColumn("equals", F.count("*").over(Window.partitionBy(place)))
+        marked.withColumn("equals", F.count("*").over(Window.partitionBy(key)))
         .where((F.col("equals") > 1) | (seen != _ONLY))
+        .withColumn("key", restored)
         .drop("equals", "seen")
     )
 
