@@ -211,4 +211,6 @@ def _mark_repeats(batch: pa.RecordBatch) -> pa.RecordBatch:
     runs = run_offsets(keys[order])
     seen = np.full(len(keys), _LATER, np.int8)
     seen[order[runs[:-1]]] = np.where(np.diff(runs) > 1, _FIRST, _ONLY)
+    scattered = keys ^ np.where(seen == _LATER, batch["doc_id"].fill_null(0).to_numpy(), 0)
+    batch = batch.set_column(batch.schema.get_field_index("key"), "key", pa.array(scattered))
     return batch.append_column("seen", pa.array(seen))

@@ -40,7 +40,7 @@ def candidate_groups(texts: DataFrame, wanted: DataFrame, similarity: Similarity
     of lists, meet in a few groups and are never spelt out as pairs.
     """
     entries = with_repeated_keys(
-        texts, SizeBands(similarity).entries, "key long, doc_id long, packed long"
+        texts, SizeBands(similarity).entries, "doc_id long, key long, packed long"
     )
     entries = checkpoint(join_on_key(entries, wanted.select("doc_id"), ["doc_id"], "left_semi"))
     entries = entries.select("key", "doc_id", *map(_unpacked, _PACKING))

@@ -24,7 +24,7 @@ from patronage.llm.arrays import (
 from patronage.llm.execution import IDENTITY, Columns
 from patronage.llm.text import Spans, Texts
 
-SEEDS = "key long, doc_id long, text_hash long, position int"
+SEEDS = "doc_id long, text_hash long, key long, position int"
 SUFFIXES = (
     "key long, run_size long, doc_id long, text_hash long, position int, windows int, "
     "before string, text string"
