@@ -21,13 +21,14 @@ from patronage.llm.execution import (
     as_batch,
     batch_udf,
     checkpoint,
+    quoted,
     text_column,
     with_fields,
 )
 from patronage.llm.segment_index import candidate_groups
 from patronage.llm.shingles import Similarity, exact_sets, hashed_sets
 from patronage.llm.text import WORD_CHARACTER
-from patronage.operators.keys import join_on_key
+from patronage.operators.keys import join_large, join_on_key
 
 # Either side of a tile holds about this many documents, or fewer that have this many bytes.
 BLOCK_DOCUMENTS = 256
@@ -78,7 +79,7 @@ def label_components(
     components = _Join(documents, similarity, block_documents).components()
     sizes = batch_udf(documents.sparkSession, set_sizes, "n_shingles long")(text_column())
     sized = with_fields(documents.drop("component_id"), sizes)
-    labelled = sized.join(components, "doc_id", "left")
+    labelled = join_large(sized, components, ["doc_id"], "left")
     return labelled.withColumn("component_id", F.coalesce("component_id", "doc_id"))
 
 
@@ -88,8 +89,8 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     Of repeated rows, which agree in id and text, one stays too.
     """
     components = _Join(documents, similarity, BLOCK_DOCUMENTS).components()
-    dropped = components.select("doc_id")
-    kept = documents.join(dropped, documents["doc_id"] == dropped["doc_id"], "left_anti")
+    kept = join_large(documents, components, ["doc_id"], "left_anti")
+    kept = kept.select(*map(quoted, documents.columns))
     # Ids are normally unique, and finding that out is far cheaper than grouping by the texts.
     has_repeats = documents.groupBy("doc_id").count().where("count > 1").count() > 0
     return kept.dropDuplicates(["doc_id", "text"]) if has_repeats else kept
@@ -116,7 +117,7 @@ class _Join:
         )
         members = candidate_groups(texts, originals, similarity)
         self.members = checkpoint(join_on_key(members, originals, ["doc_id"], "inner"))
-        self._texts = checkpoint(texts.join(self.members.select("doc_id"), "doc_id", "left_semi"))
+        self._texts = checkpoint(join_large(texts, self.members, ["doc_id"], "left_semi"))
 
     def components(self) -> DataFrame:
         """The components, without comparing documents that are known to be connected.
@@ -145,7 +146,7 @@ class _Join:
             return pa.table(as_batch(_links_in(tile, similarity, spanning), schema))
 
         tiles = _tiles(sides, self._texts)
-        return tiles.groupBy("group", "tile").applyInArrow(compare, _LINKS)
+        return checkpoint(tiles.groupBy("group", "tile").applyInArrow(compare, _LINKS))
 
 
 def _sides(members: DataFrame, left: Column, right: Column, part: Column | int = 0) -> DataFrame:
@@ -165,7 +166,7 @@ def _within_blocks(members: DataFrame) -> DataFrame:
 
 def _with_strays(members: DataFrame, known: DataFrame) -> DataFrame:
     """All pairs with a probing member, except those within their group's largest component."""
-    members = members.join(known, "doc_id", "left")
+    members = join_large(members, known, ["doc_id"], "left")
     members = members.withColumn("component_id", F.coalesce("component_id", "doc_id"))
     largest = (
         members.groupBy("group", "component_id")
