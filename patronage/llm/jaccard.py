@@ -30,10 +30,12 @@ from patronage.llm.shingles import Similarity, exact_sets, hashed_sets
 from patronage.llm.text import WORD_CHARACTER
 from patronage.operators.keys import join_large, join_on_key
 
-# Either side of a tile holds about this many documents, or fewer that have this many bytes.
+# A block holds about this many documents, or fewer that have this many bytes.
 BLOCK_DOCUMENTS = 256
 _BLOCK_BYTES = 2 << 20
-_SHINGLES_AT_ONCE = 4096
+# With room for two on either side, a tile takes a block whole even if it came out a little large.
+_BLOCKS_PER_SIDE = 2
+_MATRIX_CELLS = 1 << 22
 
 _LINKS = "doc_id long, other_id long, shared long, total long"
 
@@ -103,7 +105,9 @@ class _Join:
         self._similarity = similarity
         texts = documents.select(F.col("doc_id").cast("long"), text_column().alias("text"))
         texts = texts.where(F.col("doc_id").isNotNull() & F.col("text").rlike(WORD_CHARACTER))
+        # A document's part of a block, as a decimal so that sums do not depend on their order.
         share = F.greatest(F.octet_length("text") / _BLOCK_BYTES, F.lit(1 / block_documents))
+        share = share.cast("decimal(14,8)")
         digest = F.unhex(F.sha2("text", 256))
         digests = checkpoint(texts.select("doc_id", digest.alias("digest"), share.alias("share")))
         distinct = digests.groupBy("digest").agg(
@@ -127,7 +131,7 @@ class _Join:
         whoever is still outside a large group's main component is compared with all the group.
         """
         blocks = self.members.groupBy("group").agg(
-            F.ceil(F.sum("share")).alias("blocks"), F.min("doc_id").alias("leader")
+            F.ceil(F.sum("share")).cast("long").alias("blocks"), F.min("doc_id").alias("leader")
         )
         members = checkpoint(join_on_key(self.members, blocks, ["group"], "inner"))
         links = self.verify(_within_blocks(members), spanning=True)
@@ -184,9 +188,7 @@ def _tiles(sides: DataFrame, texts: DataFrame) -> DataFrame:
     """Cut each group into a grid of left blocks by right blocks, and deal the texts over it."""
 
     def blocks(side: str) -> Column:
-        # Summed as decimals, so that a repeated task arrives at the same grid.
-        shares = F.sum(F.when(F.col(side), F.col("share").cast("decimal(18,6)")))
-        return F.ceil(shares / 2).cast("long")
+        return F.ceil(F.sum(F.when(F.col(side), F.col("share"))) / _BLOCKS_PER_SIDE).cast("long")
 
     grids = sides.groupBy("group").agg(blocks("left").alias("rows"), blocks("right").alias("cols"))
     placed = join_on_key(sides, grids.dropna(), ["group"], "inner")
@@ -237,10 +239,10 @@ def _intersections(
     kept = matters[shingles]
     rows, columns = rows[kept], (np.cumsum(matters) - 1)[shingles[kept]]
     shared = np.zeros((on_left.sum(), on_right.sum()), np.int64)
-    width = int(matters.sum())
-    for first in range(0, width, _SHINGLES_AT_ONCE):
-        now = (columns >= first) & (columns < first + _SHINGLES_AT_ONCE)
-        holds = np.zeros((len(on_left), min(_SHINGLES_AT_ONCE, width - first)), np.float32)
+    width, step = int(matters.sum()), _MATRIX_CELLS // len(on_left) + 1
+    for first in range(0, width, step):
+        now = (columns >= first) & (columns < first + step)
+        holds = np.zeros((len(on_left), min(step, width - first)), np.float32)
         holds[rows[now], columns[now] - first] = 1
         shared += (holds[on_left] @ holds[on_right].T).astype(np.int64)
     return shared
