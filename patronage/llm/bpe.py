@@ -11,11 +11,11 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import as_lists, number_distinct, offsets_of, sums
-from patronage.llm.execution import batch_udf, text_column, with_fields
+from patronage.llm.execution import Columns, batch_udf, text_column, with_fields
 from patronage.llm.merges import MergeTable, concatenated, token_bytes
 from patronage.llm.pretokens import Splitter, independent_chunks
 
@@ -129,5 +129,22 @@ def decode_documents(encoded: DataFrame, codec: BpeCodec) -> DataFrame:
     spark = encoded.sparkSession
     shared = spark.sparkContext.broadcast(codec)
     decode = batch_udf(spark, lambda ids: {"bytes": shared.value.decode(ids)}, "bytes binary")
-    text = decode("token_ids")["bytes"].cast("string")
-    return encoded.withColumn("decoded", F.make_valid_utf8(text))
+    return encoded.withColumn("decoded", _as_text(decode("token_ids")["bytes"]))
+
+
+def round_trip_documents(documents: DataFrame, codec: BpeCodec) -> DataFrame:
+    """Add both ``token_ids`` and ``decoded``, without moving the ids between the two steps."""
+    spark = documents.sparkSession
+    shared = spark.sparkContext.broadcast(codec)
+
+    def round_trip(texts: pa.Array) -> Columns:
+        ids = shared.value.encode(texts)
+        return {"token_ids": ids, "decoded": shared.value.decode(ids)}
+
+    columns = "token_ids array<int>, decoded binary"
+    both = batch_udf(spark, round_trip, columns, ENCODING_SLICE_BYTES)(text_column())
+    return with_fields(documents, both).withColumn("decoded", _as_text(F.col("decoded")))
+
+
+def _as_text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
