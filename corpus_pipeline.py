@@ -7,7 +7,7 @@ All but the last return the columns that they were given, so any can be run or l
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.llm.bpe import BpeCodec, decode_documents, encode_documents, tokenizer_file
+from patronage.llm.bpe import BpeCodec, round_trip_documents, tokenizer_file
 from patronage.llm.decontamination import drop_contaminated
 from patronage.llm.execution import checkpoint
 from patronage.llm.jaccard import drop_near_duplicates
@@ -53,8 +53,7 @@ def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Each row's token ids, their number and the text they decode to. A null text has none."""
     codec = BpeCodec.from_file(tokenizer_file(TOKENIZER))
-    encoded = encode_documents(docs.select("doc_id", "text"), codec)
-    return decode_documents(encoded, codec).select(
+    return round_trip_documents(docs, codec).select(
         "doc_id", F.size("token_ids").cast("long").alias("n_tokens"), "token_ids", "decoded"
     )
 
