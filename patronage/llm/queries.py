@@ -61,11 +61,15 @@ def document_languages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def document_shards(spark: SparkSession, folder: str) -> DataFrame:
-    """Every document's shard and slot, and its shard once a further one has been added."""
+    """Every document's shard and slot, and its shard once a further one has been added.
+
+    A document's size counts a separator after its text. A null text has no bytes.
+    """
+    text = F.coalesce("text", F.lit(""))
     manifest = read_table(spark, folder, "documents").select(
         "doc_id",
-        (F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 1).alias("size"),
-        _crc32(F.col("text")).alias("text_crc32"),
+        (F.octet_length(text).cast("long") + 1).alias("size"),
+        _crc32(text).alias("text_crc32"),
         F.lit("key").alias("law"),
     )
     sharded = assign_shards(manifest, Topology.regular(SHARDS), content="text_crc32")

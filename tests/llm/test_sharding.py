@@ -63,7 +63,7 @@ def test_the_manifest_of_odd_texts(spark, tmp_path):
     for number, text in enumerate(texts):
         row = found[number]
         assert row["size"] == len((text or "").encode()) + 1
-        assert row["text_crc32"] == (None if text is None else crc32(text.encode()))
+        assert row["text_crc32"] == crc32((text or "").encode())
         assert row["grown_shard"] in (row["shard"], 16) and 0 <= row["shard"] < 16
     assert_gapless((row["shard"], row["slot"]) for row in found.values())
 
