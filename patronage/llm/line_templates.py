@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import as_lists, hash_pairs, mix, owners_of, ranges, sums
@@ -36,6 +36,8 @@ WILDCARD = "<*>"
 
 # Lines that are equal but for their masked tokens have the same shape.
 _SHAPE = ("leaf", "shape")
+_TEMPLATE = ("leaf", "template_hash")
+_LINES = "doc_id long, text_hash long, line int, leaf long, shape long, size int, text_size int"
 
 
 @dataclass(frozen=True)
@@ -45,11 +47,15 @@ class TemplateRules:
     At least ``min_constant_share`` of a line's tokens escape masking, and the same share of those
     after the ``leading_tokens`` escape generalising, so prose and rows of numbers stay themselves.
     Equal texts count once toward ``min_texts``: copies of a document do not make it boilerplate.
+
+    Near copies do, and would all lose their prose, unless ``min_own_share`` is set. A text then
+    counts only if it has that share of its tokens in lines that do not recur.
     """
 
     leading_tokens: int = 2
     min_constant_share: float = 0.5
     min_texts: int = 10
+    min_own_share: float = 0.0
 
 
 def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -62,18 +68,17 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()
         map_batches(
             texts.select(*identity_columns(), text_column().alias("text")),
             lambda batch: _ParsedLines(batch["text"], rules).routes(batch),
-            "doc_id long, text_hash long, line int, leaf long, shape long",
+            _LINES,
         )
     )
     templates = checkpoint(_templates(_shapes_in_busy_leaves(lines, texts, rules), rules))
-    matched = join_on_key(lines, templates, _SHAPE, "inner")
-    recurring = (
-        matched.groupBy("leaf", "template_hash")
-        .agg(F.count_distinct("text_hash").alias("texts"))
-        .where(F.col("texts") >= rules.min_texts)
-    )
-    shapes = join_on_key(templates, recurring, ["leaf", "template_hash"], "inner")
-    return join_on_key(lines, shapes, _SHAPE, "inner").select(
+    matched = checkpoint(join_on_key(lines, templates.drop("template"), _SHAPE, "inner"))
+    recurring = _recurring(matched, rules)
+    if rules.min_own_share:
+        suspects = join_on_key(matched, recurring, _TEMPLATE, "left_semi")
+        recurring = checkpoint(_recurring(_beside_own_content(suspects, rules), rules))
+    shapes = join_on_key(templates, recurring, _TEMPLATE, "inner").drop("template_hash")
+    return join_on_key(matched, shapes, _SHAPE, "inner").select(
         *IDENTITY, "line", "template", "texts"
     )
 
@@ -117,7 +122,7 @@ class _ParsedLines:
         self._masked = masked & np.repeat(has_enough, self._lengths)
 
     def routes(self, batch: pa.RecordBatch) -> Columns:
-        """The leaf and the shape of every line that has a token."""
+        """The leaf and the shape of every line that has a token. Sizes are in tokens."""
         positions = ranges(0, self._lengths)
         terms = hash_pairs(positions, np.where(self._masked, np.uint64(0), self._words.hashes()))
         leading = np.where(positions < self._rules.leading_tokens, terms, np.uint64(0))
@@ -128,6 +133,8 @@ class _ParsedLines:
             "line": filled - self._lines.offsets[rows],
             "leaf": hash_pairs(mix(self._lengths), sums(leading, self._offsets))[filled],
             "shape": sums(terms, self._offsets)[filled],
+            "size": self._lengths[filled],
+            "text_size": self._words.counts[rows],
         }
 
     def tokens(self) -> pa.ListArray:
@@ -194,6 +201,21 @@ def _templates(shapes: DataFrame, rules: TemplateRules) -> DataFrame:
     return templates.withColumn("template_hash", F.xxhash64("template"))
 
 
+def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The templates that enough ``texts`` have among these lines."""
+    counted = lines.groupBy(*_TEMPLATE).agg(F.count_distinct("text_hash").alias("texts"))
+    return counted.where(F.col("texts") >= rules.min_texts)
+
+
+def _beside_own_content(recurring: DataFrame, rules: TemplateRules) -> DataFrame:
+    """The recurring lines of the texts that would have enough left without them."""
+    # Equal texts are reduced to one first, so that a window holds the lines of a single text.
+    lines = recurring.drop("doc_id", "shape").distinct()
+    own = F.col("text_size") - F.sum("size").over(Window.partitionBy("text_hash"))
+    shares = lines.withColumn("own_share", own / F.col("text_size"))
+    return shares.where(F.col("own_share") >= rules.min_own_share)
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

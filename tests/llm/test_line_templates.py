@@ -54,6 +54,23 @@ def test_boilerplate_with_variable_fields_goes_and_prose_stays(spark):
     assert values(drop_template_lines(rows)) == expected
 
 
+def test_near_copies_keep_their_prose_if_only_texts_with_own_content_count(spark):
+    random = Random(3)
+    story, footer = " ".join(prose(random, 40)), "all rights are reserved"
+    near_copies = [f"{story}\n{word}" for word in prose(random, 12)]
+    just_half_their_own = [" ".join(prose(random, 4)) for _ in range(10)]
+    bodies = near_copies + just_half_their_own * 2
+    rows = documents(spark, [*(f"{body}\n{footer}" for body in bodies), footer, "", None])
+
+    def cleaned(**rules) -> list:
+        found = drop_template_lines(rows, TemplateRules(**rules))
+        return [text for _, text in values(found, "doc_id", "text")]
+
+    assert story not in cleaned()[0]
+    assert cleaned(min_own_share=0.5) == [*bodies, "", "", None]
+    assert recurring_lines(rows, TemplateRules(min_own_share=0.51)).isEmpty()
+
+
 def test_random_lines_from_few_words(spark):
     random = Random(2)
 
