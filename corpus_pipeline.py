@@ -12,10 +12,14 @@ from patronage.llm.decontamination import drop_contaminated
 from patronage.llm.execution import checkpoint
 from patronage.llm.jaccard import drop_near_duplicates
 from patronage.llm.language import keep_identified, train_language_model
-from patronage.llm.line_templates import drop_template_lines
+from patronage.llm.line_templates import TemplateRules, drop_template_lines
 from patronage.llm.queries import TOKENIZER, read_table
 from patronage.llm.text import WORD_CHARACTER
 
+# Only texts that are mostly their own can make a line boilerplate. What near copies alone share
+# is left for the next stage, which keeps one of them.
+BOILERPLATE = TemplateRules(min_own_share=0.5)
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the documents that are mostly in one of the languages that ``lang`` labels.
@@ -31,7 +35,8 @@ def remove_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
     A document that has no word left goes, as does one whose text was null or empty.
     """
-    cleaned = drop_template_lines(docs, report=False).where(F.col("text").rlike(WORD_CHARACTER))
+    cleaned = drop_template_lines(docs, BOILERPLATE, report=False)
+    cleaned = cleaned.where(F.col("text").rlike(WORD_CHARACTER))
     if "n_chars" not in docs.columns:
         return cleaned
     return cleaned.withColumn("n_chars", F.length("text").cast("long"))
