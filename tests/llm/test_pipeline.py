@@ -11,7 +11,7 @@ from patronage.llm.bpe import tokenizer_file
 from patronage.llm.queries import TOKENIZER
 from patronage.sources.scratch import materialize
 from tests.comparing import values
-from tests.llm.corpora import by_id, edited, frame, prose
+from tests.llm.corpora import by_id, documents, edited, frame, prose
 
 COLUMNS = {
     "doc_id": pa.int64(),
@@ -64,6 +64,22 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
         assert row["decoded"] == library.decode(row["token_ids"])
 
 
+def test_one_of_many_near_copies_stays_with_all_its_prose(spark, tmp_path):
+    random = Random(2)
+    paragraphs, footer = [prose(random, 80) for _ in range(5)], " ".join(prose(random, 8))
+
+    def version(changed: int | None) -> str:
+        lines = (edited(random, words, at == changed) for at, words in enumerate(paragraphs))
+        return "\n".join(map(" ".join, lines))
+
+    staying = [version(None), *(" ".join(prose(random, 100)) for _ in range(10))]
+    bodies = staying + [version(number % 5) for number in range(30)]
+    docs = documents(spark, [f"{body}\n{footer}" for body in bodies])
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    assert values(docs, "doc_id", "text") == list(enumerate(staying))
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, [], **COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     write_benchmark(spark, tmp_path, [])
