@@ -34,20 +34,24 @@ from patronage.operators.keys import broadcast_if_small, join_on_key
 from patronage.sources.files import Folder
 
 _DIGEST_BYTES = 16
+# Some marks compose with a small letter but not with its capital, as the caron does with j.
+_MARKED_CAPITAL = r"[A-Z]\p{M}"
+# Part of a tokenizer's version, so that counts stored under earlier digests are not looked up.
+_NORMALISATION = 2
 
 
 class TokenCounter:
     """Counts as ``tokenizers`` does for a .json file, and ``sentencepiece`` for a .model file.
 
     No special token is added, and nothing is truncated or padded. ``version`` changes with the
-    file's content and with the library's release.
+    file's content, the library's release and the way in which texts are normalised for digests.
     """
 
     def __init__(self, path: str | Path):
         self._definition = Path(path).read_bytes()
         self._is_piece_model = Path(path).suffix == ".model"
         library = sentencepiece if self._is_piece_model else tokenizers
-        release = f"{library.__name__} {library.__version__}\n".encode()
+        release = f"{library.__name__} {library.__version__} {_NORMALISATION}\n".encode()
         self.version = _digest(release + self._definition).hex()
         self._codec = None if self._is_piece_model else _codec_if_supported(self._definition)
 
@@ -60,15 +64,13 @@ class TokenCounter:
     def digests(self, texts: pa.Array) -> list[bytes]:
         """Digests that are equal only for texts with the same tokens.
 
-        If the tokenizer ignores them, ASCII case and spacing are taken out first. Special tokens
-        are sensitive to case, so a text that has one in any spelling keeps its case.
+        If the tokenizer ignores them, ASCII case and spacing are taken out first. It does see case
+        in special tokens and before combining marks, so a text that has either keeps its case.
         """
         if self._codec and self._codec.splitter.ignores_space_and_case:
-            lowered = folded = pc.ascii_lower(texts)
-            for special in self._codec.splitter.special_ids:
-                has_special = pc.match_substring_regex(lowered, rf"\Q{special.lower()}\E")
-                folded = pc.if_else(has_special, texts, folded)
-            words = Texts(folded).words()
+            specials = (rf"(?i:\Q{special}\E)" for special in self._codec.splitter.special_ids)
+            case_matters = pc.match_substring_regex(texts, "|".join([_MARKED_CAPITAL, *specials]))
+            words = Texts(pc.if_else(case_matters, texts, pc.ascii_lower(texts))).words()
             texts = pc.binary_join(as_lists(words.strings().cast(pa.string()), words.offsets), " ")
         return [_digest(text) for text in texts.cast(pa.binary()).to_pylist()]
 

@@ -1,6 +1,7 @@
 """Counts against the tokenizer libraries, and what the cache saves."""
 
 import json
+from string import ascii_letters
 
 import pyarrow as pa
 import pytest
@@ -56,6 +57,14 @@ def test_only_distinct_misses_are_encoded_and_stored_counts_are_used(spark, tmp_
     assert spark.read.parquet(cache).count() == 3
 
 
+def test_letters_with_combining_marks_share_a_digest_only_with_the_same_count():
+    texts = [letter + chr(mark) for letter in ascii_letters for mark in range(0x300, 0x370)]
+    digests = TokenCounter(tokenizer_file(TOKENIZER)).digests(pa.array(texts))
+    counts = list(map(library_count(tokenizer_file(TOKENIZER)), texts))
+    cache = dict(zip(digests, counts))
+    assert [cache[digest] for digest in digests] == counts
+
+
 def test_a_changed_file_is_another_version_and_is_never_truncated(tmp_path):
     cut = {"direction": "Right", "max_length": 2, "strategy": "LongestFirst", "stride": 0}
     changes = {"normalizer": {"type": "NFKC"}, "truncation": cut}
