@@ -2,8 +2,13 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder of the corpus's tables.
 All but the last return the columns that they were given, so any can be run or left out on its own.
+
+As a job: ``spark-submit corpus_pipeline.py TABLES OUTPUT``.
 """
 
+from argparse import ArgumentParser
+from uuid import uuid4
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -15,6 +20,8 @@ from patronage.llm.language import keep_identified, train_language_model
 from patronage.llm.line_templates import TemplateRules, drop_template_lines
 from patronage.llm.queries import TOKENIZER, read_table
 from patronage.llm.text import WORD_CHARACTER
+from patronage.session import build_session
+from patronage.sources.files import Folder
 
 # Only texts that are mostly their own can make a line boilerplate. What near copies alone share
 # is left for the next stage, which keeps one of them.
@@ -78,3 +85,34 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = checkpoint(stage(spark, docs, sf_dir))
     return docs
+
+
+def run_into(spark: SparkSession, sf_dir: str, output: str) -> dict[str, DataFrame]:
+    """Like ``run``, but keep each stage's result under its name in ``output``, and return them.
+
+    A result gets that name only once it is complete. A run that was stopped therefore goes on
+    with its first unfinished stage when it is started again. Other input needs another ``output``.
+    """
+    folder, results = Folder(spark, output), {}
+    docs = read_table(spark, sf_dir, "documents")
+    for name, stage in STAGES:
+        if not folder.has(name):
+            unfinished = f"_{name}-{uuid4().hex}"
+            stage(spark, docs, sf_dir).write.parquet(f"{output}/{unfinished}")
+            folder.move(unfinished, name)
+        docs = results[name] = spark.read.parquet(f"{output}/{name}")
+    return results
+
+
+def main() -> None:
+    """Run the pipeline into a folder, and print the number of rows that each stage left."""
+    parser = ArgumentParser(description="Clean, deduplicate, decontaminate and encode a corpus.")
+    parser.add_argument("tables", help="the folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output", help="the folder for the results; finished stages are not redone")
+    arguments = parser.parse_args()
+    for name, rows in run_into(build_session(), arguments.tables, arguments.output).items():
+        print(f"{name}: {rows.count()} documents")
+
+
+if __name__ == "__main__":
+    main()
