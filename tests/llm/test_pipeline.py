@@ -3,6 +3,7 @@
 from random import Random
 
 import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -80,6 +81,24 @@ def test_one_of_many_near_copies_stays_with_all_its_prose(spark, tmp_path):
     assert values(docs, "doc_id", "text") == list(enumerate(staying))
 
 
+def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
+    documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
+    power_cut = F.when(F.col("doc_id") == 2, F.raise_error("power cut")).otherwise(True)
+
+    def run(**conditions):
+        stages = [
+            (name, lambda spark, docs, folder, keep=keep: docs.where(keep))
+            for name, keep in conditions.items()
+        ]
+        monkeypatch.setattr(corpus_pipeline, "STAGES", stages)
+        return corpus_pipeline.run_into(spark, str(tmp_path), str(tmp_path / "output"))
+
+    with pytest.raises(Exception, match="power cut"):
+        run(first="doc_id > 0", second=power_cut)
+    results = run(first=power_cut, second="doc_id > 1")
+    assert [values(rows, "doc_id") for rows in results.values()] == [[1, 2], [2]]
+
+
 def test_an_empty_corpus_runs_through(spark, tmp_path):
     frame(spark, [], **COLUMNS).write.parquet(str(tmp_path / "documents.parquet"))
     write_benchmark(spark, tmp_path, [])
