@@ -15,7 +15,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from patronage.llm.arrays import as_lists, hash_pairs, mix, owners_of, ranges, sums
@@ -30,14 +30,15 @@ from patronage.llm.execution import (
     text_column,
 )
 from patronage.llm.text import Texts
-from patronage.operators.keys import join_on_key
+from patronage.llm.variety import text_sketches, varied_groups
+from patronage.operators.keys import join_large, join_on_key
 
 WILDCARD = "<*>"
 
 # Lines that are equal but for their masked tokens have the same shape.
 _SHAPE = ("leaf", "shape")
 _TEMPLATE = ("leaf", "template_hash")
-_LINES = "doc_id long, text_hash long, line int, leaf long, shape long, size int, text_size int"
+_LINES = "doc_id long, text_hash long, line int, leaf long, shape long"
 
 
 @dataclass(frozen=True)
@@ -48,14 +49,15 @@ class TemplateRules:
     after the ``leading_tokens`` escape generalising, so prose and rows of numbers stay themselves.
     Equal texts count once toward ``min_texts``: copies of a document do not make it boilerplate.
 
-    Near copies do, and would all lose their prose, unless ``min_own_share`` is set. A text then
-    counts only if it has that share of its tokens in lines that do not recur.
+    Near copies do, and would all lose their prose, unless ``version_similarity`` is set. Texts
+    whose word pairs have about that Jaccard similarity or more then count once too, however many
+    they are. At one third, two texts of one length count once if they share half their pairs.
     """
 
     leading_tokens: int = 2
     min_constant_share: float = 0.5
     min_texts: int = 10
-    min_own_share: float = 0.0
+    version_similarity: float | None = None
 
 
 def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -74,9 +76,8 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()
     templates = checkpoint(_templates(_shapes_in_busy_leaves(lines, texts, rules), rules))
     matched = checkpoint(join_on_key(lines, templates.drop("template"), _SHAPE, "inner"))
     recurring = _recurring(matched, rules)
-    if rules.min_own_share:
-        suspects = join_on_key(matched, recurring, _TEMPLATE, "left_semi")
-        recurring = checkpoint(_recurring(_beside_own_content(suspects, rules), rules))
+    if rules.version_similarity is not None:
+        recurring = checkpoint(_in_unlike_texts(checkpoint(recurring), matched, texts, rules))
     shapes = join_on_key(templates, recurring, _TEMPLATE, "inner").drop("template_hash")
     return join_on_key(matched, shapes, _SHAPE, "inner").select(
         *IDENTITY, "line", "template", "texts"
@@ -122,7 +123,7 @@ class _ParsedLines:
         self._masked = masked & np.repeat(has_enough, self._lengths)
 
     def routes(self, batch: pa.RecordBatch) -> Columns:
-        """The leaf and the shape of every line that has a token. Sizes are in tokens."""
+        """The leaf and the shape of every line that has a token."""
         positions = ranges(0, self._lengths)
         terms = hash_pairs(positions, np.where(self._masked, np.uint64(0), self._words.hashes()))
         leading = np.where(positions < self._rules.leading_tokens, terms, np.uint64(0))
@@ -133,8 +134,6 @@ class _ParsedLines:
             "line": filled - self._lines.offsets[rows],
             "leaf": hash_pairs(mix(self._lengths), sums(leading, self._offsets))[filled],
             "shape": sums(terms, self._offsets)[filled],
-            "size": self._lengths[filled],
-            "text_size": self._words.counts[rows],
         }
 
     def tokens(self) -> pa.ListArray:
@@ -207,13 +206,15 @@ def _recurring(lines: DataFrame, rules: TemplateRules) -> DataFrame:
     return counted.where(F.col("texts") >= rules.min_texts)
 
 
-def _beside_own_content(recurring: DataFrame, rules: TemplateRules) -> DataFrame:
-    """The recurring lines of the texts that would have enough left without them."""
-    # Equal texts are reduced to one first, so that a window holds the lines of a single text.
-    lines = recurring.drop("doc_id", "shape").distinct()
-    own = F.col("text_size") - F.sum("size").over(Window.partitionBy("text_hash"))
-    shares = lines.withColumn("own_share", own / F.col("text_size"))
-    return shares.where(F.col("own_share") >= rules.min_own_share)
+def _in_unlike_texts(
+    recurring: DataFrame, lines: DataFrame, texts: DataFrame, rules: TemplateRules
+) -> DataFrame:
+    """The templates that still recur when the versions of a text count once."""
+    holders = lines.select(*_TEMPLATE, "text_hash").distinct()
+    holders = join_on_key(holders, recurring, _TEMPLATE, "inner")
+    holders = checkpoint(join_large(holders, text_sketches(texts), ["text_hash"], "inner"))
+    varied = varied_groups(holders, _TEMPLATE, rules.min_texts, rules.version_similarity)
+    return join_on_key(recurring, varied, _TEMPLATE, "left_semi")
 
 
 def _without_lines(text: Column, numbers: Column) -> Column:

@@ -43,10 +43,15 @@ class Similarity:
         return Fraction(self.threshold).limit_denominator(10**6).as_integer_ratio()
 
 
+def hashed_shingles(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
+    """The row and the hash of every shingle, each time that it occurs."""
+    words = Texts(pc.ascii_lower(texts)).words()
+    return _shingles(words.hashes(), words.offsets, width, window_hashes)
+
+
 def hashed_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     """The row and the hash of each row's distinct shingles, in no particular order."""
-    words = Texts(pc.ascii_lower(texts)).words()
-    rows, hashes = _shingles(words.hashes(), words.offsets, width, window_hashes)
+    rows, hashes = hashed_shingles(texts, width)
     keys = hash_pairs(rows, hashes)
     order = np.argsort(keys)
     distinct = order[run_offsets(keys[order])[:-1]]

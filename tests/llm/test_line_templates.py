@@ -54,21 +54,28 @@ def test_boilerplate_with_variable_fields_goes_and_prose_stays(spark):
     assert values(drop_template_lines(rows)) == expected
 
 
-def test_near_copies_keep_their_prose_if_only_texts_with_own_content_count(spark):
-    random = Random(3)
-    story, footer = " ".join(prose(random, 40)), "all rights are reserved"
-    near_copies = [f"{story}\n{word}" for word in prose(random, 12)]
-    just_half_their_own = [" ".join(prose(random, 4)) for _ in range(10)]
-    bodies = near_copies + just_half_their_own * 2
-    rows = documents(spark, [*(f"{body}\n{footer}" for body in bodies), footer, "", None])
+def test_near_copies_keep_their_prose_and_lose_their_footer_if_versions_count_once(spark):
+    random, footer = Random(3), "all rights are reserved"
+    paragraphs = [prose(random, 60) for _ in range(3)]
+
+    def version(untouched: int) -> str:
+        """Two of the three paragraphs begin differently, so their lines recur nowhere."""
+        lines = (prose(random, at != untouched) + words for at, words in enumerate(paragraphs))
+        return "\n".join(map(" ".join, lines))
+
+    original = "\n".join(map(" ".join, paragraphs))
+    family = [original, *(version(number % 3) for number in range(1500))]
+    others = [" ".join(prose(random, 8)) for _ in range(9)]
+    bodies = family + others * 2
+    rows = documents(spark, [*(f"{body}\n{footer}" for body in bodies), "", None])
 
     def cleaned(**rules) -> list:
         found = drop_template_lines(rows, TemplateRules(**rules))
         return [text for _, text in values(found, "doc_id", "text")]
 
-    assert story not in cleaned()[0]
-    assert cleaned(min_own_share=0.5) == [*bodies, "", "", None]
-    assert recurring_lines(rows, TemplateRules(min_own_share=0.51)).isEmpty()
+    assert cleaned()[0] == ""
+    assert cleaned(version_similarity=1 / 3) == [*bodies, "", None]
+    assert recurring_lines(rows, TemplateRules(min_texts=11, version_similarity=1 / 3)).isEmpty()
 
 
 def test_random_lines_from_few_words(spark):
