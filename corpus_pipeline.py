@@ -23,9 +23,9 @@ from patronage.llm.text import WORD_CHARACTER
 from patronage.session import build_session
 from patronage.sources.files import Folder
 
-# Only texts that are mostly their own can make a line boilerplate. What near copies alone share
+# Only texts that are unlike each other can make a line boilerplate. What near copies alone share
 # is left for the next stage, which keeps one of them.
-BOILERPLATE = TemplateRules(min_own_share=0.5)
+BOILERPLATE = TemplateRules(version_similarity=1 / 3)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
