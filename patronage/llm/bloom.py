@@ -6,11 +6,14 @@ makes no mistake. A key is listed if it passes an odd number of filters. The cas
 bytes for each listed key, however long the keys are, so it can go where a join could not.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from math import ceil, log
+from uuid import uuid4
 
 import numpy as np
 import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,6 +23,8 @@ from patronage.llm.text import Texts
 from patronage.operators.keys import join_on_key
 
 MAX_CASCADE_BYTES = 256 << 20
+# Among a trillion other keys, this many take about half of those bytes.
+CASCADE_KEYS = 1 << 25
 
 
 @dataclass(frozen=True)
@@ -50,17 +55,35 @@ class BloomCascade:
             listed[passing] ^= True
         return listed
 
-    def listed_among(self, spark: SparkSession, keys: Column) -> Column:
-        """The listed elements of an array of keys."""
-        shared = spark.sparkContext.broadcast(self)
 
-        def sift(arrays: pa.ListArray) -> Columns:
-            elements = arrays.flatten()
-            listed = shared.value.holds(elements)
-            bounds = offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
-            return {"listed": as_lists(elements.filter(listed), offsets_of(listed)[bounds])}
+def with_listed_keys(
+    rows: DataFrame,
+    keys: Column,
+    listed: DataFrame,
+    universe: DataFrame,
+    error_rate: float = 0.01,
+    cascade_keys: int = CASCADE_KEYS,
+) -> tuple[DataFrame, str]:
+    """Add the listed elements of each row's array of ``keys``, which must all be in the universe.
 
-        return batch_udf(spark, sift, "listed array<string>", 1 << 16)(keys)["listed"]
+    Returns the rows with that column, and the otherwise unused name that it was given. A list of
+    more than ``cascade_keys`` is divided by a hash of the key. Each part then has a cascade and a
+    pass over the rows of its own, so that only one cascade is ever in memory.
+    """
+    spark, listed, universe = rows.sparkSession, listed.toDF("key"), universe.toDF("key")
+    parts = max(ceil(listed.count() / cascade_keys), 1)
+    name = f"listed_{uuid4().hex[:8]}"
+    rows = rows.withColumn(name, F.array().cast("array<string>"))
+    for part in range(parts):
+        belongs = _in_part(part, parts)
+        own = (table.where(belongs(F.col("key"))) for table in (listed, universe))
+        cascade = spark.sparkContext.broadcast(build_cascade(*own, error_rate))
+        found = _listed_among(spark, F.filter(keys, belongs), cascade)
+        rows = rows.withColumn(name, F.concat(name, found))
+        if part < parts - 1:
+            rows = checkpoint(rows)
+            cascade.destroy()
+    return rows, name
 
 
 def build_cascade(
@@ -93,6 +116,20 @@ def build_cascade(
     return BloomCascade(tuple(levels))
 
 
+def _in_part(part: int, parts: int) -> Callable[[Column], Column]:
+    return lambda key: F.pmod(F.xxhash64(key), parts) == part
+
+
+def _listed_among(spark: SparkSession, keys: Column, cascade: Broadcast) -> Column:
+    def sift(arrays: pa.ListArray) -> Columns:
+        elements = arrays.flatten()
+        listed = cascade.value.holds(elements)
+        bounds = offsets_of(arrays.value_lengths().fill_null(0).to_numpy())
+        return {"listed": as_lists(elements.filter(listed), offsets_of(listed)[bounds])}
+
+    return batch_udf(spark, sift, "listed array<string>", 1 << 16)(keys)["listed"]
+
+
 def _fill(keys: DataFrame, size: int, probes: int, seed: int) -> BloomFilter:
     """Set the keys' bits on the executors. Only the finished words are collected."""
 

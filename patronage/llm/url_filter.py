@@ -10,7 +10,7 @@ from string import ascii_lowercase, ascii_uppercase
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from patronage.llm.bloom import build_cascade
+from patronage.llm.bloom import CASCADE_KEYS, with_listed_keys
 from patronage.llm.execution import text_column, with_fields
 
 ALLOW, BLOCK = "allow", "block"
@@ -23,6 +23,7 @@ def judge_urls(
     rules: DataFrame,
     blocked_domains: DataFrame | None = None,
     error_rate: float = 0.01,
+    cascade_keys: int = CASCADE_KEYS,
 ) -> DataFrame:
     """Add to each row with a ``url`` its ``host``, ``path``, deciding ``rule`` and ``verdict``.
 
@@ -34,6 +35,8 @@ def judge_urls(
     one column, whatever its user name, port or closing dot. The longest such domain is given as
     ``blocked_domain``. Other pages are allowed, also those whose address is null or lacks ``://``,
     which have an empty host and path. Rules and domains with a null are ignored.
+
+    The lists may have any length; each ``cascade_keys`` entries take one pass over the pages.
     """
     rules = rules.select("verdict", _ascii_lower(F.col("host")).alias("host"), "path").dropna()
     path_lengths = _path_lengths(rules)
@@ -48,9 +51,8 @@ def judge_urls(
     keys = _keys(F.col("host"), F.col("path"), most_labels, path_lengths)
     beginning = F.left("path", F.lit(max(path_lengths, default=0))).alias("path")
     universe = located.select("host", beginning).distinct().select(F.explode(keys))
-    cascade = build_cascade(listed, universe, error_rate)
-    found = F.array(cascade.listed_among(pages.sparkSession, keys))
-    return with_fields(located, F.transform(found, _decision)[0])
+    sifted, found = with_listed_keys(located, keys, listed, universe, error_rate, cascade_keys)
+    return with_fields(sifted, F.transform(F.array(found), _decision)[0]).drop(found)
 
 
 def _host_and_path(url: Column) -> Column:

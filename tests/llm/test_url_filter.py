@@ -62,6 +62,15 @@ def test_verdicts_of_odd_addresses_need_no_join(spark):
     assert "Join" not in plan_of(judged) and "Exchange" not in plan_of(judged)
 
 
+def test_a_list_too_long_for_one_cascade_gives_the_same_verdicts(spark):
+    domains = frame(spark, [("bad.org",), (None,)], name=pa.string())
+    judged = judge_urls(pages(spark, CASES), rules(spark), domains, cascade_keys=2)
+    assert values(judged, "page_id", "host", "path", "rule", "verdict") == [
+        (number, *expected) for number, expected in enumerate(CASES.values())
+    ]
+    assert judged.columns == ["page_id", "url", "host", "path", "rule", "verdict", "blocked_domain"]
+
+
 def test_ties_go_to_the_longer_host_and_then_to_block(spark):
     tied = [("block", "b", "/xy"), ("allow", "a.b", "/"), ("allow", "c", ""), ("block", "c", "")]
     judged = judge_urls(pages(spark, ["s://a.b/xy", "s://c", "s://c"]), rules(spark, tied))
