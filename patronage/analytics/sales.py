@@ -8,6 +8,15 @@ from pyspark.sql import functions as F
 from patronage.functions.dates import each_day, month_number, month_start
 from patronage.functions.money import ratio, rounded_ratio, total
 
+_CELL = ("month_start", "restaurant_id", "item_category")
+_LEVELS = {
+    "restaurant_category": ("restaurant_id", "item_category"),
+    "restaurant": ("restaurant_id",),
+    "category": ("item_category",),
+    "chain": (),
+}
+_COUNTED = {"order_count": "order_id", "customer_count": "user_id"}
+
 
 def weekly_revenue(sales: DataFrame) -> DataFrame:
     """Revenue and trading days per week from Monday, restaurant and category."""
@@ -19,27 +28,51 @@ def weekly_revenue(sales: DataFrame) -> DataFrame:
 
 
 def monthly_subtotals(lines: DataFrame) -> DataFrame:
-    """Monthly revenue with exact numbers of orders and customers, at four levels of detail."""
-    month, restaurant, category = "month_start", "restaurant_id", "item_category"
-    levels = {
-        "restaurant_category": [month, restaurant, category],
-        "restaurant": [month, restaurant],
-        "category": [month, category],
-        "chain": [month],
-    }
+    """Monthly revenue with exact numbers of orders and customers, at four levels of detail.
+
+    Every level is a plain sum over the cells of the finest, so lines are not copied for each level.
+    """
     # The levels are listed in the order of their grouping ids.
-    level = F.lit(list(levels))[F.grouping_id().cast("int")]
+    level = F.grouping_id().cast("int")
+    counts = (
+        F.array(*(F.sum(f"{count}_{name}") for name in _LEVELS))[level].alias(count)
+        for count in _COUNTED
+    )
     return (
-        lines.withColumn(month, month_start("order_date"))
-        .groupingSets(list(levels.values()), month, restaurant, category)
-        .agg(
-            level.alias("level"),
-            total("line_revenue").alias("revenue"),
-            F.count_distinct("order_id").alias("order_count"),
-            F.count_distinct("user_id").alias("customer_count"),
-        )
-        .select("level", month, restaurant, category, "revenue", "order_count", "customer_count")
+        _additive_cells(lines)
+        .groupingSets([["month_start", *columns] for columns in _LEVELS.values()], *_CELL)
+        .agg(F.lit(list(_LEVELS))[level].alias("level"), total("revenue").alias("revenue"), *counts)
+        .select("level", *_CELL, "revenue", *_COUNTED)
+    )
+
+
+def _additive_cells(lines: DataFrame) -> DataFrame:
+    """Each cell's revenue and, for each level, its part of the distinct orders and customers.
+
+    An order or customer with several cells in one group of a level counts in just one of them. The
+    windows that choose it see a row for each cell of a month, however many lines an account has.
+    """
+    ids = list(_COUNTED.values())
+    visits = (
+        lines.withColumn("month_start", month_start("order_date"))
+        .groupingSets([[*_CELL, name] for name in ids], *_CELL, *ids)
+        .agg(F.when(F.grouping("order_id") == 0, F.sum("line_revenue")).alias("revenue"))
+    )
+    own_cells = Window.partitionBy("month_start", *ids)
+    by_restaurant, by_category = map(own_cells.orderBy, _LEVELS["restaurant_category"])
+    counts_here = {
+        "restaurant_category": F.lit(True),
+        "restaurant": F.row_number().over(by_restaurant) == F.rank().over(by_restaurant),
+        "category": F.row_number().over(by_category) == F.rank().over(by_category),
+        "chain": F.row_number().over(by_restaurant) == 1,
+    }
+    parts = (
+        F.count(F.when(F.col(level), F.col(name))).alias(f"{count}_{level}")
+        for count, name in _COUNTED.items()
+        for level in _LEVELS
     )
+    cells = visits.withColumns(counts_here).groupBy(*_CELL)
+    return cells.agg(F.sum("revenue").alias("revenue"), *parts)
 
 
 def monthly_ranks(lines: DataFrame) -> DataFrame:

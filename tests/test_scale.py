@@ -8,8 +8,9 @@ import pytest
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from patronage.analytics import discounts
+from patronage.analytics import discounts, sales
 from patronage.dataset import Dataset
+from patronage.functions.money import total
 from patronage.gold import clv
 from patronage.gold.jobs import build_gold
 from patronage.operators.keys import KeySet
@@ -24,6 +25,7 @@ from patronage.sources.lake import Lake
 from patronage.sources.scratch import materialize
 from patronage.tables import BRONZE_LINES, CHURN, CLV, CURRENT_VALUES, RFM, SALES, SUMMARY_TABLES
 from tests.builders import calendar_day, line, option, write_archive
+from tests.comparing import assert_same_table
 from tests.plans import plan_of, shuffle_sizes, task_reads
 
 AS_OF = date(2024, 6, 30)
@@ -187,3 +189,21 @@ def test_an_incremental_pull_skips_old_rows_in_the_scan(spark, sample):
 )
 def test_a_query_on_a_built_lake_reads_nothing_but_its_gold_table(spark, built, name, table):
     assert set(QUERIES[name](spark, built.base).inputFiles()) == set(built.read(table).inputFiles())
+
+
+def test_subtotals_equal_distinct_counts_at_every_level_and_shuffle_far_less(spark, data_dir):
+    # The largest sample, in which lines far outnumber the cells whose sums are shuffled too.
+    lines = materialize(Dataset.open(spark, str(data_dir / "sf0.1")).lines)
+    month, restaurant, category = cell = ["month_start", "restaurant_id", "item_category"]
+    plain = (
+        lines.withColumn(month, F.trunc("order_date", "month"))
+        .groupingSets([cell, [month, restaurant], [month, category], [month]], *cell)
+        .agg(
+            total("line_revenue").alias("revenue"),
+            F.count_distinct("order_id").alias("order_count"),
+            F.count_distinct("user_id").alias("customer_count"),
+        )
+    )
+    subtotals = sales.monthly_subtotals(lines).drop("level")
+    assert sum(map(sum, shuffle_sizes(subtotals))) < 0.75 * sum(map(sum, shuffle_sizes(plain)))
+    assert_same_table(subtotals, plain)
