@@ -18,7 +18,7 @@ from patronage.llm.execution import checkpoint
 from patronage.llm.jaccard import drop_near_duplicates
 from patronage.llm.language import keep_identified, train_language_model
 from patronage.llm.line_templates import TemplateRules, drop_template_lines
-from patronage.llm.queries import TOKENIZER, read_table
+from patronage.llm.queries import LEAKS, TOKENIZER, read_table
 from patronage.llm.text import WORD_CHARACTER
 from patronage.session import build_session
 from patronage.sources.files import Folder
@@ -58,8 +58,11 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold an item of the ``benchmark`` table. Null texts hold none."""
-    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Drop the documents that hold an item of the ``benchmark`` table. Null texts hold none.
+
+    Parts count too, since an item that many documents quote has lost lines as boilerplate.
+    """
+    return drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"), LEAKS)
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

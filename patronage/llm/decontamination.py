@@ -9,6 +9,8 @@ Fingerprints are made of word pairs, so that one changed word spoils two feature
 shingle's worth. Their windows are rounded down to a ladder of sizes, and an item is indexed under
 each of its own windows of that size, so a benchmark needs a dozen sizes and not hundreds. An
 unedited item is always found; an edited one whenever a fingerprint stays within the radius.
+
+That similarity takes nearly the whole item. ``MatchRules.quotations`` finds lesser parts as well.
 """
 
 from collections import Counter, defaultdict
@@ -33,6 +35,7 @@ from patronage.llm.execution import (
     text_column,
     with_fields,
 )
+from patronage.llm.quotations import QuotationIndex, QuotationRules
 from patronage.llm.simhash import HammingIndex, window_fingerprints
 from patronage.llm.text import Spans, Texts
 from patronage.operators.keys import union_all
@@ -51,12 +54,15 @@ class MatchRules:
     A shingle weighs its characters each time it occurs, so runs of short common words count less.
     An item shorter than a shingle is one shingle. A smaller ``radius`` is faster and finds fewer
     edited items. Each window size is at most ``size_step`` times the one before, or two words more.
+
+    With ``quotations``, a window that quotes the item counts too, however low its similarity is.
     """
 
     shingle_words: int = 5
     threshold: float = 0.8
     radius: int = 11
     size_step: float = 1.25
+    quotations: QuotationRules | None = None
 
     def window_words(self, item_words: int) -> int:
         """The ladder's size for an item. Even sizes have an odd number of pairs, and no ties."""
@@ -145,6 +151,9 @@ class _ItemIndex:
         for size, windows in by_size.items():
             fingerprints, owners, places = map(np.concatenate, zip(*windows))
             self._by_size[size] = HammingIndex(fingerprints, rules.radius), owners, places
+        self._quotations = None
+        if rules.quotations:
+            self._quotations = QuotationIndex(words, rules.quotations, rules.shingle_words)
 
     def matches(self, texts: pa.Array) -> list[list[tuple]]:
         """For each text, the id, first word and similarity of every item that it holds."""
@@ -152,23 +161,31 @@ class _ItemIndex:
         found = [[] for _ in range(len(texts))]
         for (row, item), starts in self._candidates(words).items():
             wanted = self._words[self._offsets[item] : self._offsets[item + 1]].to_pylist()
-            best, where = 0.0, 0
+            best, where = -1.0, None
             for first, end in _surroundings(sorted(starts), len(wanted), int(words.counts[row])):
                 nearby = _spelt(words, words.offsets[row] + first, words.offsets[row] + end)
                 similarity, shift = best_window(nearby, wanted, self._rules.shingle_words)
-                if similarity > best:
+                if similarity > best and self._counts(similarity, item, wanted, nearby):
                     best, where = similarity, first + shift
-            if best >= self._rules.threshold:
+            if where is not None:
                 found[row].append((self._ids[item], where, best))
         return found
 
+    def _counts(self, similarity: float, item: int, wanted: list[str], nearby: list[str]) -> bool:
+        if similarity >= self._rules.threshold:
+            return True
+        return self._quotations is not None and self._quotations.is_quoted(item, wanted, nearby)
+
     def _candidates(self, words: Spans) -> dict[tuple[int, int], set[int]]:
-        """For a row and an item, the words at which close fingerprints suggest that it starts."""
-        candidates = defaultdict(set)
+        """For a row and an item, the words at which the indexes suggest that it starts."""
+        candidates, hashes = defaultdict(set), words.hashes()
+        if self._quotations:
+            for row, item, start in self._quotations.candidates(hashes, words.offsets):
+                candidates[row, item].add(start)
         # Filler after each text gives windows also to one that holds most of an item and no more.
         filler = (np.minimum(words.counts, max(self._by_size, default=0)) + 2) // 3
         after_texts = np.repeat(words.offsets[1:], filler)
-        hashes = np.insert(words.hashes(), after_texts, mix(ranges(0, filler)))
+        hashes = np.insert(hashes, after_texts, mix(ranges(0, filler)))
         offsets = offsets_of(words.counts + filler)
         for size, fingerprints in _fingerprints(hashes, self._by_size).items():
             index, items, places = self._by_size[size]

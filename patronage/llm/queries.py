@@ -9,13 +9,14 @@ from pyspark.sql import functions as F
 
 from patronage.llm.arrays import offsets_of
 from patronage.llm.bpe import BpeCodec, decode_documents, encode_documents, tokenizer_file
-from patronage.llm.decontamination import flag_contamination
+from patronage.llm.decontamination import MatchRules, flag_contamination
 from patronage.llm.execution import Columns, batch_udf
 from patronage.llm.jaccard import label_components
 from patronage.llm.language import identify_languages, train_language_model
 from patronage.llm.line_templates import drop_template_lines
 from patronage.llm.passages import drop_repeated_passages
 from patronage.llm.quality import judge_quality, train_quality_model
+from patronage.llm.quotations import QuotationRules
 from patronage.llm.sharding import Topology, assign_shards
 from patronage.llm.shingles import Similarity
 from patronage.llm.token_counts import TokenCounter, count_tokens
@@ -25,6 +26,7 @@ from patronage.sources.scratch import scratch_folder
 TOKENIZER = "word_bpe_49k.json"
 CONTEXT_TOKENS = 2048
 SHARDS = 16
+LEAKS = MatchRules(quotations=QuotationRules())
 
 URL_RULES = (
     (BLOCK, "net", "/"),

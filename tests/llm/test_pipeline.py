@@ -81,6 +81,24 @@ def test_one_of_many_near_copies_stays_with_all_its_prose(spark, tmp_path):
     assert values(docs, "doc_id", "text") == list(enumerate(staying))
 
 
+def test_an_often_quoted_item_is_found_after_losing_lines_as_boilerplate(spark, tmp_path):
+    random = Random(3)
+
+    def line(words: int) -> str:
+        return " ".join(prose(random, words))
+
+    shapes = [(15, 20, 15), (9, 20, 2), (7, 20, 7), (2, 20, 3)]
+    items = ["\n".join(map(line, sizes)) for sizes in shapes]
+    texts = [line(100), f"{line(50)} {items[2].splitlines()[0]} {line(50)}"]
+    texts += [f"{line(100)} {item} {line(100)}" for item in items for _ in range(12)]
+    write_benchmark(spark, tmp_path, items)
+    docs = documents(spark, texts)
+    docs = materialize(corpus_pipeline.remove_boilerplate(spark, docs, str(tmp_path)))
+    assert docs.where(F.size(F.split("text", "\n")) == 2).count() == 12 * len(items)
+    kept = corpus_pipeline.remove_benchmark_leaks(spark, docs, str(tmp_path))
+    assert values(kept, "doc_id") == [0, 1]
+
+
 def test_a_stopped_run_goes_on_with_its_first_unfinished_stage(spark, tmp_path, monkeypatch):
     documents(spark, ["a", "b", "c"]).write.parquet(str(tmp_path / "documents.parquet"))
     power_cut = F.when(F.col("doc_id") == 2, F.raise_error("power cut")).otherwise(True)
