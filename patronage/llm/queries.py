@@ -79,9 +79,9 @@ def document_shards(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """Whether each document holds benchmark items, and which."""
+    """Whether each document holds benchmark items, whole, edited or in part, and which."""
     flagged = flag_contamination(
-        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark")
+        read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), LEAKS
     )
     return flagged.select("doc_id", "contaminated", "matches")
 

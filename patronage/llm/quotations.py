@@ -1,12 +1,15 @@
-"""Finding quotations of benchmark items that are too incomplete to resemble the whole item.
+"""Finding quotations of benchmark items that are too short or too edited to resemble the whole.
 
 Every shingle of a text is looked up among those of the items, and only the few that are known are
 put together into longer runs. Hashes just suggest where to look; the actual words decide.
+
+For edits, an item is cut into one piece more than it may have edits, so one piece stays whole.
 """
 
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from math import ceil
 
 import numpy as np
 
@@ -23,22 +26,29 @@ class QuotationRules:
     Any ``part_words`` words in a row will do, and so will a whole line of ``line_words`` or more.
     So will the first line followed by the last, which is what removing boilerplate leaves of an
     item that many texts quote. Less than a shingle is never a quotation.
+
+    Of a short item, ``part_share`` in a row is enough if that makes ``line_words``. The whole item
+    also counts with a word replaced, inserted or deleted for every ``words_per_edit`` that it has.
     """
 
     part_words: int = 13
     line_words: int = 8
+    part_share: float = 0.8
+    words_per_edit: int = 10
 
 
 class QuotationIndex:
     """The parts of a block of items. It misses no quotation that the rules describe."""
 
     def __init__(self, items: Spans, rules: QuotationRules, shingle_words: int):
+        if min(rules.part_words, rules.line_words, rules.words_per_edit // 2) < shingle_words:
+            raise ValueError("a part or a line needs a shingle's words, and an edit twice as many")
         self._rules, self._width, self._offsets = rules, shingle_words, items.offsets
         self._lines = np.searchsorted(np.flatnonzero(items.data == NEWLINE), items.starts)
         hashes, by_size = items.hashes(), defaultdict(list)
         self._known = np.zeros(1 << (len(hashes) * _SLOTS_PER_HASH).bit_length(), bool)
         for item in np.flatnonzero(items.counts):
-            for places, size in self._passages(item):
+            for places, size in self._passages(item) + self._pieces(item):
                 shingles = window_hashes(hashes[items.offsets[item] + places], self._width)
                 self._known[self._slots(shingles)] = True
                 parts = window_hashes(shingles, size - self._width + 1)
@@ -64,19 +74,28 @@ class QuotationIndex:
                 runs[size] = set(_runs(words, size))
             if not runs[size].isdisjoint(_runs([wanted[place] for place in places], size)):
                 return True
-        return False
+        return fewest_edits(words, wanted) <= len(wanted) // self._rules.words_per_edit
 
     def _passages(self, item: int) -> list[tuple[np.ndarray, int]]:
         """Places of words in the item, each with how many of them in a row make a part."""
         rules, numbers = self._rules, self._lines[self._offsets[item] : self._offsets[item + 1]]
         whole = np.arange(len(numbers))
-        passages, lines = [whole], np.split(whole, run_offsets(numbers)[1:-1])
-        passages += [line for line in lines if rules.line_words <= len(line) < rules.part_words]
+        lines = np.split(whole, run_offsets(numbers)[1:-1])
+        passages = [line for line in lines if rules.line_words <= len(line) < rules.part_words]
         if len(lines) > 2:
             passages.append(np.append(lines[0], lines[-1]))
-        sized = ((places, min(len(places), rules.part_words)) for places in passages)
+        sized = [(places, min(len(places), rules.part_words)) for places in passages]
+        most = max(ceil(rules.part_share * len(whole)), rules.line_words)
+        sized.append((whole, min(len(whole), rules.part_words, most)))
         return [(places, size) for places, size in sized if size >= self._width]
 
+    def _pieces(self, item: int) -> list[tuple[np.ndarray, int]]:
+        """The same for the pieces of which the allowed edits cannot touch all."""
+        words = int(self._offsets[item + 1] - self._offsets[item])
+        pieces = words // self._rules.words_per_edit + 1
+        size = words // pieces
+        return [(np.arange(size) + piece * size, size) for piece in range(pieces) if pieces > 1]
+
     def _slots(self, hashes: np.ndarray) -> np.ndarray:
         return hashes.view(np.int64) & len(self._known) - 1
 
@@ -97,5 +116,15 @@ class _Table:
         return np.column_stack([rows[asked], self._items[entries], starts])
 
 
+def fewest_edits(words: Sequence[str], item: Sequence[str]) -> int:
+    """How many words must be replaced, inserted or deleted for the item to occur in ``words``."""
+    spelt, steps = np.array(words, object), np.arange(len(words) + 1)
+    costs = np.zeros(len(steps), np.int64)
+    for word in item:
+        costs = np.append(costs[0] + 1, np.minimum(costs[1:] + 1, costs[:-1] + (spelt != word)))
+        costs = np.minimum.accumulate(costs - steps) + steps
+    return int(costs.min())
+
+
 def _runs(words: Sequence[str], size: int) -> Iterator[tuple[str, ...]]:
     return zip(*(words[start:] for start in range(size)))
