@@ -19,13 +19,15 @@ from patronage.llm.jaccard import drop_near_duplicates
 from patronage.llm.language import keep_identified, train_language_model
 from patronage.llm.line_templates import TemplateRules, drop_template_lines
 from patronage.llm.queries import LEAKS, TOKENIZER, read_table
+from patronage.llm.shingles import Similarity
 from patronage.llm.text import WORD_CHARACTER
 from patronage.session import build_session
 from patronage.sources.files import Folder
 
-# Only texts that are unlike each other can make a line boilerplate. What near copies alone share
-# is left for the next stage, which keeps one of them.
-BOILERPLATE = TemplateRules(version_similarity=1 / 3)
+NEAR_COPIES = Similarity()
+# What near copies alone share is left for the next stage, which keeps one of them. Texts that it
+# will not merge make a line boilerplate, however alike they are.
+BOILERPLATE = TemplateRules(version_similarity=1 / 3, near_copies=NEAR_COPIES)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -54,7 +56,7 @@ def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Texts without a word are like no other and stay. Of repeated rows one stays.
     """
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, NEAR_COPIES)
 
 
 def remove_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

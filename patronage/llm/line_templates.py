@@ -29,6 +29,8 @@ from patronage.llm.execution import (
     quoted,
     text_column,
 )
+from patronage.llm.jaccard import label_components
+from patronage.llm.shingles import Similarity
 from patronage.llm.text import Texts
 from patronage.llm.variety import text_sketches, varied_groups
 from patronage.operators.keys import join_large, join_on_key
@@ -52,12 +54,17 @@ class TemplateRules:
     Near copies do, and would all lose their prose, unless ``version_similarity`` is set. Texts
     whose word pairs have about that Jaccard similarity or more then count once too, however many
     they are. At one third, two texts of one length count once if they share half their pairs.
+
+    That alone also spares the footer of pages that are mostly footer. With ``near_copies``, the
+    texts with a spared line are grouped exactly by that similarity. If ``min_texts`` groups have
+    the line, it goes after all, except from a group that has most of its texts, whose prose it is.
     """
 
     leading_tokens: int = 2
     min_constant_share: float = 0.5
     min_texts: int = 10
     version_similarity: float | None = None
+    near_copies: Similarity | None = None
 
 
 def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()) -> DataFrame:
@@ -77,7 +84,12 @@ def recurring_lines(documents: DataFrame, rules: TemplateRules = TemplateRules()
     matched = checkpoint(join_on_key(lines, templates.drop("template"), _SHAPE, "inner"))
     recurring = _recurring(matched, rules)
     if rules.version_similarity is not None:
-        recurring = checkpoint(_in_unlike_texts(checkpoint(recurring), matched, texts, rules))
+        recurring = checkpoint(recurring)
+        varied = checkpoint(_in_unlike_texts(recurring, matched, texts, rules))
+        if rules.near_copies is None:
+            recurring = varied
+        else:
+            matched = _beyond_near_copies(matched, recurring, varied, texts, rules)
     shapes = join_on_key(templates, recurring, _TEMPLATE, "inner").drop("template_hash")
     return join_on_key(matched, shapes, _SHAPE, "inner").select(
         *IDENTITY, "line", "template", "texts"
@@ -217,6 +229,44 @@ def _in_unlike_texts(
     return join_on_key(recurring, varied, _TEMPLATE, "left_semi")
 
 
+def _beyond_near_copies(
+    lines: DataFrame,
+    recurring: DataFrame,
+    varied: DataFrame,
+    texts: DataFrame,
+    rules: TemplateRules,
+) -> DataFrame:
+    """The lines of ``varied`` templates, and those that merging near copies leaves recurring."""
+    certain = checkpoint(join_on_key(lines, varied, _TEMPLATE, "left_semi"))
+    spared = join_on_key(recurring, varied, _TEMPLATE, "left_anti")
+    doubtful = checkpoint(join_on_key(lines, spared, _TEMPLATE, "left_semi"))
+    if doubtful.isEmpty():
+        return certain
+    families = _families(doubtful, certain, texts, rules.near_copies)
+    doubtful = checkpoint(join_on_key(doubtful, families, ["text_hash"], "inner"))
+    sizes = doubtful.groupBy(*_TEMPLATE, "family").agg(F.count_distinct("text_hash").alias("texts"))
+    owner = F.when(2 * F.max("texts") > F.sum("texts"), F.max_by("family", "texts"))
+    spread = sizes.groupBy(*_TEMPLATE).agg(F.count("*").alias("families"), owner.alias("owner"))
+    spread = checkpoint(spread.where(F.col("families") >= rules.min_texts))
+    going = join_on_key(doubtful, spread, _TEMPLATE, "inner")
+    going = going.where(~F.col("family").eqNullSafe(F.col("owner")))
+    return certain.unionByName(checkpoint(going.select(*lines.columns)))
+
+
+def _families(
+    lines: DataFrame, dropped: DataFrame, texts: DataFrame, similarity: Similarity
+) -> DataFrame:
+    """The ``family`` of each ``text_hash`` in ``lines``, comparing texts without ``dropped``."""
+    examples = lines.groupBy("text_hash").agg(F.min("doc_id").alias("doc_id"))
+    numbers = dropped.groupBy("text_hash").agg(F.collect_set("line").alias("lines"))
+    examples = checkpoint(join_large(examples, numbers, ["text_hash"], "left"))
+    rows, gone = attach(texts, examples, "inner")
+    cleaned = _without_lines(text_column(), F.coalesce(gone, F.array().cast("array<int>")))
+    holders = checkpoint(rows.select(F.xxhash64("text").alias("doc_id"), cleaned.alias("text")))
+    labelled = label_components(holders, similarity).select("doc_id", "component_id")
+    return checkpoint(labelled.toDF("text_hash", "family"))
+
+
 def _without_lines(text: Column, numbers: Column) -> Column:
     def remaining(lines: Column) -> Column:
         kept = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers)

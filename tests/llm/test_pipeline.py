@@ -81,6 +81,26 @@ def test_one_of_many_near_copies_stays_with_all_its_prose(spark, tmp_path):
     assert values(docs, "doc_id", "text") == list(enumerate(staying))
 
 
+def test_pages_that_are_mostly_footer_lose_it_and_near_copies_keep_their_prose(spark, tmp_path):
+    random = Random(4)
+
+    def line(words: int) -> str:
+        return " ".join(prose(random, words))
+
+    footer, article, notice = line(150), line(200), line(600)
+    pages, comments, others = ([line(size) for _ in range(12)] for size in (60, 80, 2000))
+    versions = [f"{article}\n{line(3)}" for _ in range(20)]
+    # While they have the notice, the pages look like near copies of each other.
+    texts = [f"{page}\n{footer}\n{notice}" for page in pages]
+    texts += [f"{other}\n{notice}" for other in others]
+    texts += [f"{article}\n{comment}" for comment in comments]
+    docs = documents(spark, [*texts, *versions, texts[0]])
+    for stage in (corpus_pipeline.remove_boilerplate, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, str(tmp_path)))
+    staying = [*pages, *others, *comments, versions[0]]
+    assert values(docs, "doc_id", "text") == list(enumerate(staying))
+
+
 def test_an_often_quoted_item_is_found_after_losing_lines_as_boilerplate(spark, tmp_path):
     random = Random(3)
 
