@@ -3,13 +3,19 @@
 All customers, orders and options here are made up for the tests.
 """
 
+from hashlib import md5
+
 import pytest
 
-from patronage.silver.cleaning import LINES, OPTIONS
+from patronage.operators.versions import keep_greatest, keep_greatest_in_runs
+from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
+from patronage.sources.scratch import materialize
 from patronage.streaming import views
+from patronage.tables import BRONZE_LINES, LINE_KEY
 from tests.builders import frame, line, option
-from tests.comparing import values
+from tests.comparing import assert_same_table, values
+from tests.plans import shuffle_sizes
 
 LATER = "20240801T030000"
 
@@ -31,3 +37,31 @@ def test_changes_without_a_discount_leave_the_stored_matches_alone(lake):
     views.refresh_discounted_lines(lake, changes)
     assert lake.version(views.DISCOUNTED_LINES) == 1
     assert values(lake.read(views.DISCOUNTED_LINES), "discount_amount") == ["2.00"]
+
+
+@pytest.fixture(scope="module")
+def baskets(spark):
+    """Raw orders of three lines each."""
+    rows = [
+        line(order_id=order, lineitem_id=number, user_id=md5(str(order).encode()).hexdigest())
+        for order in range(5000)
+        for number in (1, 2, 3)
+    ]
+    return materialize(frame(spark, BRONZE_LINES, rows).coalesce(1))
+
+
+def shuffled(rows) -> int:
+    return sum(map(sum, shuffle_sizes(rows)))
+
+
+def test_cleaning_shuffles_less_than_if_lines_travelled_alone(baskets):
+    one_by_one = keep_greatest(type_lines(baskets), LINE_KEY, LINES.precedence)
+    assert shuffled(LINES.clean(baskets)) < 0.75 * shuffled(one_by_one)
+
+
+def test_runs_keep_the_same_versions_for_any_part_number(spark):
+    numbers = [None, -(2**63), -9, -8, -1, 0, 7, 8, 2**63 - 1]
+    versions = [(key, n, pull) for key in (None, "a") for n in numbers for pull in (None, 1, 2, 3)]
+    rows = spark.createDataFrame(versions, "key string, number bigint, pull int")
+    arguments = rows, ["key", "number"], ["pull"], ~rows.pull.eqNullSafe(3)
+    assert_same_table(keep_greatest_in_runs(*arguments), keep_greatest(*arguments))
