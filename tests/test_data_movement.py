@@ -4,6 +4,8 @@ All customers, orders and options here are made up for the tests.
 """
 
 from hashlib import md5
+from os.path import getsize
+from urllib.parse import urlparse
 
 import pytest
 
@@ -12,7 +14,7 @@ from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
 from patronage.sources.scratch import materialize
 from patronage.streaming import views
-from patronage.tables import BRONZE_LINES, LINE_KEY
+from patronage.tables import BRONZE_LINES, LINE_KEY, Table
 from tests.builders import frame, line, option
 from tests.comparing import assert_same_table, values
 from tests.plans import shuffle_sizes
@@ -65,3 +67,14 @@ def test_runs_keep_the_same_versions_for_any_part_number(spark):
     rows = spark.createDataFrame(versions, "key string, number bigint, pull int")
     arguments = rows, ["key", "number"], ["pull"], ~rows.pull.eqNullSafe(3)
     assert_same_table(keep_greatest_in_runs(*arguments), keep_greatest(*arguments))
+
+
+def test_stored_and_scratch_tables_are_smaller_than_default_parquet(lake, baskets, tmp_path):
+    def size(rows) -> int:
+        return sum(getsize(urlparse(file).path) for file in rows.inputFiles())
+
+    table, rows = Table("gold", "customers", {"user_id": "string"}), baskets.select("user_id")
+    lake.replace(table, rows)
+    rows.write.parquet(plain := str(tmp_path / "plain"))
+    limit = 0.75 * size(lake.spark.read.parquet(plain))
+    assert size(lake.read(table)) < limit and size(materialize(rows)) < limit
