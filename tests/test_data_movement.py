@@ -3,12 +3,15 @@
 All customers, orders and options here are made up for the tests.
 """
 
+from functools import partial
 from hashlib import md5
 from os.path import getsize
 from urllib.parse import urlparse
 
 import pytest
 
+from patronage.gold import clv
+from patronage.operators.keys import join_large
 from patronage.operators.versions import keep_greatest, keep_greatest_in_runs
 from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
@@ -78,3 +81,22 @@ def test_stored_and_scratch_tables_are_smaller_than_default_parquet(lake, basket
     rows.write.parquet(plain := str(tmp_path / "plain"))
     limit = 0.75 * size(lake.spark.read.parquet(plain))
     assert size(lake.read(table)) < limit and size(materialize(rows)) < limit
+
+
+@pytest.fixture(scope="module")
+def sold(spark, baskets):
+    """The cleaned lines of those orders, and an option for every fifth order."""
+    options = frame(spark, OPTIONS.bronze, map(option, range(0, 5000, 5)))
+    return materialize(LINES.clean(baskets)), materialize(OPTIONS.clean(options))
+
+
+def assert_gains_from_runs(monkeypatch, module, job) -> None:
+    in_runs = job()
+    monkeypatch.setattr(module, "join_in_runs", partial(join_large, how="left"), raising=False)
+    assert shuffled(in_runs) < 0.8 * shuffled(job())
+    assert_same_table(in_runs, job())
+
+
+def test_pricing_keeps_the_lines_of_an_order_together(configure, monkeypatch, sold):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_gains_from_runs(monkeypatch, clv, lambda: clv.daily_spend(clv.priced_lines(*sold)))
