@@ -9,10 +9,17 @@ from os.path import getsize
 from urllib.parse import urlparse
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from patronage.gold import clv
 from patronage.operators.keys import join_large
-from patronage.operators.versions import keep_greatest, keep_greatest_in_runs
+from patronage.operators.versions import (
+    changed,
+    compare_versions,
+    keep_greatest,
+    keep_greatest_in_runs,
+)
+from patronage.silver.changes import apply_changes
 from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
 from patronage.sources.scratch import materialize
@@ -20,7 +27,7 @@ from patronage.streaming import views
 from patronage.tables import BRONZE_LINES, LINE_KEY, Table
 from tests.builders import frame, line, option
 from tests.comparing import assert_same_table, values
-from tests.plans import shuffle_sizes
+from tests.plans import plan_of, shuffle_sizes
 
 LATER = "20240801T030000"
 
@@ -100,3 +107,31 @@ def assert_gains_from_runs(monkeypatch, module, job) -> None:
 def test_pricing_keeps_the_lines_of_an_order_together(configure, monkeypatch, sold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_gains_from_runs(monkeypatch, clv, lambda: clv.daily_spend(clv.priced_lines(*sold)))
+
+
+@pytest.fixture
+def written(monkeypatch) -> list:
+    """Every DataFrame that is written as Parquet, in order."""
+    frames, parquet = [], DataFrameWriter.parquet
+
+    def record(writer, *arguments, **options):
+        frames.append(writer._df)
+        parquet(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", record)
+    return frames
+
+
+def test_many_changes_are_applied_in_one_shuffle(spark, lake, without_broadcasts, written):
+    columns = {"shop": "string", "number": "int", "stock": "int"}
+    table = Table("gold", "stock", columns, ("number",), (), ("shop",), ("stock",))
+    long = "9" * 300
+    old = [("a", 1, 1), ("b", 2, 1), ("b", 3, 1), (None, None, 1), (long, 5, 1), ("", 6, 1)]
+    new = [("b", 1, 1), ("b", 3, 1), (None, None, 2), ("", 5, 1), ("", 6, 1), (long, 7, 1)]
+    before, after = (materialize(table.literal(spark, rows)) for rows in (old, new))
+    lake.replace(table, before)
+    changes = materialize(changed(compare_versions(before, after, table.key, with_deletes=True)))
+    for _ in range(2):
+        apply_changes(lake, table, changes)
+        assert plan_of(written[-1]).count("Exchange") == 1
+        assert_same_table(lake.read(table), after)
