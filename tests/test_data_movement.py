@@ -135,3 +135,12 @@ def test_many_changes_are_applied_in_one_shuffle(spark, lake, without_broadcasts
         apply_changes(lake, table, changes)
         assert plan_of(written[-1]).count("Exchange") == 1
         assert_same_table(lake.read(table), after)
+
+
+def test_a_large_batch_is_joined_with_the_stored_rows_once(lake, without_broadcasts, written):
+    merge(lake, "a", options=[option(order) for order in (1, 2, 3)])
+    written.clear()
+    merge(lake, "b", options=[option(order, "5", pulled_at=LATER) for order in (1, 3, 4)])
+    assert "".join(map(plan_of, written)).count("SortMergeJoin") == 1
+    prices = dict(values(lake.read(OPTIONS.silver), "order_id", "option_price"))
+    assert prices == {"1": "5.00", "2": "1.00", "3": "5.00", "4": "5.00"}
