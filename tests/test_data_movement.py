@@ -3,6 +3,7 @@
 All customers, orders and options here are made up for the tests.
 """
 
+import re
 from functools import partial
 from hashlib import md5
 from os.path import getsize
@@ -144,3 +145,24 @@ def test_a_large_batch_is_joined_with_the_stored_rows_once(lake, without_broadca
     assert "".join(map(plan_of, written)).count("SortMergeJoin") == 1
     prices = dict(values(lake.read(OPTIONS.silver), "order_id", "option_price"))
     assert prices == {"1": "5.00", "2": "1.00", "3": "5.00", "4": "5.00"}
+
+
+@pytest.mark.parametrize(
+    "refresh, table, amount",
+    [
+        (views.refresh_customer_values, views.CUSTOMER_VALUES, "clv_to_date"),
+    ],
+)
+def test_a_busy_day_is_not_shuffled_to_find_its_changed_groups(
+    lake, configure, written, refresh, table, amount
+):
+    def lines(owners):
+        return [line(user_id=str(owner), restaurant_id=str(owner)) for owner in owners]
+
+    configure("spark.sql.autoBroadcastJoinThreshold", "200")
+    refresh(lake, merge(lake, "a", lines([0, 1])))
+    changes = merge(lake, "b", lines([1, 2, 3]))
+    written.clear()
+    refresh(lake, changes)
+    assert not re.search(r"SortMergeJoin .*_date", "".join(map(plan_of, written)))
+    assert sorted(values(lake.read(table), amount)) == ["10.00", "10.00", "10.00", "20.00"]
