@@ -151,6 +151,7 @@ def test_a_large_batch_is_joined_with_the_stored_rows_once(lake, without_broadca
     "refresh, table, amount",
     [
         (views.refresh_customer_values, views.CUSTOMER_VALUES, "clv_to_date"),
+        (views.refresh_daily_sales, views.DAILY_SALES, "revenue"),
     ],
 )
 def test_a_busy_day_is_not_shuffled_to_find_its_changed_groups(
