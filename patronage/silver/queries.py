@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.defaults import FIRST_PULL
-from patronage.operators.keys import join_on_key
+from patronage.operators.keys import KeySet, join_on_key, union_all
 from patronage.operators.versions import changed
 from patronage.silver.cleaning import LINES, OPTIONS, Feed
 from patronage.silver.jobs import merge_source, rebuild_silver
@@ -45,4 +45,6 @@ def _merged(spark: SparkSession, folder: str, feed: Feed, pulled_at: str) -> Dat
     changes = merge_source(lake, FileSource(folder), pulled_at, [feed])[feed]
     marks = changed(changes).select(*key, "change")
     merged = lake.read(feed.silver).drop("pulled_at")
-    return join_on_key(merged, marks, key, "left").fillna({"change": "unchanged"})
+    keys = KeySet(marks.select(*key))
+    marked = join_on_key(keys.around(merged), marks, key, "left")
+    return union_all([marked, keys.beyond(merged)]).fillna({"change": "unchanged"})

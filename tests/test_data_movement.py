@@ -23,10 +23,11 @@ from patronage.operators.versions import (
 from patronage.silver.changes import apply_changes
 from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
+from patronage.silver.queries import silver_items_upsert
 from patronage.sources.scratch import materialize
 from patronage.streaming import views
 from patronage.tables import BRONZE_LINES, LINE_KEY, Table
-from tests.builders import frame, line, option
+from tests.builders import frame, line, option, write_archive
 from tests.comparing import assert_same_table, values
 from tests.plans import plan_of, shuffle_sizes
 
@@ -167,3 +168,13 @@ def test_a_busy_day_is_not_shuffled_to_find_its_changed_groups(
     refresh(lake, changes)
     assert not re.search(r"SortMergeJoin .*_date", "".join(map(plan_of, written)))
     assert sorted(values(lake.read(table), amount)) == ["10.00", "10.00", "10.00", "20.00"]
+
+
+def test_marking_changes_does_not_shuffle_the_older_lines(spark, without_broadcasts, tmp_path):
+    folder = write_archive(tmp_path, [line(order_id=order) for order in range(10_000, 30_000)])
+    fresh = frame(spark, BRONZE_LINES, [line(price="7", order_id=n) for n in (29_998, 30_000)])
+    fresh.drop("pulled_at").write.parquet(f"{folder}/source_order_items.parquet", "overwrite")
+    marked = silver_items_upsert(spark, folder)
+    assert shuffled(marked) < 10_000
+    counts = dict(marked.groupBy("change").count().collect())
+    assert counts == {"unchanged": 19_999, "updated": 1, "inserted": 1}
