@@ -12,7 +12,9 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from patronage.defaults import AS_OF
 from patronage.gold import clv
+from patronage.gold.jobs import build_gold
 from patronage.operators.keys import join_large
 from patronage.operators.versions import (
     changed,
@@ -24,9 +26,10 @@ from patronage.silver.changes import apply_changes
 from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
 from patronage.silver.queries import silver_items_upsert
+from patronage.sources.bronze import sandbox
 from patronage.sources.scratch import materialize
 from patronage.streaming import views
-from patronage.tables import BRONZE_LINES, LINE_KEY, Table
+from patronage.tables import BRONZE_LINES, CLV, DISCOUNTS, LINE_KEY, Table
 from tests.builders import frame, line, option, write_archive
 from tests.comparing import assert_same_table, values
 from tests.plans import plan_of, shuffle_sizes
@@ -178,3 +181,11 @@ def test_marking_changes_does_not_shuffle_the_older_lines(spark, without_broadca
     assert shuffled(marked) < 10_000
     counts = dict(marked.groupBy("change").count().collect())
     assert counts == {"unchanged": 19_999, "updated": 1, "inserted": 1}
+
+
+def test_a_gold_build_cleans_the_raw_options_once(spark, written, tmp_path):
+    lake = sandbox(spark, write_archive(tmp_path, [line(order_id=1)], [option(1, "-2")]))
+    build_gold(lake, AS_OF, [CLV, DISCOUNTS])
+    files = [file for rows in written for file in rows.inputFiles()]
+    assert sum(file.endswith("order_item_options.parquet") for file in files) == 1
+    assert values(lake.read(CLV), "clv_to_date") == ["8.00"]
