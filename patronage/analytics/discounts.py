@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.dates import utc_date
 from patronage.functions.money import mean, ratio, total
-from patronage.operators.keys import join_large, join_on_key, union_all
+from patronage.operators.keys import join_in_runs, join_large, join_on_key, union_all
 from patronage.silver.cleaning import is_discount, option_amount
 from patronage.sources.scratch import materialize
 from patronage.tables import LINE_KEY
@@ -23,7 +23,7 @@ def order_totals(lines: DataFrame, options: DataFrame) -> DataFrame:
         .groupBy(*LINE_KEY)
         .agg(F.sum("addons").alias("addons"), F.sum("discounts").alias("discounts"))
     )
-    return _summed_by_order(join_large(lines, extras, LINE_KEY, "left"))
+    return _summed_by_order(join_in_runs(lines, extras, LINE_KEY))
 
 
 def discounted_lines(lines: DataFrame, options: DataFrame) -> DataFrame:

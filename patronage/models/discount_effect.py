@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from patronage.analytics.segments import LAPSED, NOT_YET, month_end_segments
 from patronage.functions.dates import month_start
 from patronage.models.linear import fit_linear, fit_logistic
-from patronage.operators.keys import broadcast_if_small, join_on_key
+from patronage.operators.keys import broadcast_if_small, join_large, join_on_key
 from patronage.session import concurrently
 from patronage.sources.scratch import materialize
 
@@ -134,10 +134,13 @@ def _customer_days(lines: DataFrame, orders: DataFrame) -> DataFrame:
         (so_far("discounts") / (so_far("orders") + 5)).alias("discount_habit"),
         F.try_divide(so_far("spend"), so_far("orders")).alias("usual_spend"),
     )
-    segments = month_end_segments(lines).select("user_id", "as_of_date", "segment")
+    # Both sides are partitioned by customer already, so joining on that alone takes no shuffle.
+    by_month_end = F.map_from_entries(F.collect_list(F.struct("as_of_date", "segment")))
+    timelines = month_end_segments(lines).groupBy("user_id").agg(by_month_end.alias("segments"))
+    segment = F.try_element_at("segments", F.col("as_of_date"))
     unsegmented = F.when(F.col("first_day") <= F.col("as_of_date"), LAPSED).otherwise(NOT_YET)
     return (
-        habits.join(segments, ["user_id", "as_of_date"], "left")
-        .withColumn("segment", F.coalesce("segment", unsegmented))
-        .drop("as_of_date", "first_day")
+        join_large(habits, timelines, ["user_id"], "left")
+        .withColumn("segment", F.coalesce(segment, unsegmented))
+        .drop("as_of_date", "first_day", "segments")
     )

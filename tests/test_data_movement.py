@@ -12,6 +12,7 @@ from urllib.parse import urlparse
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from patronage.analytics import discounts
 from patronage.defaults import AS_OF
 from patronage.gold import clv
 from patronage.gold.jobs import build_gold
@@ -189,3 +190,8 @@ def test_a_gold_build_cleans_the_raw_options_once(spark, written, tmp_path):
     files = [file for rows in written for file in rows.inputFiles()]
     assert sum(file.endswith("order_item_options.parquet") for file in files) == 1
     assert values(lake.read(CLV), "clv_to_date") == ["8.00"]
+
+
+def test_order_totals_combine_lines_before_their_shuffle(configure, monkeypatch, sold):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    assert_gains_from_runs(monkeypatch, discounts, lambda: discounts.order_totals(*sold))
