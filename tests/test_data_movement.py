@@ -3,18 +3,23 @@
 All customers, orders and options here are made up for the tests.
 """
 
+import random
 import re
 from functools import partial
 from hashlib import md5
 from os.path import getsize
 from urllib.parse import urlparse
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from patronage.analytics import discounts
+from patronage.dataset import Dataset
 from patronage.defaults import AS_OF
 from patronage.gold import clv
+from patronage.gold.activity import customer_activity, spend_by_day
 from patronage.gold.jobs import build_gold
 from patronage.operators.keys import join_large
 from patronage.operators.versions import (
@@ -23,6 +28,7 @@ from patronage.operators.versions import (
     keep_greatest,
     keep_greatest_in_runs,
 )
+from patronage.plans import queries as rehearsals
 from patronage.silver.changes import apply_changes
 from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
@@ -30,8 +36,18 @@ from patronage.silver.queries import silver_items_upsert
 from patronage.sources.bronze import sandbox
 from patronage.sources.scratch import materialize
 from patronage.streaming import views
-from patronage.tables import BRONZE_LINES, CLV, DISCOUNTS, LINE_KEY, Table
-from tests.builders import frame, line, option, write_archive
+from patronage.tables import (
+    BRONZE_LINES,
+    BRONZE_TABLES,
+    CHURN,
+    CLV,
+    DISCOUNTS,
+    LINE_KEY,
+    LOYALTY,
+    RFM,
+    Table,
+)
+from tests.builders import arrow, frame, line, option, write_archive
 from tests.comparing import assert_same_table, values
 from tests.plans import plan_of, shuffle_sizes
 
@@ -195,3 +211,56 @@ def test_a_gold_build_cleans_the_raw_options_once(spark, written, tmp_path):
 def test_order_totals_combine_lines_before_their_shuffle(configure, monkeypatch, sold):
     configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
     assert_gains_from_runs(monkeypatch, discounts, lambda: discounts.order_totals(*sold))
+
+
+@pytest.fixture
+def one_order(tmp_path) -> str:
+    """An archive with one order, and a source that has nothing new."""
+    folder = write_archive(tmp_path, [line(order_id=1)], [option(1)])
+    for table in BRONZE_TABLES:
+        export = arrow(table, []).drop_columns("pulled_at")
+        pq.write_table(export, f"{folder}/source_{table.name}.parquet")
+    return folder
+
+
+def silver_scans(written) -> int:
+    return sum("/silver/order_items/" in "".join(rows.inputFiles()) for rows in written)
+
+
+def test_a_night_reads_the_lines_once_for_all_tables_about_customers(spark, written, one_order):
+    rehearsals.nightly_run(spark, one_order)
+    # Customers, sales, restaurants, discounts and the lines set aside.
+    assert silver_scans(written) == 5
+
+
+def test_summed_activity_counts_orders_that_span_days_flags_and_runs(spark, tmp_path):
+    chance = random.Random(3)
+    lines = [
+        line(
+            chance.choice(["2023-12-29", "2023-12-30", "2024-05-20", "2024-06-29", "2024-07-02"]),
+            chance.choice([None, "4.10", "-2.00"]),
+            order_id=order,
+            lineitem_id=number,
+            user_id=chance.choice([None, "ann", f"user-{order % 40}"]),
+            is_loyalty=chance.choice([None, False, True]),
+        )
+        for order in range(60)
+        for number in (1, 2, 3, 11, 120)
+    ]
+    options = [option(order, lineitem_id=11) for order in range(0, 60, 2)]
+    folder = write_archive(tmp_path, lines, options)
+    plain, summed = Dataset.open(spark, folder), Dataset.open(spark, folder)
+    summed.activity = materialize(customer_activity(plain.lines, plain.options))
+    for table in (RFM, CHURN, LOYALTY):
+        assert_same_table(summed.derive(table), plain.derive(table))
+    assert_same_table(summed.current_values, plain.current_values)
+    priced = clv.priced_lines(plain.lines, plain.options)
+    assert_same_table(spend_by_day(summed.activity), clv.daily_spend(priced))
+
+
+def test_summing_activity_spreads_a_shared_account_over_tasks(configure, sold):
+    configure("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    lines, options = sold
+    activity = customer_activity(lines.withColumn("user_id", F.col("restaurant_id")), options)
+    assert all(max(sizes) < 0.3 * sum(sizes) for sizes in shuffle_sizes(activity))
+    assert activity.count() <= 256
