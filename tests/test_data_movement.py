@@ -29,11 +29,14 @@ from patronage.operators.versions import (
     keep_greatest_in_runs,
 )
 from patronage.plans import queries as rehearsals
+from patronage.plans.nightly import run_night
+from patronage.quality.constraints import ConstraintError, require_unique_keys
 from patronage.silver.changes import apply_changes
 from patronage.silver.cleaning import LINES, OPTIONS, type_lines
 from patronage.silver.jobs import merge_batches
 from patronage.silver.queries import silver_items_upsert
 from patronage.sources.bronze import sandbox
+from patronage.sources.database import FileSource
 from patronage.sources.scratch import materialize
 from patronage.streaming import views
 from patronage.tables import (
@@ -264,3 +267,31 @@ def test_summing_activity_spreads_a_shared_account_over_tasks(configure, sold):
     activity = customer_activity(lines.withColumn("user_id", F.col("restaurant_id")), options)
     assert all(max(sizes) < 0.3 * sum(sizes) for sizes in shuffle_sizes(activity))
     assert activity.count() <= 256
+
+
+def test_a_restarted_night_does_not_sum_up_the_customers_again(spark, written, one_order):
+    rehearsals.nightly_run_restart(spark, one_order)
+    assert silver_scans(written) == 5
+
+
+def test_a_restarted_night_ignores_sums_of_an_older_silver(spark, one_order):
+    def stop(stage: str) -> None:
+        if stage == f"build {RFM.name}":
+            raise OSError("power cut")
+
+    lake = sandbox(spark, one_order)
+    night = partial(run_night, spark, lake.base, LATER, AS_OF, FileSource(one_order))
+    with pytest.raises(OSError):
+        night(before_stage=stop)
+    merge(lake, "a", [line(order_id=2)])
+    night()
+    assert values(lake.read(RFM), "monetary") == ["20.00"]
+
+
+def test_keys_whose_hashes_collide_are_not_taken_for_repeats(spark, monkeypatch):
+    monkeypatch.setattr(F, "xxhash64", lambda *columns: F.length(columns[0]))
+    rows = spark.createDataFrame([("ann",), ("bob",), (None,)], "user_id string")
+    require_unique_keys({RFM: rows})
+    with pytest.raises(ConstraintError) as refusal:
+        require_unique_keys({RFM: rows, CHURN: rows.union(rows)})
+    assert refusal.value.repeated_keys == {CHURN.name: 3}
