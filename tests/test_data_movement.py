@@ -295,3 +295,12 @@ def test_keys_whose_hashes_collide_are_not_taken_for_repeats(spark, monkeypatch)
     with pytest.raises(ConstraintError) as refusal:
         require_unique_keys({RFM: rows, CHURN: rows.union(rows)})
     assert refusal.value.repeated_keys == {CHURN.name: 3}
+
+
+def test_a_batch_of_new_orders_is_not_matched_with_stored_rows(lake, without_broadcasts, written):
+    merge(lake, "a", [line("2024-01-05", order_id=order) for order in (1, 2)])
+    written.clear()
+    changes = merge(lake, "b", [line("2024-06-05", order_id=order) for order in (3, 4)])
+    assert not re.search("SortMergeJoin|Window", "".join(map(plan_of, written)))
+    assert values(changes[LINES], "change") == ["inserted", "inserted"]
+    assert sorted(values(lake.read(LINES.silver), "order_id")) == ["1", "2", "3", "4"]
