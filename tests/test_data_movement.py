@@ -21,6 +21,7 @@ from patronage.defaults import AS_OF
 from patronage.gold import clv
 from patronage.gold.activity import customer_activity, spend_by_day
 from patronage.gold.jobs import build_gold
+from patronage.operators import repeats
 from patronage.operators.keys import join_large
 from patronage.operators.versions import (
     changed,
@@ -29,11 +30,12 @@ from patronage.operators.versions import (
     keep_greatest_in_runs,
 )
 from patronage.plans import queries as rehearsals
+from patronage.plans.incremental import reload_sales_months
 from patronage.plans.nightly import run_night
 from patronage.quality.constraints import ConstraintError, require_unique_keys
 from patronage.silver.changes import apply_changes
-from patronage.silver.cleaning import LINES, OPTIONS, type_lines
-from patronage.silver.jobs import merge_batches
+from patronage.silver.cleaning import LINES, OPTIONS, clean_stored_lines, type_lines
+from patronage.silver.jobs import merge_batches, rebuild_silver
 from patronage.silver.queries import silver_items_upsert
 from patronage.sources.bronze import sandbox
 from patronage.sources.database import FileSource
@@ -48,6 +50,7 @@ from patronage.tables import (
     LINE_KEY,
     LOYALTY,
     RFM,
+    SALES,
     Table,
 )
 from tests.builders import arrow, frame, line, option, write_archive
@@ -304,3 +307,29 @@ def test_a_batch_of_new_orders_is_not_matched_with_stored_rows(lake, without_bro
     assert not re.search("SortMergeJoin|Window", "".join(map(plan_of, written)))
     assert values(changes[LINES], "change") == ["inserted", "inserted"]
     assert sorted(values(lake.read(LINES.silver), "order_id")) == ["1", "2", "3", "4"]
+
+
+def test_sales_are_built_and_reloaded_in_one_shuffle_of_the_lines(spark, written, tmp_path):
+    lake = sandbox(spark, write_archive(tmp_path, [line(order_id=1)]))
+    rebuild_silver(lake, [LINES])
+    build_gold(lake, AS_OF, [SALES])
+    built = plan_of(written[-1])
+    changes = merge(lake, "a", [line(order_id=1, lineitem_id=2)])
+    reload_sales_months(lake, changes[LINES], Dataset(lake).calendar)
+    for plan in (built, plan_of(written[-1])):
+        assert len(re.findall(r"Exchange \w+\((?:order_date|sales_date|year)", plan)) == 1
+    assert [(row.total_revenue, row.order_count) for row in lake.read(SALES).collect()] == [(20, 1)]
+
+
+@pytest.mark.parametrize("slot_bits, share", [(20, 0.3), (1, 1.1)])
+def test_lines_of_one_version_are_cleaned_unshuffled(monkeypatch, baskets, slot_bits, share):
+    monkeypatch.setattr(repeats, "_SLOT_BITS", slot_bits)
+    further = [
+        *(line(order_id=order, restaurant_id="9", pulled_at=LATER) for order in range(200)),
+        *(line(order_id=order, creation_time_utc="never") for order in (300, 9000)),
+        *[line(order_id=9001)] * 2,
+        line(order_id=None),
+    ]
+    raw = materialize(baskets.union(frame(baskets.sparkSession, BRONZE_LINES, further)).coalesce(1))
+    assert_same_table(clean_stored_lines(raw), LINES.clean(raw))
+    assert shuffled(clean_stored_lines(raw)) < share * shuffled(LINES.clean(raw))
