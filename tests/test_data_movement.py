@@ -333,3 +333,11 @@ def test_lines_of_one_version_are_cleaned_unshuffled(monkeypatch, baskets, slot_
     raw = materialize(baskets.union(frame(baskets.sparkSession, BRONZE_LINES, further)).coalesce(1))
     assert_same_table(clean_stored_lines(raw), LINES.clean(raw))
     assert shuffled(clean_stored_lines(raw)) < share * shuffled(LINES.clean(raw))
+
+
+def test_summaries_of_customers_do_not_each_shuffle_the_orders(spark, written, tmp_path):
+    lake = sandbox(spark, write_archive(tmp_path, [line(order_id=1)], [option(1, "-2")]))
+    build_gold(lake, AS_OF, [RFM, CHURN, LOYALTY])
+    summaries = [rows for rows in written if {"segment", "is_at_risk", "avg_clv"} & {*rows.columns}]
+    assert len(summaries) == 3 and "order_id" not in "".join(map(plan_of, summaries))
+    assert values(lake.read(LOYALTY), "avg_clv") == ["8.00"]
