@@ -341,3 +341,12 @@ def test_summaries_of_customers_do_not_each_shuffle_the_orders(spark, written, t
     summaries = [rows for rows in written if {"segment", "is_at_risk", "avg_clv"} & {*rows.columns}]
     assert len(summaries) == 3 and "order_id" not in "".join(map(plan_of, summaries))
     assert values(lake.read(LOYALTY), "avg_clv") == ["8.00"]
+
+
+def test_options_are_cleaned_and_laid_out_in_one_shuffle(spark, written, tmp_path):
+    options = [option(1), option(1, "5", pulled_at=LATER), option(2)]
+    lake = sandbox(spark, write_archive(tmp_path, [line(order_id=1)], options))
+    rebuild_silver(lake, [OPTIONS])
+    (stored,) = (rows for rows in written if "order_range" in rows.columns)
+    assert plan_of(stored).count("Exchange") == 1
+    assert sorted(values(lake.read(OPTIONS.silver), "option_price")) == ["1.00", "5.00"]
